@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import semantic
+from marginlens.plans import reports, semantic
 from marginlens.sources.lake import Lake
+from marginlens.sources.schemas import RAW_SCHEMAS
 
 
 def lake_of(spark: SparkSession, root: str) -> Lake:
@@ -86,3 +87,178 @@ def budget_vs_actual(spark: SparkSession, root: str) -> DataFrame:
 def margin_waterfall(spark: SparkSession, root: str) -> DataFrame:
     """Monthly margin waterfall from gross sales to contribution."""
     return semantic.margin_waterfall(wide_line_margin(lake_of(spark, root)))
+
+
+# ---------------------------------------------------------------- reports
+
+def _report(spark, root, build, report_filter=None, **filter_args):
+    lake = lake_of(spark, root)
+    rf = report_filter or ReportFilter(**filter_args)
+    return build(filtered_lines(lake, rf))
+
+
+def overview_kpis(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Headline KPIs of a filtered slice (always one row)."""
+    return _report(spark, root, reports.overview_kpis, report_filter, **kw)
+
+
+def monthly_trend(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Monthly net sales, gross profit, contribution and units of a slice."""
+    return _report(spark, root, reports.monthly_trend, report_filter, **kw)
+
+
+def regional_share(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Net sales, units and share per sales region."""
+    return _report(spark, root, reports.regional_share, report_filter, **kw)
+
+
+def top_products(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Top five product names by net sales."""
+    return _report(spark, root, reports.top_products, report_filter, **kw)
+
+
+def top_customers(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Top five customer names by net sales."""
+    return _report(spark, root, reports.top_customers, report_filter, **kw)
+
+
+def demand_trend_monthly(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Monthly units, realised price and net sales per category."""
+    return _report(spark, root, lambda f: reports.demand_trend(f, "monthly"), report_filter, **kw)
+
+
+def demand_trend_weekly(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Weekly (Monday-first) units, realised price and net sales per category."""
+    return _report(spark, root, lambda f: reports.demand_trend(f, "weekly"), report_filter, **kw)
+
+
+def demand_trend_daily(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Daily units, realised price and net sales per category."""
+    return _report(spark, root, lambda f: reports.demand_trend(f, "daily"), report_filter, **kw)
+
+
+def demand_trend_pivot(
+    spark: SparkSession, root: str, grain: str = "monthly", report_filter: ReportFilter | None = None, **kw
+) -> DataFrame:
+    """Units per period, one column per product category of the product master."""
+    lake = lake_of(spark, root)
+    categories = [
+        r.product_category
+        for r in lake.products.select("product_category").distinct().collect()
+        if r.product_category is not None
+    ]
+    rf = report_filter or ReportFilter(**kw)
+    return reports.demand_trend_pivot(filtered_lines(lake, rf), categories, grain)
+
+
+def seasonality(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Units and net sales per calendar month, years pooled."""
+    return _report(spark, root, reports.seasonality, report_filter, **kw)
+
+
+def segment_share(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Units and net sales per customer segment and type."""
+    return _report(spark, root, reports.segment_share, report_filter, **kw)
+
+
+def price_elasticity(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Log-log price elasticity over every qualifying line of the slice."""
+    return _report(spark, root, reports.price_elasticity, report_filter, **kw)
+
+
+def elasticity_by_category(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Log-log price elasticity per product category."""
+    return _report(spark, root, reports.elasticity_by_category, report_filter, **kw)
+
+
+def elasticity_points(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """The 500-point scatter sample (smallest transaction ids)."""
+    return _report(spark, root, reports.elasticity_points, report_filter, **kw)
+
+
+def waterfall_items(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Ten signed bars from gross sales to contribution."""
+    return _report(spark, root, reports.waterfall_items, report_filter, **kw)
+
+
+def cost_shares(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Material, labor and freight totals with shares."""
+    return _report(spark, root, reports.cost_shares, report_filter, **kw)
+
+
+def customer_matrix(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Customer profitability matrix by name and segment."""
+    return _report(spark, root, reports.customer_matrix, report_filter, **kw)
+
+
+def sku_margins(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
+    """Product-name table of units, revenue, direct cost and margins."""
+    return _report(spark, root, reports.sku_margins, report_filter, **kw)
+
+
+def overhead_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Net margin per category under both overhead bases (never filtered)."""
+    return reports.overhead_sensitivity(sku_net_margin_by_basis(spark, root))
+
+
+def opex_detail(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    """Operating expense by function, cost centre and GL account in a date range."""
+    lake = lake_of(spark, root)
+    return reports.opex_detail(lake.opex_entries, wide_line_margin(lake), start_date, end_date)
+
+
+def opex_by_function(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    """Operating expense per function in a date range."""
+    lake = lake_of(spark, root)
+    return reports.opex_by_function(lake.opex_entries, wide_line_margin(lake), start_date, end_date)
+
+
+def budget_by_profit_center(spark: SparkSession, root: str) -> DataFrame:
+    """Plan totals per profit centre over all periods."""
+    lake = lake_of(spark, root)
+    return reports.budget_by_profit_center(lake.budgets, lake.profit_centers)
+
+
+def allocation_rank_flip(spark: SparkSession, root: str) -> DataFrame:
+    """SKU rank under units-based vs hours-based overhead."""
+    return reports.allocation_rank_flip(sku_net_margin_by_basis(spark, root))
+
+
+def cost_to_serve(spark: SparkSession, root: str) -> DataFrame:
+    """Freight and rebate per revenue dollar by category."""
+    return reports.cost_to_serve(wide_line_margin(lake_of(spark, root)))
+
+
+def rebate_trap(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose margin rank drops once rebates and freight are charged."""
+    lake = lake_of(spark, root)
+    return reports.rebate_trap(
+        semantic.customer_profitability(wide_line_margin(lake)), semantic.contract_rates(lake.rebate_programs)
+    )
+
+
+def filter_date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest and latest report date."""
+    return reports.filter_date_bounds(wide_line_margin(lake_of(spark, root)))
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct filter values per dimension."""
+    return reports.filter_options(wide_line_margin(lake_of(spark, root)))
+
+
+def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Daily calendar spine over the sales span."""
+    return reports.calendar_dimension(lake_of(spark, root).invoice_lines)
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row profile of the loaded sales."""
+    lake = lake_of(spark, root)
+    return reports.dataset_summary(lake.invoice_lines, lake.accounts, lake.products)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every raw table."""
+    lake = lake_of(spark, root)
+    return reports.table_row_counts({name: lake.table(name) for name in sorted(RAW_SCHEMAS)})
