@@ -83,7 +83,8 @@ def line_margin_wide(
 
     Extra columns beyond the published line margin: invoice_line_id,
     product_name, product_subcategory, unit_weight_g, cube_index,
-    customer_name, machine_hours, rebate_rate.
+    customer_name, machine_hours, rebate_rate and rebate_amount_exact (the
+    rebate as an exact DECIMAL, for sums that are rounded to the cent).
     """
     clean = sales_clean(invoice_lines)
     prod = products.select(
@@ -135,6 +136,7 @@ def line_margin_wide(
         "invoice_line_id", "product_name", "product_subcategory", "unit_weight_g", "cube_index",
         "customer_name", "machine_hours",
         F.coalesce(as_double("rebate_rate"), F.lit(0.0)).alias("rebate_rate"),
+        (net * F.coalesce(F.col("rebate_rate"), F.lit(0))).alias("rebate_amount_exact"),
     )
 
 

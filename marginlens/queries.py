@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import reports, semantic
+from marginlens.plans import quality, reports, semantic
 from marginlens.sources.lake import Lake
 from marginlens.sources.schemas import RAW_SCHEMAS
 
@@ -262,3 +262,88 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every raw table."""
     lake = lake_of(spark, root)
     return reports.table_row_counts({name: lake.table(name) for name in sorted(RAW_SCHEMAS)})
+
+
+# ---------------------------------------------------------------- data quality
+
+def dq_assertions(spark: SparkSession, root: str, as_of_date=quality.DEFAULT_AS_OF) -> DataFrame:
+    """The ten load-gate assertions with violation counts."""
+    lake = lake_of(spark, root)
+    return quality.dq_assertions(
+        lake.invoice_lines, lake.cost_lines, lake.products, lake.accounts, lake.overhead_pools,
+        lake.opex_entries, lake.budgets, as_of_date,
+    )
+
+
+def dq_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Non-fatal load warnings."""
+    return quality.dq_warnings(lake_of(spark, root).invoice_lines)
+
+
+def dq_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice-line groups loaded more than once."""
+    return quality.dq_duplicates(lake_of(spark, root).invoice_lines)
+
+
+def dq_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Negative-quantity lines with their revenue impact."""
+    return quality.dq_returns(lake_of(spark, root).invoice_lines)
+
+
+def dq_price_cost_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Products priced below unit direct cost or with negative gross profit."""
+    return quality.dq_price_cost_divergence(wide_line_margin(lake_of(spark, root)))
+
+
+def dq_rebate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with rebate rate or realised rebate share above 8 %."""
+    return quality.dq_rebate_outliers(wide_line_margin(lake_of(spark, root)))
+
+
+def _detectors(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    wide = wide_line_margin(lake)
+    return (
+        quality.dq_duplicates(lake.invoice_lines),
+        quality.dq_returns(lake.invoice_lines),
+        quality.dq_price_cost_divergence(wide),
+        quality.dq_rebate_outliers(wide),
+    )
+
+
+def dq_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Audit summary: defect counts, impacts and health score."""
+    lake = lake_of(spark, root)
+    return quality.dq_summary(lake.invoice_lines, lake.products, *_detectors(lake))
+
+
+def dq_items(spark: SparkSession, root: str) -> DataFrame:
+    """The unified audit item list of all four detectors."""
+    return quality.dq_items(*_detectors(lake_of(spark, root)))
+
+
+def dq_audit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The audit as served together: (items, summary)."""
+    return dq_items(spark, root), dq_summary(spark, root)
+
+
+def dq_items_filtered(
+    spark: SparkSession, root: str, category: str | None = "duplicate", severity: str | None = None
+) -> DataFrame:
+    """Audit items whose category contains ``category`` and severity equals ``severity`` (case ignored)."""
+    return quality.filter_items(dq_items(spark, root), category, severity)
+
+
+def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice rows missing each join partner."""
+    lake = lake_of(spark, root)
+    return quality.orphan_counts(
+        lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments,
+        lake.rebate_programs, lake.sales_reps,
+    )
+
+
+def cost_spike_passthrough(
+    spark: SparkSession, root: str, cost_jump_pct: float = 10.0, passthrough: float = 0.5
+) -> DataFrame:
+    """Product-months with a unit material cost jump not passed through to price."""
+    return quality.cost_spike_passthrough(wide_line_margin(lake_of(spark, root)), cost_jump_pct, passthrough)
