@@ -9,9 +9,10 @@ so serving many reports from one session plans and computes them once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import quality, reports, semantic
+from marginlens.plans import quality, reports, semantic, variance
 from marginlens.sources.lake import Lake
 from marginlens.sources.schemas import RAW_SCHEMAS
 
@@ -347,3 +348,81 @@ def cost_spike_passthrough(
 ) -> DataFrame:
     """Product-months with a unit material cost jump not passed through to price."""
     return quality.cost_spike_passthrough(wide_line_margin(lake_of(spark, root)), cost_jump_pct, passthrough)
+
+
+# ---------------------------------------------------------------- margin variance
+
+def _variance_inputs(spark, root, period_a, period_b, categories, segments, regions):
+    lake = lake_of(spark, root)
+    lines = ReportFilter(categories=categories, segments=segments, regions=regions).apply(wide_line_margin(lake))
+    if period_a is None or period_b is None:
+        default_a, default_b = variance.latest_pair(wide_line_margin(lake))
+        a = F.lit(period_a) if period_a is not None else default_a
+        b = F.lit(period_b) if period_b is not None else default_b
+    else:
+        a, b = F.lit(period_a), F.lit(period_b)
+    present = variance.both_sides_present(lines, a, b)
+    sl = variance.slices(lines, a, b).filter(present)
+    return lake, lines, a, b, sl
+
+
+def variance_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods available for variance analysis, oldest first."""
+    return variance.periods(wide_line_margin(lake_of(spark, root)))
+
+
+def variance_status(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """'ok', or 'error' when either period has no lines in the slice."""
+    _, lines, a, b, _ = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    return variance.status(lines, a, b)
+
+
+def variance_slices(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Per slice A and B sums (empty when a side has no lines)."""
+    return _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)[4]
+
+
+def _variance_totals(spark, root, period_a, period_b, categories, segments, regions):
+    lake, _, a, b, sl = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    return lake, a, b, sl, variance.component_totals(sl).filter(F.col("QA").isNotNull())
+
+
+def variance_components(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Price, volume, mix, input cost, freight and rebate effects that tie to the change."""
+    return variance.components(_variance_totals(spark, root, period_a, period_b, categories, segments, regions)[4])
+
+
+def variance_bridge(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Eight-bar bridge from baseline to comparison contribution margin."""
+    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    return variance.bridge(totals, a, b)
+
+
+def variance_sku_drivers(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Per product share of each variance component."""
+    lake, _, _, _, sl = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    return variance.sku_drivers(sl, lake.products)
+
+
+def variance_top_drivers(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Top five products by absolute price, input cost and mix effect."""
+    return variance.top_drivers(
+        variance_sku_drivers(spark, root, period_a, period_b, categories, segments, regions)
+    )
+
+
+def variance_summary(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Headline totals of the two-period variance."""
+    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    return variance.summary(totals, a, b)
+
+
+def variance_narrative(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
+    """Deterministic commentary: headline, largest drag and boost, alerts."""
+    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    return variance.narrative(totals, a, b)
+
+
+def variance_all_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Components for every consecutive pair of periods."""
+    return variance.all_pairs(wide_line_margin(lake_of(spark, root)))
