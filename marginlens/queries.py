@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import quality, reports, semantic, variance
+from marginlens.plans import accruals, legacy, quality, reports, semantic, variance
 from marginlens.sources.lake import Lake
 from marginlens.sources.schemas import RAW_SCHEMAS
 
@@ -426,3 +426,87 @@ def variance_narrative(spark, root, period_a=None, period_b=None, categories=Non
 def variance_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Components for every consecutive pair of periods."""
     return variance.all_pairs(wide_line_margin(lake_of(spark, root)))
+
+
+# ---------------------------------------------------------------- legacy views
+
+def _full_transactions(lake: Lake) -> DataFrame:
+    return lake.derived(
+        "legacy_full_transactions",
+        lambda: legacy.full_transactions(
+            lake.invoice_lines, lake.cost_lines, lake.accounts, lake.products, lake.sales_reps,
+            lake.rebate_programs,
+        ),
+    )
+
+
+def legacy_full_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Older unified line view over every loaded invoice row."""
+    return _full_transactions(lake_of(spark, root))
+
+
+def legacy_monthly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Older monthly demand cube."""
+    return legacy.monthly_demand(_full_transactions(lake_of(spark, root)))
+
+
+def legacy_profit_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Older quarterly profit waterfall with commissions."""
+    return legacy.profit_waterfall(_full_transactions(lake_of(spark, root)))
+
+
+def legacy_customer_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Older customer performance view."""
+    return legacy.customer_margins(_full_transactions(lake_of(spark, root)))
+
+
+def legacy_product_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Older product performance view."""
+    return legacy.product_margins(_full_transactions(lake_of(spark, root)))
+
+
+# ---------------------------------------------------------------- drivers and accruals
+
+def standard_cost_check(spark: SparkSession, root: str) -> DataFrame:
+    """Booked material cost and kilograms against standard."""
+    lake = lake_of(spark, root)
+    return accruals.standard_cost_check(lake.cost_lines, lake.products, lake.material_prices)
+
+
+def order_freight_check(spark: SparkSession, root: str) -> DataFrame:
+    """Cube-driven expected freight per order against billed freight."""
+    lake = lake_of(spark, root)
+    return accruals.order_freight_check(lake.invoice_lines, lake.products, lake.shipments)
+
+
+def rebate_accrual(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rebate accrual per customer."""
+    lake = lake_of(spark, root)
+    return accruals.rebate_accrual(lake.invoice_lines, lake.rebate_programs)
+
+
+def commission_accrual(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly commission accrual per sales representative."""
+    lake = lake_of(spark, root)
+    return accruals.commission_accrual(lake.invoice_lines, lake.sales_reps)
+
+
+def material_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Material price index and month-over-month change."""
+    return accruals.material_price_index(lake_of(spark, root).material_prices)
+
+
+def production_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly production per product and plant."""
+    return accruals.production_rollup(lake_of(spark, root).cost_lines)
+
+
+def customer_tiering(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue-rank tiers of every account."""
+    lake = lake_of(spark, root)
+    return accruals.customer_tiering(lake.invoice_lines, lake.accounts)
+
+
+def monthly_overhead_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Average monthly overhead pool."""
+    return accruals.monthly_overhead_pool(lake_of(spark, root).overhead_pools)
