@@ -328,7 +328,7 @@ def dq_audit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def dq_items_filtered(
-    spark: SparkSession, root: str, category: str | None = "duplicate", severity: str | None = None
+    spark: SparkSession, root: str, category: str | None = None, severity: str | None = None
 ) -> DataFrame:
     """Audit items whose category contains ``category`` and severity equals ``severity`` (case ignored)."""
     return quality.filter_items(dq_items(spark, root), category, severity)
