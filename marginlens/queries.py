@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import accruals, legacy, quality, reports, semantic, variance
+from marginlens.plans import accruals, features, legacy, quality, reports, scenario, semantic, variance
 from marginlens.sources.lake import Lake
 from marginlens.sources.schemas import RAW_SCHEMAS
 
@@ -510,3 +510,76 @@ def customer_tiering(spark: SparkSession, root: str) -> DataFrame:
 def monthly_overhead_pool(spark: SparkSession, root: str) -> DataFrame:
     """Average monthly overhead pool."""
     return accruals.monthly_overhead_pool(lake_of(spark, root).overhead_pools)
+
+
+# ---------------------------------------------------------------- demand features and scenarios
+
+def monthly_demand_frame(lake: Lake) -> DataFrame:
+    return lake.derived("monthly_demand", lambda: features.monthly_demand(wide_line_margin(lake)))
+
+
+def feature_frame(lake: Lake) -> DataFrame:
+    return lake.derived("demand_features", lambda: features.demand_features(monthly_demand_frame(lake)))
+
+
+def monthly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly demand series per product, segment and region."""
+    return monthly_demand_frame(lake_of(spark, root))
+
+
+def demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """Lag and rolling features with imputation: the model's training frame."""
+    return feature_frame(lake_of(spark, root))
+
+
+def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
+    """Time-based train / validation split of the feature rows."""
+    return features.train_valid_split(feature_frame(lake_of(spark, root)))
+
+
+def history_series(spark: SparkSession, root: str, categories=None, segments=None, regions=None) -> DataFrame:
+    """Historical monthly units, net and gross sales for the forecast chart."""
+    rf = ReportFilter(categories=categories, segments=segments, regions=regions)
+    return features.history_series(monthly_demand_frame(lake_of(spark, root)), rf)
+
+
+def latest_series_state(spark: SparkSession, root: str, origin_period: str | None = None) -> DataFrame:
+    """Feature state of every series active in the forecast origin period."""
+    return features.latest_series_state(feature_frame(lake_of(spark, root)), origin_period)
+
+
+def _pool(lake: Lake):
+    return accruals.monthly_overhead_pool(lake.overhead_pools).select("monthly_pool").scalar()
+
+
+def scenario_naive(
+    spark: SparkSession, root: str, levers: scenario.Levers | None = None, origin_period: str | None = None
+) -> DataFrame:
+    """One-month naive-forecast P&L per active series under the levers."""
+    lake = lake_of(spark, root)
+    latest = features.latest_series_state(feature_frame(lake), origin_period)
+    return scenario.scenario_naive(latest, _pool(lake), levers or scenario.Levers())
+
+
+def cvp_break_even(spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None) -> DataFrame:
+    """Break-even of the naive scenario."""
+    return scenario.cvp_break_even(scenario_naive(spark, root, levers), basis)
+
+
+def cvp_curve(spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None) -> DataFrame:
+    """Twenty-five point cost-volume-profit curve of the naive scenario."""
+    return scenario.cvp_curve(cvp_break_even(spark, root, basis, levers))
+
+
+def profit_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Linear trend of monthly contribution and net margin after overhead."""
+    lake = lake_of(spark, root)
+    return scenario.profit_trend(semantic.margin_waterfall(wide_line_margin(lake)), lake.overhead_pools)
+
+
+def forecast_timeline_naive(spark: SparkSession, root: str) -> DataFrame:
+    """Actual monthly units joined to the naive forecast month."""
+    lake = lake_of(spark, root)
+    return scenario.forecast_timeline(
+        features.history_series(monthly_demand_frame(lake)), scenario_naive(spark, root)
+    )
