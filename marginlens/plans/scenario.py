@@ -133,8 +133,11 @@ def cvp_break_even(scenario: DataFrame, basis: str = "units") -> DataFrame:
     return sums.select(*break_even_fields(q, p, v, f))
 
 
-def cvp_curve(break_even: DataFrame) -> DataFrame:
-    """Twenty-five (units, revenue, cost, profit) points from 0 to the curve range."""
+def cvp_curve(break_even: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Twenty-five (units, revenue, cost, profit) points from 0 to the curve range.
+
+    ``keep`` names break-even columns to repeat on every point.
+    """
     top = F.floor(F.greatest(
         F.lit(1.5) * F.col("units"), F.lit(1.3) * F.col("break_even_units"), F.lit(float(CVP_MIN_RANGE))
     ))
@@ -147,6 +150,7 @@ def cvp_curve(break_even: DataFrame) -> DataFrame:
     return points.select(
         F.col("point").cast("int"), q.alias("units"), revenue.alias("revenue"), total_cost.alias("total_cost"),
         F.col("fixed_overhead").alias("fixed_cost"), (revenue - total_cost).alias("net_profit"),
+        *(keep or []),
     )
 
 

@@ -8,11 +8,16 @@ so serving many reports from one session plans and computes them once.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import accruals, features, legacy, quality, reports, scenario, semantic, variance
+from marginlens.plans import accruals, features, forecast, legacy, load, quality, reports, scenario, semantic, variance
+from marginlens.plans import model as models
+from marginlens.session import shared_dir
 from marginlens.sources.lake import Lake
 from marginlens.sources.schemas import RAW_SCHEMAS
 
@@ -583,3 +588,137 @@ def forecast_timeline_naive(spark: SparkSession, root: str) -> DataFrame:
     return scenario.forecast_timeline(
         features.history_series(monthly_demand_frame(lake)), scenario_naive(spark, root)
     )
+
+
+# ---------------------------------------------------------------- demand models and forecasts
+
+def model_store(spark: SparkSession, root: str) -> models.ModelStore:
+    """The model store for the tables under ``root``, in the session's shared folder."""
+    return models.ModelStore(spark, shared_dir(spark, "marginlens"), os.path.abspath(root))
+
+
+def _split_frame(lake: Lake) -> DataFrame:
+    return lake.derived("split_features", lambda: features.with_split(feature_frame(lake)))
+
+
+def _trained(spark: SparkSession, root: str, model_type: str):
+    """(model, metrics) for a model type; trains and registers on first use in a session."""
+    lake = lake_of(spark, root)
+    key = f"model:{model_type}"
+    if key not in lake._frames:
+        store = model_store(spark, root)
+        model = store.load_or_train(model_type, _split_frame(lake))
+        metrics = lake.derived(f"metrics:{model_type}", lambda: models.validation_metrics(model, _split_frame(lake), model_type))
+        store.upsert_metrics(metrics)
+        lake._frames[key] = model
+    return lake._frames[key], lake._frames[f"metrics:{model_type}"]
+
+
+def train_demand_model(spark: SparkSession, root: str, model_type: str = "gbt") -> DataFrame:
+    """Train (or load) the demand model, score the held-out periods, register the metrics."""
+    return _trained(spark, root, model_type)[1]
+
+
+def demand_model_linear(spark: SparkSession, root: str) -> DataFrame:
+    """The regularised linear model on one-hot and standardised features, scored the same way."""
+    return train_demand_model(spark, root, "linear")
+
+
+def forecast_band(spark: SparkSession, root: str, model_type: str = "gbt") -> DataFrame:
+    """Prediction and 90 % residual band for every validation row."""
+    model, metrics = _trained(spark, root, model_type)
+    return models.forecast_band(model, _split_frame(lake_of(spark, root)), metrics)
+
+
+def demand_drivers(spark: SparkSession, root: str, model_type: str = "gbt") -> DataFrame:
+    """Permutation importance of the sixteen source features."""
+    model, _ = _trained(spark, root, model_type)
+    return models.permutation_importance(model, _split_frame(lake_of(spark, root)))
+
+
+def demand_forecast(
+    spark: SparkSession,
+    root: str,
+    model_type: str = "gbt",
+    horizon_months: int = 6,
+    levers: scenario.Levers | None = None,
+    origin_period: str | None = None,
+) -> DataFrame:
+    """Recursive forecast of every active series with levers applied (memoised per parameters)."""
+    lake = lake_of(spark, root)
+    levers = levers or scenario.Levers()
+    model, metrics = _trained(spark, root, model_type)
+
+    def build() -> DataFrame:
+        latest = features.latest_series_state(feature_frame(lake), origin_period)
+        return forecast.recursive_forecast(
+            model, latest, metrics.select("residual_p05").scalar(), metrics.select("residual_p95").scalar(),
+            _pool(lake), horizon_months, levers,
+        )
+
+    return lake.derived(f"forecast:{model_type}:{horizon_months}:{levers}:{origin_period}", build)
+
+
+def _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions):
+    baseline = demand_forecast(spark, root, model_type, horizon_months, scenario.Levers())
+    simulated = demand_forecast(spark, root, model_type, horizon_months, levers)
+    # filters apply after overhead has been shared over all series
+    rf = ReportFilter(categories=categories, segments=segments, regions=regions)
+    return rf.apply(baseline), rf.apply(simulated)
+
+
+def forecast_by_period(
+    spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None
+) -> DataFrame:
+    """Baseline vs simulated forecast totals per month."""
+    return forecast.by_period(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions))
+
+
+def forecast_by_category(
+    spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None
+) -> DataFrame:
+    """Baseline vs simulated forecast per product category."""
+    return forecast.by_category(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions))
+
+
+def scenario_pnl(
+    spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
+    categories=None, segments=None, regions=None,
+) -> DataFrame:
+    """Scenario economics over the horizon against baseline."""
+    runs = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions)
+    return forecast.scenario_pnl(*runs, basis)
+
+
+def break_even_forecast(
+    spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
+    categories=None, segments=None, regions=None,
+) -> DataFrame:
+    """Break-even of the forecast scenario with its 25-point curve."""
+    return forecast.break_even(
+        scenario_pnl(spark, root, model_type, horizon_months, levers, basis, categories, segments, regions)
+    )
+
+
+def profit_timeline(
+    spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
+    categories=None, segments=None, regions=None,
+) -> DataFrame:
+    """Forecast P&L by month under the chosen overhead basis."""
+    _, simulated = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions)
+    return forecast.profit_timeline(simulated, basis)
+
+
+# ---------------------------------------------------------------- loading
+
+def load_star_schema(
+    spark: SparkSession, root: str, target: str | None = None, as_of_date=quality.DEFAULT_AS_OF,
+    enforce: bool = True,
+) -> DataFrame:
+    """Publish every raw table under ``target`` and run the load gate (see :mod:`marginlens.plans.load`)."""
+    destination = target or shared_dir(spark, "marginlens", "published", _key(root))
+    return load.load_star_schema(spark, root, destination, as_of_date, enforce)
+
+
+def _key(root: str) -> str:
+    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
