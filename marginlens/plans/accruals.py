@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.exprs import as_double, month_start
 from marginlens.operators.ranking import global_rank
-from marginlens.plans.semantic import contract_rates, order_freight, sales_clean
+from marginlens.plans.semantic import contract_rates, order_freight
 
 # Freight billed per unit of cube (order cube * rate = expected freight).
 FREIGHT_RATE_PER_CUBE = 0.085
@@ -48,9 +48,9 @@ def standard_cost_check(cost_lines: DataFrame, products: DataFrame, material_pri
     )
 
 
-def order_freight_check(invoice_lines: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Expected cube-driven freight per order against the freight billed."""
-    lines = sales_clean(invoice_lines).join(
+def order_freight_check(clean_lines: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Expected cube-driven freight per order against the freight billed (over clean lines)."""
+    lines = clean_lines.join(
         products.select("product_id", "unit_weight_g", "cube_index"), "product_id", "inner"
     )
     cube = F.col("quantity_sold") * F.col("unit_weight_g") / 1000.0 * F.col("cube_index")
@@ -65,9 +65,9 @@ def order_freight_check(invoice_lines: DataFrame, products: DataFrame, shipments
     )
 
 
-def rebate_accrual(invoice_lines: DataFrame, rebate_programs: DataFrame) -> DataFrame:
-    """Monthly rebate accrual per customer with a contract."""
-    monthly = sales_clean(invoice_lines).groupBy(
+def rebate_accrual(clean_lines: DataFrame, rebate_programs: DataFrame) -> DataFrame:
+    """Monthly rebate accrual per customer with a contract (over clean lines)."""
+    monthly = clean_lines.groupBy(
         "customer_id", month_start("transaction_date").alias("period")
     ).agg(F.sum("net_sales_amount").alias("_net"))
     joined = monthly.join(contract_rates(rebate_programs), "customer_id", "inner")
@@ -79,9 +79,9 @@ def rebate_accrual(invoice_lines: DataFrame, rebate_programs: DataFrame) -> Data
     )
 
 
-def commission_accrual(invoice_lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
-    """Monthly commission accrual per known sales representative."""
-    monthly = sales_clean(invoice_lines).filter(F.col("sales_rep_id").isNotNull()).groupBy(
+def commission_accrual(clean_lines: DataFrame, sales_reps: DataFrame) -> DataFrame:
+    """Monthly commission accrual per known sales representative (over clean lines)."""
+    monthly = clean_lines.filter(F.col("sales_rep_id").isNotNull()).groupBy(
         "sales_rep_id", month_start("transaction_date").alias("period")
     ).agg(F.sum("net_sales_amount").alias("_net"))
     rates = sales_reps.select("sales_rep_id", "commission_rate").dropDuplicates(["sales_rep_id"])
@@ -130,9 +130,9 @@ def production_rollup(cost_lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_tiering(invoice_lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Re-tier every account by revenue rank and flag segment changes."""
-    revenue = sales_clean(invoice_lines).groupBy("customer_id").agg(
+def customer_tiering(clean_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Re-tier every account by revenue rank (over clean lines) and flag segment changes."""
+    revenue = clean_lines.groupBy("customer_id").agg(
         F.sum("net_sales_amount").alias("_net")
     )
     rows = accounts.select("customer_id", "customer_segment").join(revenue, "customer_id", "left").select(

@@ -42,9 +42,21 @@ LINE_MARGIN_COLUMNS = [
 ]
 
 
-def sales_clean(invoice_lines: DataFrame) -> DataFrame:
-    """Positive-quantity lines, one per invoice_line_id (smallest transaction_id)."""
-    positive = invoice_lines.filter(F.col("quantity_sold") > 0).select(*INVOICE_COLUMNS)
+# Invoice columns the margin layer needs; the dedup packs its columns into one
+# struct, so projecting first keeps the Parquet scan pruned.
+MARGIN_INPUT_COLUMNS = [
+    "transaction_id", "order_id", "invoice_line_id", "transaction_date", "customer_id", "product_id",
+    "business_unit", "quantity_sold", "gross_sales_amount", "discount_amount", "returns_amount",
+    "net_sales_amount",
+]
+
+
+def sales_clean(invoice_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Positive-quantity lines, one per invoice_line_id (smallest transaction_id).
+
+    ``columns`` limits the output (and the scan) to what a caller needs.
+    """
+    positive = invoice_lines.filter(F.col("quantity_sold") > 0).select(*(columns or INVOICE_COLUMNS))
     return first_row_per_key(positive, "invoice_line_id", "transaction_id")
 
 
@@ -78,15 +90,21 @@ def line_margin_wide(
     cost_lines: DataFrame,
     shipments: DataFrame,
     rebate_programs: DataFrame,
+    clean: DataFrame | None = None,
 ) -> DataFrame:
     """Line margin plus the attributes downstream reports group by.
 
+    ``clean`` may pass already-computed clean lines (any superset of the
+    margin input columns) so a session dedups the invoice lines once.
+
     Extra columns beyond the published line margin: invoice_line_id,
     product_name, product_subcategory, unit_weight_g, cube_index,
     customer_name, machine_hours, rebate_rate and rebate_amount_exact (the
     rebate as an exact DECIMAL, for sums that are rounded to the cent).
     """
-    clean = sales_clean(invoice_lines)
+    if clean is None:
+        clean = sales_clean(invoice_lines, MARGIN_INPUT_COLUMNS)
+    clean = clean.select(*MARGIN_INPUT_COLUMNS)
     prod = products.select(
         "product_id", "product_name", "product_category", "product_subcategory", "plant_id",
         "unit_weight_g", "cube_index",

@@ -26,13 +26,18 @@ def lake_of(spark: SparkSession, root: str) -> Lake:
     return Lake.open(spark, root)
 
 
+def clean_lines(lake: Lake) -> DataFrame:
+    """The memoised clean invoice lines of a lake."""
+    return lake.derived("sales_clean", lambda: semantic.sales_clean(lake.invoice_lines))
+
+
 def wide_line_margin(lake: Lake) -> DataFrame:
     """The memoised wide line-margin frame of a lake."""
     return lake.derived(
         "line_margin_wide",
         lambda: semantic.line_margin_wide(
             lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments,
-            lake.rebate_programs,
+            lake.rebate_programs, clean=clean_lines(lake),
         ),
     )
 
@@ -45,7 +50,7 @@ def filtered_lines(lake: Lake, report_filter: ReportFilter | None) -> DataFrame:
 
 def sales_clean(spark: SparkSession, root: str) -> DataFrame:
     """Positive invoice lines, one per invoice line, repeated loads and returns dropped."""
-    return semantic.sales_clean(lake_of(spark, root).invoice_lines)
+    return clean_lines(lake_of(spark, root))
 
 
 def returns(spark: SparkSession, root: str) -> DataFrame:
@@ -358,17 +363,16 @@ def cost_spike_passthrough(
 # ---------------------------------------------------------------- margin variance
 
 def _variance_inputs(spark, root, period_a, period_b, categories, segments, regions):
+    """(lake, A, B, slice sums with line counts); the slice sums are memoised per parameters."""
     lake = lake_of(spark, root)
-    lines = ReportFilter(categories=categories, segments=segments, regions=regions).apply(wide_line_margin(lake))
-    if period_a is None or period_b is None:
-        default_a, default_b = variance.latest_pair(wide_line_margin(lake))
-        a = F.lit(period_a) if period_a is not None else default_a
-        b = F.lit(period_b) if period_b is not None else default_b
-    else:
-        a, b = F.lit(period_a), F.lit(period_b)
-    present = variance.both_sides_present(lines, a, b)
-    sl = variance.slices(lines, a, b).filter(present)
-    return lake, lines, a, b, sl
+    wide = wide_line_margin(lake)
+    default_a, default_b = variance.latest_pair(wide)
+    a = F.lit(period_a) if period_a is not None else default_a
+    b = F.lit(period_b) if period_b is not None else default_b
+    rf = ReportFilter(categories=categories, segments=segments, regions=regions)
+    key = f"variance_slices:{period_a}:{period_b}:{rf}"
+    sums = lake.derived(key, lambda: variance.slices(rf.apply(wide), a, b))
+    return lake, a, b, sums
 
 
 def variance_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -378,17 +382,18 @@ def variance_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def variance_status(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
     """'ok', or 'error' when either period has no lines in the slice."""
-    _, lines, a, b, _ = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
-    return variance.status(lines, a, b)
+    _, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    return variance.status(sums, a, b)
 
 
 def variance_slices(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
     """Per slice A and B sums (empty when a side has no lines)."""
-    return _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)[4]
+    return variance.published_slices(_variance_inputs(spark, root, period_a, period_b, categories, segments, regions)[3])
 
 
 def _variance_totals(spark, root, period_a, period_b, categories, segments, regions):
-    lake, _, a, b, sl = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    lake, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    sl = variance.published_slices(sums)
     return lake, a, b, sl, variance.component_totals(sl).filter(F.col("QA").isNotNull())
 
 
@@ -405,7 +410,7 @@ def variance_bridge(spark, root, period_a=None, period_b=None, categories=None,
 
 def variance_sku_drivers(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
     """Per product share of each variance component."""
-    lake, _, _, _, sl = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    lake, _, _, sl, _ = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
     return variance.sku_drivers(sl, lake.products)
 
 
@@ -481,19 +486,19 @@ def standard_cost_check(spark: SparkSession, root: str) -> DataFrame:
 def order_freight_check(spark: SparkSession, root: str) -> DataFrame:
     """Cube-driven expected freight per order against billed freight."""
     lake = lake_of(spark, root)
-    return accruals.order_freight_check(lake.invoice_lines, lake.products, lake.shipments)
+    return accruals.order_freight_check(clean_lines(lake), lake.products, lake.shipments)
 
 
 def rebate_accrual(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rebate accrual per customer."""
     lake = lake_of(spark, root)
-    return accruals.rebate_accrual(lake.invoice_lines, lake.rebate_programs)
+    return accruals.rebate_accrual(clean_lines(lake), lake.rebate_programs)
 
 
 def commission_accrual(spark: SparkSession, root: str) -> DataFrame:
     """Monthly commission accrual per sales representative."""
     lake = lake_of(spark, root)
-    return accruals.commission_accrual(lake.invoice_lines, lake.sales_reps)
+    return accruals.commission_accrual(clean_lines(lake), lake.sales_reps)
 
 
 def material_price_index(spark: SparkSession, root: str) -> DataFrame:
@@ -509,7 +514,7 @@ def production_rollup(spark: SparkSession, root: str) -> DataFrame:
 def customer_tiering(spark: SparkSession, root: str) -> DataFrame:
     """Revenue-rank tiers of every account."""
     lake = lake_of(spark, root)
-    return accruals.customer_tiering(lake.invoice_lines, lake.accounts)
+    return accruals.customer_tiering(clean_lines(lake), lake.accounts)
 
 
 def monthly_overhead_pool(spark: SparkSession, root: str) -> DataFrame:
