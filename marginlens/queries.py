@@ -366,15 +366,24 @@ def _variance_inputs(spark, root, period_a, period_b, categories, segments, regi
     """(lake, A, B, slice sums with line counts); the slice sums are memoised per parameters."""
     lake = lake_of(spark, root)
     wide = wide_line_margin(lake)
-    default_a, default_b = variance.latest_pair(wide)
-    a = F.lit(period_a) if period_a is not None else default_a
-    b = F.lit(period_b) if period_b is not None else default_b
+    if period_a is None or period_b is None:
+        default_a, default_b = variance.latest_pair(wide)
+        period_a = default_a if period_a is None else period_a
+        period_b = default_b if period_b is None else period_b
+    a, b = F.lit(period_a).cast("string"), F.lit(period_b).cast("string")
     rf = ReportFilter(categories=categories, segments=segments, regions=regions)
     key = f"variance_slices:{period_a}:{period_b}:{rf}"
     sums = lake.derived(key, lambda: variance.slices(rf.apply(wide), a, b))
     return lake, a, b, sums
 
 
+def _published_slices(spark, root, period_a, period_b, categories, segments, regions):
+    lake, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    rf = ReportFilter(categories=categories, segments=segments, regions=regions)
+    key = f"variance_published:{period_a}:{period_b}:{rf}"
+    return lake, a, b, lake.derived(key, lambda: variance.published_slices(sums))
+
+
 def variance_periods(spark: SparkSession, root: str) -> DataFrame:
     """Periods available for variance analysis, oldest first."""
     return variance.periods(wide_line_margin(lake_of(spark, root)))
@@ -388,12 +397,11 @@ def variance_status(spark, root, period_a=None, period_b=None, categories=None,
 
 def variance_slices(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None):
     """Per slice A and B sums (empty when a side has no lines)."""
-    return variance.published_slices(_variance_inputs(spark, root, period_a, period_b, categories, segments, regions)[3])
+    return _published_slices(spark, root, period_a, period_b, categories, segments, regions)[3]
 
 
 def _variance_totals(spark, root, period_a, period_b, categories, segments, regions):
-    lake, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
-    sl = variance.published_slices(sums)
+    lake, a, b, sl = _published_slices(spark, root, period_a, period_b, categories, segments, regions)
     return lake, a, b, sl, variance.component_totals(sl).filter(F.col("QA").isNotNull())
 
 
