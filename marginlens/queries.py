@@ -58,9 +58,20 @@ def returns(spark: SparkSession, root: str) -> DataFrame:
     return semantic.returns(lake_of(spark, root).invoice_lines)
 
 
-def line_margin(spark: SparkSession, root: str) -> DataFrame:
-    """Line-grain margin from gross sales to contribution."""
-    return semantic.line_margin(wide_line_margin(lake_of(spark, root)))
+def published_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a materialised table of the data under ``root`` lives in the shared folder."""
+    return shared_dir(spark, "marginlens", "published", _key(root), name)
+
+
+def line_margin(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Line-grain margin from gross sales to contribution, written as a table partitioned by month.
+
+    The table (default: under the session's shared folder) is replaced whole
+    on every run; the result is read back from it, so month filters prune.
+    """
+    target = path or published_path(spark, root, "line_margin")
+    semantic.write_line_margin(semantic.line_margin(wide_line_margin(lake_of(spark, root))), target)
+    return spark.read.parquet(target).select(*semantic.LINE_MARGIN_COLUMNS)
 
 
 def customer_profitability(spark: SparkSession, root: str) -> DataFrame:
@@ -656,6 +667,27 @@ def demand_forecast(
     horizon_months: int = 6,
     levers: scenario.Levers | None = None,
     origin_period: str | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Recursive forecast of every active series, written partitioned by forecast month.
+
+    The snapshot (default: under the session's shared folder) is replaced on
+    every run and the result is read back from it.
+    """
+    levers = levers or scenario.Levers()
+    run = hashlib.sha1(f"{model_type}:{horizon_months}:{levers}:{origin_period}".encode()).hexdigest()[:12]
+    target = path or published_path(spark, root, f"demand_forecast_{run}")
+    forecast.write_forecast(forecast_rows(spark, root, model_type, horizon_months, levers, origin_period), target)
+    return spark.read.parquet(target).select(*forecast.FORECAST_COLUMNS)
+
+
+def forecast_rows(
+    spark: SparkSession,
+    root: str,
+    model_type: str = "gbt",
+    horizon_months: int = 6,
+    levers: scenario.Levers | None = None,
+    origin_period: str | None = None,
 ) -> DataFrame:
     """Recursive forecast of every active series with levers applied (memoised per parameters)."""
     lake = lake_of(spark, root)
@@ -673,8 +705,8 @@ def demand_forecast(
 
 
 def _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions):
-    baseline = demand_forecast(spark, root, model_type, horizon_months, scenario.Levers())
-    simulated = demand_forecast(spark, root, model_type, horizon_months, levers)
+    baseline = forecast_rows(spark, root, model_type, horizon_months, scenario.Levers())
+    simulated = forecast_rows(spark, root, model_type, horizon_months, levers)
     # filters apply after overhead has been shared over all series
     rf = ReportFilter(categories=categories, segments=segments, regions=regions)
     return rf.apply(baseline), rf.apply(simulated)
