@@ -163,3 +163,32 @@ def monthly_overhead_pool(overhead_pools: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(as_double("_total"), F.col("months")), F.lit(DEFAULT_MONTHLY_POOL)).alias("monthly_pool"),
         F.col("months").cast("bigint"),
     )
+
+
+def opex_to_revenue(opex_entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly operating expense per function against that month's net revenue.
+
+    Revenue is the line-margin net sales of the month; expense_share_pct is
+    NULL for months without sales.  Flags functions whose spend drifts away
+    from the revenue they support.
+    """
+    revenue = lines.groupBy("period").agg(F.sum("net_sales_amount").alias("net_revenue"))
+    spend = opex_entries.groupBy(
+        F.date_format("expense_date", "yyyy-MM").alias("period"), "expense_function"
+    ).agg(F.sum("expense_amount").cast("double").alias("expense"))
+    joined = spend.join(revenue, "period", "left")
+    return joined.select(
+        "period", "expense_function", "expense", "net_revenue",
+        (F.lit(100.0) * F.try_divide(F.col("expense"), F.col("net_revenue"))).alias("expense_share_pct"),
+    )
+
+
+def overhead_pool_gaps(cost_lines: DataFrame, overhead_pools: DataFrame) -> DataFrame:
+    """Plant-months with production but no overhead pool, whose overhead is never allocated."""
+    produced = cost_lines.groupBy("plant_id", F.date_format("production_date", "yyyy-MM").alias("period")).agg(
+        F.count(F.lit(1)).alias("cost_rows"),
+        F.sum("units_produced").cast("bigint").alias("units_produced"),
+        F.sum("machine_hours").alias("machine_hours"),
+    )
+    pools = overhead_pools.select("plant_id", F.date_format("month", "yyyy-MM").alias("period")).distinct()
+    return produced.join(pools, ["plant_id", "period"], "left_anti")

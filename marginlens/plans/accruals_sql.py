@@ -81,3 +81,22 @@ SELECT COALESCE(CAST(sum(overhead_pool_usd) AS DOUBLE) / NULLIF(count(DISTINCT m
        count(DISTINCT month) AS months
 FROM overhead_pools
 """
+
+OPEX_TO_REVENUE_SQL = LINE_MARGIN_CTE + """,
+rev AS (SELECT period, sum(net_sales_amount) AS net_revenue FROM lm GROUP BY period),
+sp AS (
+  SELECT strftime(expense_date, '%Y-%m') AS period, expense_function, CAST(sum(expense_amount) AS DOUBLE) AS expense
+  FROM opex_entries GROUP BY ALL
+)
+SELECT sp.period, expense_function, expense, rev.net_revenue, 100.0 * expense / NULLIF(rev.net_revenue, 0) AS expense_share_pct
+FROM sp LEFT JOIN rev ON rev.period = sp.period
+"""
+
+OVERHEAD_POOL_GAPS_SQL = """
+SELECT plant_id, strftime(production_date, '%Y-%m') AS period, count(*) AS cost_rows,
+       CAST(sum(units_produced) AS BIGINT) AS units_produced, sum(machine_hours) AS machine_hours
+FROM cost_lines k
+WHERE NOT EXISTS (SELECT 1 FROM overhead_pools o WHERE o.plant_id = k.plant_id
+                  AND strftime(o.month, '%Y-%m') = strftime(k.production_date, '%Y-%m'))
+GROUP BY ALL
+"""

@@ -536,6 +536,18 @@ def customer_tiering(spark: SparkSession, root: str) -> DataFrame:
     return accruals.customer_tiering(clean_lines(lake), lake.accounts)
 
 
+def opex_to_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly operating expense per function as a share of that month's net revenue."""
+    lake = lake_of(spark, root)
+    return accruals.opex_to_revenue(lake.opex_entries, wide_line_margin(lake))
+
+
+def overhead_pool_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-months with production but no overhead pool."""
+    lake = lake_of(spark, root)
+    return accruals.overhead_pool_gaps(lake.cost_lines, lake.overhead_pools)
+
+
 def monthly_overhead_pool(spark: SparkSession, root: str) -> DataFrame:
     """Average monthly overhead pool."""
     return accruals.monthly_overhead_pool(lake_of(spark, root).overhead_pools)
