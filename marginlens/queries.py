@@ -74,9 +74,13 @@ def line_margin(spark: SparkSession, root: str, path: str | None = None) -> Data
     return spark.read.parquet(target).select(*semantic.LINE_MARGIN_COLUMNS)
 
 
+def _customer_profitability(lake: Lake) -> DataFrame:
+    return lake.derived("customer_profitability", lambda: semantic.customer_profitability(wide_line_margin(lake)))
+
+
 def customer_profitability(spark: SparkSession, root: str) -> DataFrame:
     """Customer P&L with gross and contribution margin percentages."""
-    return semantic.customer_profitability(wide_line_margin(lake_of(spark, root)))
+    return _customer_profitability(lake_of(spark, root))
 
 
 def sku_profitability(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +98,12 @@ def overhead_allocated(spark: SparkSession, root: str) -> DataFrame:
 def sku_net_margin_by_basis(spark: SparkSession, root: str) -> DataFrame:
     """Per product, net margin after overhead under both allocation bases."""
     lake = lake_of(spark, root)
-    return semantic.sku_net_margin_by_basis(
-        semantic.sku_profitability(wide_line_margin(lake), lake.products),
-        semantic.overhead_allocated(lake.cost_lines, lake.overhead_pools),
+    return lake.derived(
+        "sku_net_margin_by_basis",
+        lambda: semantic.sku_net_margin_by_basis(
+            semantic.sku_profitability(wide_line_margin(lake), lake.products),
+            semantic.overhead_allocated(lake.cost_lines, lake.overhead_pools),
+        ),
     )
 
 
@@ -254,9 +261,7 @@ def cost_to_serve(spark: SparkSession, root: str) -> DataFrame:
 def rebate_trap(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose margin rank drops once rebates and freight are charged."""
     lake = lake_of(spark, root)
-    return reports.rebate_trap(
-        semantic.customer_profitability(wide_line_margin(lake)), semantic.contract_rates(lake.rebate_programs)
-    )
+    return reports.rebate_trap(_customer_profitability(lake), semantic.contract_rates(lake.rebate_programs))
 
 
 def filter_date_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -325,10 +330,10 @@ def dq_rebate_outliers(spark: SparkSession, root: str) -> DataFrame:
 def _detectors(lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     wide = wide_line_margin(lake)
     return (
-        quality.dq_duplicates(lake.invoice_lines),
-        quality.dq_returns(lake.invoice_lines),
-        quality.dq_price_cost_divergence(wide),
-        quality.dq_rebate_outliers(wide),
+        lake.derived("dq_duplicates", lambda: quality.dq_duplicates(lake.invoice_lines)),
+        lake.derived("dq_returns", lambda: quality.dq_returns(lake.invoice_lines)),
+        lake.derived("dq_price_cost_divergence", lambda: quality.dq_price_cost_divergence(wide)),
+        lake.derived("dq_rebate_outliers", lambda: quality.dq_rebate_outliers(wide)),
     )
 
 
@@ -340,7 +345,8 @@ def dq_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_items(spark: SparkSession, root: str) -> DataFrame:
     """The unified audit item list of all four detectors."""
-    return quality.dq_items(*_detectors(lake_of(spark, root)))
+    lake = lake_of(spark, root)
+    return lake.derived("dq_items", lambda: quality.dq_items(*_detectors(lake)))
 
 
 def dq_audit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -598,8 +604,13 @@ def scenario_naive(
 ) -> DataFrame:
     """One-month naive-forecast P&L per active series under the levers."""
     lake = lake_of(spark, root)
-    latest = features.latest_series_state(feature_frame(lake), origin_period)
-    return scenario.scenario_naive(latest, _pool(lake), levers or scenario.Levers())
+    levers = levers or scenario.Levers()
+
+    def build() -> DataFrame:
+        latest = features.latest_series_state(feature_frame(lake), origin_period)
+        return scenario.scenario_naive(latest, _pool(lake), levers)
+
+    return lake.derived(f"scenario_naive:{levers}:{origin_period}", build)
 
 
 def cvp_break_even(spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None) -> DataFrame:
