@@ -163,9 +163,16 @@ def line_margin(wide: DataFrame) -> DataFrame:
     return wide.select(*LINE_MARGIN_COLUMNS)
 
 
-def write_line_margin(frame: DataFrame, path: str) -> None:
-    """Write line margin as Parquet partitioned by period, replacing any earlier table."""
-    frame.write.mode("overwrite").partitionBy("period").parquet(path)
+def write_line_margin(frame: DataFrame, path: str, files_per_period: int = 1) -> None:
+    """Write line margin as Parquet partitioned by period, replacing any earlier table.
+
+    Rows are first clustered by (period, hash bucket of transaction_id), so each
+    month is written as ``files_per_period`` files instead of one file per
+    writing task; size it to about one file per GB of a month's lines.
+    """
+    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_period))
+    clustered = frame.repartition("period", bucket)
+    clustered.write.mode("overwrite").partitionBy("period").parquet(path)
 
 
 def customer_profitability(wide: DataFrame) -> DataFrame:
@@ -257,7 +264,8 @@ def budget_vs_actual(wide: DataFrame, profit_centers: DataFrame, budgets: DataFr
         F.sum("budget_profit").cast("double").alias("budget_profit"),
     )
     both = plan.join(actual, ["profit_center", "period"], "full_outer")
-    variance = F.col("actual_revenue") - F.col("budget_revenue")
+    # NULL when a side is missing (NULL operand) or there is no budget to compare with
+    variance = F.when(F.col("budget_revenue") != 0, F.col("actual_revenue") - F.col("budget_revenue"))
     return both.select(
         "profit_center", "period", "budget_revenue", "forecast_revenue", "actual_revenue",
         variance.alias("revenue_variance"),
