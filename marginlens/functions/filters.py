@@ -46,14 +46,26 @@ class ReportFilter:
     segments: Values = None
     regions: Values = None
     date_column: str = "transaction_date"
+    period_column: str | None = "period"
 
-    def predicate(self) -> Column:
+    def predicate(self, columns: Sequence[str] = ()) -> Column:
+        """The filter as one Column.
+
+        When the frame has a 'yyyy-MM' period column (pass ``columns``), the
+        date range is repeated on it, which lets a table partitioned by
+        period skip whole months.
+        """
         cond = F.lit(True)
         start, end = _as_date(self.start_date), _as_date(self.end_date)
         if start is not None:
             cond = cond & (F.col(self.date_column) >= F.lit(start))
         if end is not None:
             cond = cond & (F.col(self.date_column) <= F.lit(end))
+        if self.period_column and self.period_column in columns:
+            if start is not None:
+                cond = cond & (F.col(self.period_column) >= F.lit(start.strftime("%Y-%m")))
+            if end is not None:
+                cond = cond & (F.col(self.period_column) <= F.lit(end.strftime("%Y-%m")))
         for column, values in (
             ("product_category", self.categories),
             ("customer_segment", self.segments),
@@ -65,7 +77,7 @@ class ReportFilter:
         return cond
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        return frame.filter(self.predicate())
+        return frame.filter(self.predicate(frame.columns))
 
     def dimensions_only(self) -> "ReportFilter":
         """The same lists without a date range."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,15 +70,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder, for tables and models a job writes.
 
-    Raises when the session has no checkpoint folder: writing to a machine-local
-    folder would lose data when an executor host goes away.
+    On a cluster without a checkpoint folder this raises: a machine-local
+    folder would lose data when an executor host goes away.  A local-mode
+    session runs on one machine, so there a fresh scratch folder is set.
     """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running this job"
-        )
+        if spark.sparkContext.master.startswith("local"):
+            root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(or call SparkContext.setCheckpointDir) before running this job"
+            )
     return os.path.join(root.rstrip("/"), *parts)
 
 

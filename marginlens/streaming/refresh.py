@@ -2,10 +2,11 @@
 
 A file stream watches a landing folder of invoice-line Parquet files.  Each
 micro-batch is appended to the published invoice table, then only the months
-it can change are rebuilt: the months of every clean line whose order gained a
-line (order cube and freight shares depend on all lines of the order).  Those
-partitions are replaced with dynamic partition overwrite; untouched months
-stay as they are.  The stream's checkpoint lives under the shared checkpoint
+it can change are rebuilt: the months of every line whose order gained a line
+(order cube and freight shares depend on all lines of the order).  The
+rebuild reads only the orders present in those months, and the partitions
+are replaced with dynamic partition overwrite; untouched months stay as
+they are.  The stream's checkpoint lives under the shared checkpoint
 folder, so a restarted query resumes where it stopped.
 """
 
@@ -28,13 +29,30 @@ def affected_periods(new_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
     return touched.select(period_key("transaction_date").alias("period")).distinct()
 
 
+def lines_in_scope(all_lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every invoice row needed to rebuild ``periods`` exactly.
+
+    That is all lines of every order with a line in those months (order cube
+    and freight shares span the whole order), plus any row sharing an
+    invoice_line_id with them (the dedup keeps the smallest transaction id
+    of the whole group).
+    """
+    dated = all_lines.withColumn("_period", period_key("transaction_date"))
+    in_months = dated.join(F.broadcast(periods.withColumnRenamed("period", "_period")), "_period", "left_semi")
+    orders = in_months.select("order_id").distinct()
+    scoped = all_lines.join(orders, "order_id", "left_semi")
+    same_line = all_lines.join(scoped.select("invoice_line_id").distinct(), "invoice_line_id", "left_semi")
+    return scoped.unionByName(same_line).distinct()
+
+
 def refresh_line_margin(spark: SparkSession, tables_root: str, line_margin_path: str, new_lines: DataFrame) -> None:
     """Append ``new_lines`` to the published invoices and rebuild the months they touch."""
     lake = Lake(spark, tables_root, persist=False)
     new_lines.write.mode("append").parquet(lake.path("invoice_lines"))
-    periods = affected_periods(new_lines, lake.invoice_lines)
+    periods = affected_periods(new_lines, lake.invoice_lines).persist()
+    scope = lines_in_scope(lake.invoice_lines, periods)
     wide = semantic.line_margin_wide(
-        lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments, lake.rebate_programs
+        scope, lake.products, lake.accounts, lake.cost_lines, lake.shipments, lake.rebate_programs
     )
     rebuilt = semantic.line_margin(wide).join(F.broadcast(periods), "period", "left_semi")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -43,6 +61,7 @@ def refresh_line_margin(spark: SparkSession, tables_root: str, line_margin_path:
         rebuilt.write.mode("overwrite").partitionBy("period").parquet(line_margin_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        periods.unpersist()
 
 
 def start_line_margin_refresh(
