@@ -6,6 +6,11 @@ task.  ``global_rank`` instead range-partitions the rows on the sort keys
 number of rows in all earlier ranges; that offset table has one row per
 range and is tiny.  The result equals SQL ``RANK()`` or ``ROW_NUMBER()``
 over the whole frame (optionally within ``within`` groups).
+
+Range bounds come from sampling the input, and an input that arrives from a
+shuffle has no fixed row order, so two evaluations could sample different
+bounds.  The range assignment is therefore checkpointed once (to the shared
+checkpoint folder) and both the local ranks and the offsets read that copy.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginlens.session import shared_dir
+
 
 def global_rank(
     frame: DataFrame,
@@ -36,7 +43,9 @@ def global_rank(
     spark = frame.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     sort_keys = [F.col(c) for c in within] + list(order_by)
+    shared_dir(spark)  # the checkpoint below needs the shared folder
     ranged = frame.repartitionByRange(n, *sort_keys).withColumn("_range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
     local_window = Window.partitionBy("_range", *within).orderBy(*order_by)
     local_fn = F.rank() if method == "rank" else F.row_number()
     local = ranged.withColumn("_local", local_fn.over(local_window))

@@ -81,3 +81,14 @@ def test_pivot_equals_long_form(spark, small_dir):
         for c in categories:
             assert row[c] == pytest.approx(long.get((row.time_period, c), 0.0))
     assert len(pivot) == len({p for p, _ in long})
+
+
+def test_global_rank_after_shuffle_matches_window(spark, small_dir):
+    # input produced by an aggregate and a join, so its row order is not fixed
+    lines = q.sales_clean(spark, small_dir)
+    revenue = lines.groupBy("customer_id").agg(F.sum("net_sales_amount").alias("net"))
+    frame = q.lake_of(spark, small_dir).accounts.select("customer_id").join(revenue, "customer_id", "left").fillna(0, ["net"])
+    order = [F.desc("net"), F.asc("customer_id")]
+    got = {r.customer_id: r.pos for r in global_rank(frame, order, out="pos", method="row_number", num_ranges=7).collect()}
+    want = {r.customer_id: r.pos for r in frame.withColumn("pos", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
