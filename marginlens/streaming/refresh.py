@@ -1,7 +1,9 @@
 """Keep the period-partitioned line-margin table current as new invoice files land.
 
 A file stream watches a landing folder of invoice-line Parquet files.  Each
-micro-batch is appended to the published invoice table, then only the months
+micro-batch is stored as its own ``batch_id`` partition next to the published
+invoice table (a retried batch overwrites its partition, so nothing is loaded
+twice), then only the months
 it can change are rebuilt: the months of every line whose order gained a line
 (order cube and freight shares depend on all lines of the order).  The
 rebuild reads only the orders present in those months, and the partitions
@@ -45,18 +47,53 @@ def lines_in_scope(all_lines: DataFrame, periods: DataFrame) -> DataFrame:
     return scoped.unionByName(same_line).distinct()
 
 
-def refresh_line_margin(spark: SparkSession, tables_root: str, line_margin_path: str, new_lines: DataFrame) -> None:
-    """Append ``new_lines`` to the published invoices and rebuild the months they touch."""
+STREAMED_TABLE = "invoice_lines_streamed.parquet"
+
+
+def _dynamic_overwrite(spark: SparkSession):
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return previous
+
+
+def all_invoice_lines(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The published invoice lines plus every streamed batch."""
     lake = Lake(spark, tables_root, persist=False)
-    new_lines.write.mode("append").parquet(lake.path("invoice_lines"))
-    periods = affected_periods(new_lines, lake.invoice_lines).persist()
-    scope = lines_in_scope(lake.invoice_lines, periods)
+    streamed_path = f"{tables_root.rstrip('/')}/{STREAMED_TABLE}"
+    schema = schema_of("invoice_lines").add("batch_id", "long")
+    try:
+        streamed = spark.read.schema(schema).parquet(streamed_path).drop("batch_id")
+        streamed.limit(0).collect()
+    except Exception:
+        return lake.invoice_lines
+    return lake.invoice_lines.unionByName(streamed)
+
+
+def store_batch(spark: SparkSession, tables_root: str, batch: DataFrame, batch_id: int) -> None:
+    """Write one micro-batch as its own partition; a retried batch replaces, never duplicates."""
+    previous = _dynamic_overwrite(spark)
+    try:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
+            "batch_id"
+        ).parquet(f"{tables_root.rstrip('/')}/{STREAMED_TABLE}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def refresh_line_margin(
+    spark: SparkSession, tables_root: str, line_margin_path: str, new_lines: DataFrame, batch_id: int = 0
+) -> None:
+    """Store ``new_lines`` as batch ``batch_id`` and rebuild the months they touch."""
+    lake = Lake(spark, tables_root, persist=False)
+    store_batch(spark, tables_root, new_lines, batch_id)
+    invoices = all_invoice_lines(spark, tables_root)
+    periods = affected_periods(new_lines, invoices).persist()
+    scope = lines_in_scope(invoices, periods)
     wide = semantic.line_margin_wide(
         scope, lake.products, lake.accounts, lake.cost_lines, lake.shipments, lake.rebate_programs
     )
     rebuilt = semantic.line_margin(wide).join(F.broadcast(periods), "period", "left_semi")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    previous = _dynamic_overwrite(spark)
     try:
         rebuilt.write.mode("overwrite").partitionBy("period").parquet(line_margin_path)
     finally:
@@ -75,9 +112,9 @@ def start_line_margin_refresh(
     """Start the stream; ``available_now`` processes what has landed and stops."""
     stream = spark.readStream.schema(schema_of("invoice_lines")).parquet(landing_folder)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            refresh_line_margin(spark, tables_root, line_margin_path, batch)
+            refresh_line_margin(spark, tables_root, line_margin_path, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

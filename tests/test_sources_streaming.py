@@ -68,3 +68,21 @@ def test_streaming_refresh_matches_batch(spark, small_dir):
     cols = [c for c in expected.columns if c not in ("freight_cost", "contribution_margin")]
     assert refreshed.count() == expected.count()
     assert refreshed.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+
+
+def test_retried_batch_is_not_loaded_twice(spark, small_dir):
+    from marginlens.streaming.refresh import all_invoice_lines, refresh_line_margin
+
+    source = Lake(spark, small_dir, persist=False)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = os.path.join(work, "tables")
+    for name in RAW_TABLES:
+        frame = source.table(name)
+        if name == "invoice_lines":
+            frame = frame.filter("transaction_date < DATE '2025-10-01'")
+        frame.write.parquet(os.path.join(tables, f"{name}.parquet"))
+    batch = source.invoice_lines.filter("transaction_date >= DATE '2025-10-01'")
+    lm_path = os.path.join(work, "line_margin")
+    refresh_line_margin(spark, tables, lm_path, batch, batch_id=4)
+    refresh_line_margin(spark, tables, lm_path, batch, batch_id=4)
+    assert all_invoice_lines(spark, tables).count() == source.invoice_lines.count()
