@@ -434,24 +434,47 @@ def calendar_dimension(invoice_lines: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_ids(frame: DataFrame, key: str, known: DataFrame | None = None) -> tuple[Column, Column | None]:
+    """(count of distinct non-null ``key`` values, count of those present in ``known``) as scalars.
+
+    Each count is its own single-column aggregate: the partial aggregate
+    drops repeats map-side, so only distinct ids are shuffled.
+    """
+    ids = frame.select(key).filter(F.col(key).isNotNull()).distinct()
+    total = ids.select(F.count(F.lit(1))).scalar()
+    if known is None:
+        return total, None
+    found = ids.join(known.select(key).distinct(), key, "left_semi").select(F.count(F.lit(1))).scalar()
+    return total, found
+
+
 def dataset_summary(invoice_lines: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: line, order, customer and product counts, totals and the date range."""
-    known_c = accounts.select("customer_id", F.lit(True).alias("_kc")).dropDuplicates(["customer_id"])
-    known_p = products.select("product_id", F.lit(True).alias("_kp")).dropDuplicates(["product_id"])
-    tagged = invoice_lines.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
-    return tagged.agg(
+    """One row: line, order, customer and product counts, totals and the date range.
+
+    Distinct counts are separate narrow aggregates rather than one
+    multi-distinct aggregate, which would expand every row once per distinct
+    column before aggregating.
+    """
+    orders, _ = _distinct_ids(invoice_lines, "order_id")
+    customers, known_customers = _distinct_ids(invoice_lines, "customer_id", accounts)
+    products_seen, known_products = _distinct_ids(invoice_lines, "product_id", products)
+    totals = invoice_lines.agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct(F.when(F.col("_kc"), F.col("customer_id"))).alias("known_customer_count"),
-        F.count_distinct(F.when(F.col("_kp"), F.col("product_id"))).alias("known_product_count"),
         F.sum("quantity_sold").cast("double").alias("total_quantity"),
         F.sum("gross_sales_amount").cast("double").alias("total_gross_sales"),
         F.sum("net_sales_amount").cast("double").alias("total_net_sales"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )
+    return totals.select(
+        "line_count",
+        orders.alias("order_count"),
+        customers.alias("customer_count"),
+        products_seen.alias("product_count"),
+        known_customers.alias("known_customer_count"),
+        known_products.alias("known_product_count"),
+        "total_quantity", "total_gross_sales", "total_net_sales", "first_date", "last_date",
+    )
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
