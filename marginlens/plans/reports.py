@@ -24,16 +24,21 @@ ELASTICITY_SAMPLE_SIZE = 500
 
 
 def overview_kpis(lines: DataFrame) -> DataFrame:
-    """One row of headline KPIs; zeros when the slice is empty."""
+    """One row of headline KPIs; zeros when the slice is empty.
+
+    Orders and customers are counted by narrow distinct aggregates (scalar
+    subqueries) instead of a multi-distinct aggregate that would expand
+    every line once per distinct column.
+    """
+    orders, _ = _distinct_ids(lines, "order_id")
+    customers, _ = _distinct_ids(lines, "customer_id")
     agg = lines.agg(
         sum_or_zero("gross_sales_amount").alias("total_gross_sales"),
         sum_or_zero("net_sales_amount").alias("total_net_sales"),
         sum_or_zero("quantity_sold").alias("total_units"),
         sum_or_zero("gross_profit").alias("total_gross_profit"),
         sum_or_zero("contribution_margin").alias("total_contribution_margin"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("active_customers"),
-    )
+    ).select("*", orders.alias("total_orders"), customers.alias("active_customers"))
     return agg.select(
         "total_gross_sales", "total_net_sales", "total_units", "total_gross_profit",
         "total_contribution_margin",
