@@ -22,7 +22,9 @@ def table_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[8]", shuffle_partitions=8, app_name="marginlens-tests")
+    session = build_session(
+        master="local[8]", shuffle_partitions=8, app_name="marginlens-tests", extra={"spark.driver.memory": "6g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
