@@ -92,3 +92,14 @@ def test_global_rank_after_shuffle_matches_window(spark, small_dir):
     got = {r.customer_id: r.pos for r in global_rank(frame, order, out="pos", method="row_number", num_ranges=7).collect()}
     want = {r.customer_id: r.pos for r in frame.withColumn("pos", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_small_sets_are_permuted_as_one_group(spark, small_dir):
+    split = features.with_split(q.demand_features(spark, small_dir))
+    valid = models.validation_rows(split)
+    # feature 3 is product_id; with distinct products in the set, some rows must change
+    copies = models.permuted_copies(valid, repeats=3).filter("f = 3").collect()
+    keyed = {r["_row"]: r.product_id for r in valid.withColumn(
+        "_row", F.xxhash64("product_id", "customer_segment", "sales_region", "period")).collect()}
+    if len(set(keyed.values())) > 1:
+        assert sum(1 for r in copies if keyed[r["_row"]] != r.product_id) > 0
