@@ -383,6 +383,29 @@ def cost_to_serve(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_cost_to_serve(lines: DataFrame) -> DataFrame:
+    """Freight and rebate per dollar of net revenue, per customer (with its segment and region).
+
+    The customer-level companion of the category cost-to-serve report: it
+    shows which accounts eat their margin in logistics and rebates.
+    """
+    grouped = lines.groupBy("customer_id", "customer_name", "customer_segment", "sales_region").agg(
+        F.sum("net_sales_amount").alias("net_revenue"),
+        F.sum("freight_cost").alias("freight"),
+        F.sum("rebate_amount").alias("rebates"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    return grouped.select(
+        "customer_id", "customer_name", "customer_segment", "sales_region", "net_revenue", "freight", "rebates",
+        F.col("orders").cast("bigint"),
+        ratio("freight", "net_revenue").alias("freight_per_revenue_dollar"),
+        ratio("rebates", "net_revenue").alias("rebate_per_revenue_dollar"),
+        ratio(F.coalesce(F.col("freight"), F.lit(0.0)) + F.col("rebates"), "net_revenue").alias(
+            "cost_to_serve_per_revenue_dollar"
+        ),
+    )
+
+
 def rebate_trap(customer_prof: DataFrame, rebate_contracts: DataFrame) -> DataFrame:
     """Customers ranked by gross vs contribution margin; negative pocket margin flagged."""
     rows = customer_prof.filter(

@@ -214,6 +214,16 @@ SELECT product_category, sum(net_sales_amount) AS net_revenue, sum(freight_cost)
 FROM lm GROUP BY product_category
 """
 
+CUSTOMER_COST_TO_SERVE_SQL = LINE_MARGIN_CTE + """
+SELECT customer_id, any_value(customer_name) AS customer_name, any_value(customer_segment) AS customer_segment,
+       any_value(sales_region) AS sales_region, sum(net_sales_amount) AS net_revenue,
+       sum(freight_cost) AS freight, sum(rebate_amount) AS rebates, count(DISTINCT order_id) AS orders,
+       sum(freight_cost) / NULLIF(sum(net_sales_amount), 0) AS freight_per_revenue_dollar,
+       sum(rebate_amount) / NULLIF(sum(net_sales_amount), 0) AS rebate_per_revenue_dollar,
+       (COALESCE(sum(freight_cost), 0) + sum(rebate_amount)) / NULLIF(sum(net_sales_amount), 0) AS cost_to_serve_per_revenue_dollar
+FROM lm GROUP BY customer_id
+"""
+
 REBATE_TRAP_SQL = """
 WITH c AS (
   SELECT * FROM ({base}) WHERE gross_margin_pct IS NOT NULL AND contribution_margin_pct IS NOT NULL

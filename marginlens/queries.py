@@ -258,6 +258,11 @@ def cost_to_serve(spark: SparkSession, root: str) -> DataFrame:
     return reports.cost_to_serve(wide_line_margin(lake_of(spark, root)))
 
 
+def customer_cost_to_serve(spark: SparkSession, root: str) -> DataFrame:
+    """Freight and rebate per revenue dollar per customer."""
+    return reports.customer_cost_to_serve(wide_line_margin(lake_of(spark, root)))
+
+
 def rebate_trap(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose margin rank drops once rebates and freight are charged."""
     lake = lake_of(spark, root)
