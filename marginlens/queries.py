@@ -657,13 +657,15 @@ def _trained(spark: SparkSession, root: str, model_type: str):
     """(model, metrics) for a model type; trains and registers on first use in a session."""
     lake = lake_of(spark, root)
     key = f"model:{model_type}"
-    if key not in lake._frames:
+    if key not in lake.artifacts:
         store = model_store(spark, root)
         model = store.load_or_train(model_type, _split_frame(lake))
-        metrics = lake.derived(f"metrics:{model_type}", lambda: models.validation_metrics(model, _split_frame(lake), model_type))
+        metrics = lake.derived(
+            f"metrics:{model_type}", lambda: models.validation_metrics(model, _split_frame(lake), model_type)
+        )
         store.upsert_metrics(metrics)
-        lake._frames[key] = model
-    return lake._frames[key], lake._frames[f"metrics:{model_type}"]
+        lake.artifacts[key] = model
+    return lake.artifacts[key], lake.derived(f"metrics:{model_type}", lambda: None)
 
 
 def train_demand_model(spark: SparkSession, root: str, model_type: str = "gbt") -> DataFrame:

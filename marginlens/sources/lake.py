@@ -28,6 +28,8 @@ class Lake:
         self.root = root.rstrip("/")
         self.persist = persist
         self._frames: dict[str, DataFrame] = {}
+        # fitted models and other non-DataFrame results shared by a session
+        self.artifacts: dict[str, object] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, persist: bool = True) -> "Lake":
@@ -63,6 +65,7 @@ class Lake:
         for frame in self._frames.values():
             frame.unpersist()
         self._frames.clear()
+        self.artifacts.clear()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
