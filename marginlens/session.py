@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # remove reliable checkpoint files once the data that used them is gone
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
