@@ -23,8 +23,9 @@ def available() -> list[str]:
     for name, fn in inspect.getmembers(queries, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != queries.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "root"]:
+        signature = inspect.signature(fn)
+        returns_frame = "DataFrame" in str(signature.return_annotation)
+        if list(signature.parameters)[:2] == ["spark", "root"] and returns_frame:
             names.append(name)
     return sorted(names)
 
