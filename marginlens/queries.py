@@ -32,7 +32,14 @@ def clean_lines(lake: Lake) -> DataFrame:
 
 
 def wide_line_margin(lake: Lake) -> DataFrame:
-    """The memoised wide line-margin frame of a lake."""
+    """The wide line-margin frame of a lake.
+
+    Read from the lake's published wide table when it has one (date filters
+    then prune whole months); otherwise built from the raw tables once per
+    session and kept in executor storage.
+    """
+    if lake.line_margin_table:
+        return lake.spark.read.parquet(lake.line_margin_table)
     return lake.derived(
         "line_margin_wide",
         lambda: semantic.line_margin_wide(
@@ -74,6 +81,20 @@ def line_margin(spark: SparkSession, root: str, path: str | None = None) -> Data
     return spark.read.parquet(target).select(*semantic.LINE_MARGIN_COLUMNS)
 
 
+def publish_line_margin_wide(spark: SparkSession, root: str, path: str | None = None, files_per_period: int = 1) -> DataFrame:
+    """Build the wide line margin once, write it partitioned by month, and serve reports from it.
+
+    Later queries on the same ``root`` in this session read the published
+    table instead of an in-memory copy, so at large scale the layer lives on
+    shared storage and every date-filtered report reads only its months.
+    """
+    lake = lake_of(spark, root)
+    target = path or published_path(spark, root, "line_margin_wide")
+    semantic.write_line_margin(wide_line_margin(lake), target, files_per_period)
+    lake.use_line_margin_table(target)
+    return spark.read.parquet(target)
+
+
 def _customer_profitability(lake: Lake) -> DataFrame:
     return lake.derived("customer_profitability", lambda: semantic.customer_profitability(wide_line_margin(lake)))
 

@@ -23,10 +23,12 @@ _OPEN: dict[tuple[int, str, bool], "Lake"] = {}
 class Lake:
     """Raw tables under ``root`` (``<root>/<table>.parquet``) plus shared derived frames."""
 
-    def __init__(self, spark: SparkSession, root: str, persist: bool = True):
+    def __init__(self, spark: SparkSession, root: str, persist: bool = True, line_margin_table: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.persist = persist
+        # a published wide line-margin table (month-partitioned) to read instead of rebuilding it
+        self.line_margin_table = line_margin_table
         self._frames: dict[str, DataFrame] = {}
         # fitted models and other non-DataFrame results shared by a session
         self.artifacts: dict[str, object] = {}
@@ -41,6 +43,14 @@ class Lake:
             _OPEN[key] = lake
         return lake
 
+    def use_line_margin_table(self, path: str) -> "Lake":
+        """Serve line-margin reports from the published wide table at ``path`` from now on."""
+        self.line_margin_table = path
+        frame = self._frames.pop("line_margin_wide", None)
+        if frame is not None:
+            frame.unpersist()
+        return self
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
