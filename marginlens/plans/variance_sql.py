@@ -73,6 +73,15 @@ compm AS (SELECT comp.*, total - (price + volume + input_cost + freight + rebate
 
 VARIANCE_SLICES_SQL = _PAIR + "SELECT * FROM sl"
 
+VARIANCE_STATUS_SQL = _PAIR + """
+SELECT (SELECT p FROM pa) AS period_a, (SELECT p FROM pb) AS period_b,
+       CASE WHEN (SELECT count(*) FROM lm WHERE period = (SELECT p FROM pa)) > 0
+             AND (SELECT count(*) FROM lm WHERE period = (SELECT p FROM pb)) > 0 THEN 'ok' ELSE 'error' END AS status,
+       CASE WHEN (SELECT count(*) FROM lm WHERE period = (SELECT p FROM pa)) > 0
+             AND (SELECT count(*) FROM lm WHERE period = (SELECT p FROM pb)) > 0 THEN ''
+            ELSE 'no sales in one of the periods' END AS message
+"""
+
 VARIANCE_COMPONENTS_SQL = _PAIR + """
 SELECT 'price' AS component, price AS amount FROM compm
 UNION ALL SELECT 'volume', volume FROM compm
