@@ -23,6 +23,7 @@ from marginlens.sources.schemas import RAW_SCHEMAS
 
 
 def lake_of(spark: SparkSession, root: str) -> Lake:
+    """The session's shared :class:`Lake` over the raw tables under ``root``."""
     return Lake.open(spark, root)
 
 
@@ -50,6 +51,7 @@ def wide_line_margin(lake: Lake) -> DataFrame:
 
 
 def filtered_lines(lake: Lake, report_filter: ReportFilter | None) -> DataFrame:
+    """Wide line-margin rows passing the report filter (all rows without one)."""
     return (report_filter or ReportFilter()).apply(wide_line_margin(lake))
 
 
@@ -142,6 +144,7 @@ def margin_waterfall(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _report(spark, root, build, report_filter=None, **filter_args):
+    """Apply ``build`` to the filtered lines; filter fields may also come as keywords."""
     lake = lake_of(spark, root)
     rf = report_filter or ReportFilter(**filter_args)
     return build(filtered_lines(lake, rf))
