@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.exprs import as_double, pct, period_key, ratio, sum_or_zero
+from marginlens.functions.exprs import as_double, pct, period_key
 from marginlens.operators.allocation import allocate_pool
 from marginlens.operators.dedup import first_row_per_key, one_row_per_key
 
@@ -294,5 +294,5 @@ __all__ = [
     "INVOICE_COLUMNS", "LINE_MARGIN_COLUMNS", "budget_vs_actual", "contract_rates",
     "customer_profitability", "line_margin", "line_margin_wide", "margin_waterfall",
     "order_freight", "overhead_allocated", "returns", "sales_clean", "sku_net_margin_by_basis",
-    "sku_profitability", "sum_or_zero", "ratio", "write_line_margin",
+    "sku_profitability", "write_line_margin",
 ]
