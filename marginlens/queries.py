@@ -435,13 +435,17 @@ def variance_periods(spark: SparkSession, root: str) -> DataFrame:
     return variance.periods(wide_line_margin(lake_of(spark, root)))
 
 
-def variance_status(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_status(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """'ok', or 'error' when either period has no lines in the slice."""
     _, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
     return variance.status(sums, a, b)
 
 
-def variance_slices(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_slices(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Per slice A and B sums (empty when a side has no lines)."""
     return _published_slices(spark, root, period_a, period_b, categories, segments, regions)[3]
 
@@ -451,37 +455,49 @@ def _variance_totals(spark, root, period_a, period_b, categories, segments, regi
     return lake, a, b, sl, variance.component_totals(sl).filter(F.col("QA").isNotNull())
 
 
-def variance_components(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_components(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Price, volume, mix, input cost, freight and rebate effects that tie to the change."""
     return variance.components(_variance_totals(spark, root, period_a, period_b, categories, segments, regions)[4])
 
 
-def variance_bridge(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_bridge(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Eight-bar bridge from baseline to comparison contribution margin."""
     _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
     return variance.bridge(totals, a, b)
 
 
-def variance_sku_drivers(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_sku_drivers(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Per product share of each variance component."""
     lake, _, _, sl, _ = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
     return variance.sku_drivers(sl, lake.products)
 
 
-def variance_top_drivers(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_top_drivers(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Top five products by absolute price, input cost and mix effect."""
     return variance.top_drivers(
         variance_sku_drivers(spark, root, period_a, period_b, categories, segments, regions)
     )
 
 
-def variance_summary(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_summary(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Headline totals of the two-period variance."""
     _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
     return variance.summary(totals, a, b)
 
 
-def variance_narrative(spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None) -> DataFrame:
+def variance_narrative(
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+) -> DataFrame:
     """Deterministic commentary: headline, largest drag and boost, alerts."""
     _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
     return variance.narrative(totals, a, b)
