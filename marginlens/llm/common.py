@@ -31,6 +31,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def small(frame: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """The frame, checkpointed, and marked for broadcast only if it is counted to have few rows."""
+    kept = checkpointed(frame)
+    return F.broadcast(kept) if kept.count() <= most_rows else kept
+
+
 def numbered(frame: DataFrame, within: Sequence[str], order_by: Sequence[Column], out: str) -> DataFrame:
     """Add ``out``, 0-based and gapless in each group of ``within`` under ``order_by``.
 
