@@ -80,21 +80,21 @@ def format_trees(messages: DataFrame, best: int = 1, learn_role: str = "assistan
     said = messages.select(
         "tree_id",
         "node_id",
-        F.coalesce("score", F.lit(0.0)).alias("score"),
         F.concat(head, body, F.lit(END)).alias("turn"),
         (role == learn_role).alias("learn"),
         F.char_length(head).alias("head"),
         F.char_length(body).alias("length"),
     )
-    paths = branches(messages)
+    slim = checkpointed(messages.select("tree_id", "node_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")))
+    paths = branches(slim)
     scored = (
-        paths.join(said.select("tree_id", "node_id", "score"), ["tree_id", "node_id"])
+        paths.join(slim.drop("parent_id"), ["tree_id", "node_id"])
         .groupBy("tree_id", "leaf_id")
         .agg(F.avg("score").alias("score"), F.count(F.lit(1)).alias("n_turns"))
     )
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
     chosen = scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
-    turns = paths.join(chosen, ["tree_id", "leaf_id"]).join(said.drop("score"), ["tree_id", "node_id"])
+    turns = paths.join(chosen, ["tree_id", "leaf_id"]).join(said, ["tree_id", "node_id"])
     so_far = Window.partitionBy("tree_id", "leaf_id").orderBy(F.desc("up"))
     turns = turns.withColumn("start", F.sum(F.char_length("turn")).over(so_far) - F.char_length("turn") + F.col("head"))
     ordered = F.sort_array(F.collect_list(F.struct((-F.col("up")).alias("at"), "turn", "learn", "start", "length")))

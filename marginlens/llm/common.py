@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,49 @@ def words(text: str | None) -> list[bytes]:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """One 64-bit hash per word, in text order."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.array([digest(w) for w in words(text)], dtype=np.uint64)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words(text))), dtype="<u8")
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Batches of rows sorted by ``keys``, cut anew so that no group lies in two of them."""
+    rest: pd.DataFrame | None = None
+    for batch in batches:
+        if rest is not None:
+            batch = pd.concat([rest, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
+        cut = len(batch) - int(np.argmin(last[::-1])) if not last.all() else 0
+        if cut:
+            yield batch.iloc[:cut]
+        rest = batch.iloc[cut:]
+    if rest is not None and len(rest):
+        yield rest
+
+
+class Forest:
+    """Union-find over 0 to n - 1 that keeps the links that joined two trees."""
+
+    def __init__(self, n: int) -> None:
+        self.parent = np.arange(n)
+        self.kept: list[tuple[int, int]] = []
+
+    def roots(self) -> np.ndarray:
+        while not np.array_equal(above := self.parent[self.parent], self.parent):
+            self.parent = above
+        return self.parent
+
+    def link(self, a: np.ndarray, b: np.ndarray) -> None:
+        parent = self.parent
+        for x, y in zip(a.tolist(), b.tolist(), strict=True):
+            u, v = x, y
+            while parent[u] != u:
+                u = parent[u]
+            while parent[v] != v:
+                v = parent[v]
+            if u != v:
+                parent[max(u, v)] = min(u, v)
+                self.kept.append((x, y))
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:

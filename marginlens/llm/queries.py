@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import extraction, mixing, packing, sharding, toxicity
+from marginlens.llm import extraction, mixing, packing, sharding, similarity, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +24,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extraction.extract(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 85 % of their 4-word shingles, directly or through others."""
+    return similarity.near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fifth of the documents by a checksum of their id, never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
