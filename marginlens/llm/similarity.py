@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from marginlens.llm.common import Forest, checkpointed, components, small, whole_groups, word_hashes
 
-CELLS = 64
+# Counts by cell tell two sets of n shingles apart while n is below some 50 times the cells; long texts have more.
+CELLS, FINE_CELLS, LONG = 64, 512, 2000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
 
@@ -61,13 +62,29 @@ def pivots(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     return own[:count]
 
 
+def cell_counts(own: np.ndarray) -> bytes:
+    """How many shingles fall into each cell, at most 255; long texts add finer cells."""
+    widths = [CELLS, FINE_CELLS] if len(own) >= LONG else [CELLS]
+    counts = [np.bincount((own >> np.uint64(7)) % np.uint64(w), minlength=w) for w in widths]
+    return np.minimum(np.concatenate(counts), 255).astype(np.uint8).tobytes()
+
+
 def possible(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links that join, region by region, all sets whose cell counts do not rule a link out."""
     rows = rows.sort_values(["pivot", "i", "j", "n"], ignore_index=True)
     region = rows.groupby(["pivot", "i", "j"], sort=False).ngroup().to_numpy()
     n, ids = rows["n"].to_numpy(), rows["set_id"].to_numpy()
     names, code = np.unique(ids, return_inverse=True)
-    cells = np.frombuffer(b"".join(rows["cells"]), dtype=np.uint8).reshape(-1, CELLS).astype(np.int16)
+    cells = np.frombuffer(b"".join(c[:CELLS] for c in rows["cells"]), dtype=np.uint8).reshape(-1, CELLS).astype(np.int16)
+    fine = np.frombuffer(b"".join(c[CELLS:] for c in rows["cells"]), dtype=np.uint8).reshape(-1, FINE_CELLS).astype(np.int16)
+    fine_at = np.cumsum(n >= LONG) - 1
+
+    def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differ = np.abs(cells[a] - cells[b]).sum(axis=1)
+        both = np.flatnonzero((n[a] >= LONG) & (n[b] >= LONG))
+        differ[both] = np.abs(fine[fine_at[a[both]]] - fine[fine_at[b[both]]]).sum(axis=1)
+        return differ * (100 + percent) <= (100 - percent) * (n[a] + n[b])
+
     forest = Forest(len(names))
     at, step = np.arange(len(rows)), 0
     while len(at):  # compare each row with the one `step` places on, as long as region and sizes allow
@@ -76,28 +93,36 @@ def possible(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
         at = at[(region[at] == region[at + step]) & (100 * n[at] >= percent * n[at + step])]
         roots = forest.roots()
         new = at[roots[code[at]] != roots[code[at + step]]]
-        for part in np.array_split(new, len(new) // 65536 + 1):
-            differ = np.abs(cells[part] - cells[part + step]).sum(axis=1)
-            near = part[differ * (100 + percent) <= (100 - percent) * (n[part] + n[part + step])]
-            forest.link(code[near], code[near + step])
+        for part in np.array_split(new, len(new) // 8192 + 1):
+            part = part[near(part, part + step)]
+            forest.link(code[part], code[part + step])
     return [(int(names[a]), int(names[b])) for a, b in forest.kept]
 
 
-def common(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
-    """How many members of ``one`` each set holds."""
-    flat = np.concatenate(sets)
-    at = np.minimum(np.searchsorted(one, flat), len(one) - 1)
-    return np.add.reduceat((one[at] == flat).astype(np.int64), np.cumsum([0, *[len(s) for s in sets[:-1]]]))
+class Overlaps:
+    """Sets of one class, indexed by member, so that one set is compared with all others at once."""
 
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        _, member = np.unique(np.concatenate(sets), return_inverse=True)
+        self.members = np.split(member, np.cumsum(self.sizes)[:-1])
+        order = np.argsort(member, kind="stable")
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+        self.ends = np.cumsum(np.bincount(member))
 
-def link_region(sets: list[np.ndarray], rows: np.ndarray, percent: int, forest: Forest, split: int = 8) -> None:
+    def shared(self, one: int) -> np.ndarray:
+        """How many members set ``one`` has in common with each set."""
+        found = [self.holders[self.ends[m - 1] if m else 0 : self.ends[m]] for m in self.members[one].tolist()]
+        return np.bincount(np.concatenate(found), minlength=len(self.sizes))
+
+
+def link_region(sets: Overlaps, rows: np.ndarray, percent: int, forest: Forest, split: int = 8) -> None:
     """Link all rows of a region whose sets are within the limit, by way of smaller Voronoi regions."""
-    sizes = np.array([len(sets[r]) for r in rows])
+    sizes = sets.sizes[rows]
     if len(rows) > 4 * split:
         chosen = rows[np.linspace(0, len(rows) - 1, split).astype(int)]
-        members = [sets[r] for r in rows]
-        shared = np.stack([common(members, sets[p]) for p in chosen], axis=1)
-        distance = 1 - shared / (sizes[:, None] + np.array([len(sets[p]) for p in chosen]) - shared)
+        shared = np.stack([sets.shared(p)[rows] for p in chosen], axis=1)
+        distance = 1 - shared / (sizes[:, None] + sets.sizes[chosen] - shared)
         nearest = distance.min(axis=1)
         home = distance.argmin(axis=1)
         limit = 2 * (1 - percent / 100) + 1e-9
@@ -112,7 +137,7 @@ def link_region(sets: list[np.ndarray], rows: np.ndarray, percent: int, forest:
         smaller, larger = np.minimum(sizes[k], sizes[rest]), np.maximum(sizes[k], sizes[rest])
         rest = rest[(roots[rows[rest]] != roots[row]) & (100 * smaller >= percent * larger)]
         if len(rest):
-            shared = common([sets[r] for r in rows[rest]], sets[row])
+            shared = sets.shared(row)[rows[rest]]
             near = rest[100 * shared >= percent * (sizes[k] + sizes[rest] - shared)]
             forest.link(np.full(len(near), row), rows[near])
 
@@ -163,10 +188,9 @@ def near_duplicates(
             out = []
             for text in batch["text"]:
                 own = shingles(text, width)
-                cells = np.minimum(np.bincount((own >> np.uint64(7)) % np.uint64(CELLS), minlength=CELLS), 255)
                 near = pivots(own, percent, shared_often.value).view(np.int64) if len(own) else []
                 name = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
-                out.append((len(own), name, near, cells.astype(np.uint8).tobytes()))
+                out.append((len(own), name, near, cell_counts(own)))
             table = pd.DataFrame(out, columns=["n", "set_id", "pivots", "cells"])
             table.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield table.astype({"doc_id": "Int64"})
@@ -202,12 +226,14 @@ def near_duplicates(
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, keys_in):
-            members = [np.frombuffer(m, dtype=np.uint64) for m in rows["members"]]
-            forest = Forest(len(rows))
-            for group in rows.reset_index(drop=True).groupby(keys_in).indices.values():
-                link_region(members, group, percent, forest)
             ids = rows["set_id"].to_numpy()
-            yield pd.DataFrame([(ids[a], ids[b]) for a, b in forest.kept], columns=["a", "b"], dtype=np.int64)
+            kept = []
+            for group in rows.reset_index(drop=True).groupby(keys_in).indices.values():
+                forest = Forest(len(group))
+                sets = Overlaps([np.frombuffer(rows["members"].iloc[r], dtype=np.uint64) for r in group])
+                link_region(sets, np.arange(len(group)), percent, forest)
+                kept += [(ids[group[a]], ids[group[b]]) for a, b in forest.kept]
+            yield pd.DataFrame(kept, columns=["a", "b"], dtype=np.int64)
 
     joined = components(sets.mapInPandas(links, "a long, b long")).withColumnRenamed("node", "set_id")
     slim = described.select("doc_id", F.col("n").alias("n_shingles"), "set_id")
