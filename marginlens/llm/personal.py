@@ -13,9 +13,7 @@ generator is set on held-out proposals.  Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -24,36 +22,58 @@ from pyspark.sql import functions as F
 from marginlens.llm.common import checkpointed
 from marginlens.llm.fingerprints import bind
 
-# A find starts where the last one ended or where no longer run of the same characters could have started.
+# A find starts where the last one ended or where no earlier start could have reached it.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-KINDS = ("email", "ip", "card", "phone")
+EXACT = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
+
+# "name (at) host (dot) org" as well as the plain form; 7 digits or more with common separators
+WIDE = {
+    "address": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:@|[(\[] ?at ?[)\]]) ?[A-Za-z0-9-]++"
+    r"(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]++)++",
+    "number": r"(?<![0-9])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
+}
+KINDS = [*EXACT, *WIDE]
+
+CONTACT = r"(?i)(mail|contact|kontakt|correo|tel|phone|fon|call|mobil|fax|card|karte|carte|tarjeta|visa|account|konto)"
+FEATURES = {
+    "address": lambda found, before, after: F.col("kind") == "address",
+    "length": lambda found, before, after: F.char_length(found),
+    "digits": lambda found, before, after: F.char_length(F.regexp_replace(found, "[^0-9]", "")),
+    "groups": lambda found, before, after: F.regexp_count(found, F.lit("[A-Za-z0-9]+")),
+    "longest": lambda found, before, after: F.array_max(F.transform(F.split(found, "[^A-Za-z0-9]+"), F.char_length)),
+    "ending": lambda found, before, after: F.char_length(F.regexp_extract(found, "[A-Za-z0-9]*$", 0)),
+    "spaces": lambda found, before, after: F.regexp_count(found, F.lit(" ")),
+    "dots": lambda found, before, after: F.regexp_count(found, F.lit("[.]")),
+    "hyphens": lambda found, before, after: F.regexp_count(found, F.lit("-")),
+    "brackets": lambda found, before, after: F.regexp_count(found, F.lit(r"[()\[\]]")),
+    "contact": lambda found, before, after: F.rlike(before, F.lit(CONTACT)),
+    "glued_before": lambda found, before, after: F.rlike(before, F.lit(r"[A-Za-z0-9_=/.,-]$")),
+    "glued_after": lambda found, before, after: F.rlike(after, F.lit(r"^[A-Za-z0-9_=/-]")),
+}
 
-# "name (at) host (dot) org" and the plain form; 7 digits or more with common separators
-WIDE_EMAIL = (
-    r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:@|[(\[] ?at ?[)\]]) ?[A-Za-z0-9-]++"
-    r"(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]++)++"
-)
-WIDE_NUMBER = r"(?<![0-9])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+"
 
-FEATURES = ("length", "digits", "groups", "longest", "spaces", "dots", "hyphens", "brackets", "said", "opened", "closed")
+def text_key(text: Column) -> list[Column]:
+    """Two hashes that stand for a whole text (null: empty) in joins."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("key"), F.hash(text).alias("key2")]
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All finds of a pattern in a text with the length of the gap before each and the text around it."""
+def matches(text: Column, kind: str, pattern: str) -> Column:
+    """All finds of a pattern in a text, with the length of the gap before each and the text around it."""
 
-    def of(parts: Column) -> Column:
+    def of(gaps: Column) -> Column:
         return F.transform(
             F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
             lambda found, i: F.struct(
                 F.lit(kind).alias("kind"),
                 i.alias("i"),
                 found.alias("found"),
-                F.char_length(parts[i]).alias("gap"),
-                F.right(parts[i], F.lit(24)).alias("before"),
-                F.left(parts[i + 1], F.lit(2)).alias("after"),
+                F.char_length(gaps[i]).alias("gap"),
+                F.right(gaps[i], F.lit(24)).alias("before"),
+                F.left(gaps[i + 1], F.lit(2)).alias("after"),
             ),
         )
 
@@ -61,16 +81,130 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
 
 
 def valid(kind: Column, found: Column) -> Column:
-    """Whether a find of an exact pattern is one of its kind."""
+    """Whether a find of an exact pattern is one of its kind; nothing else is tried in its place."""
     digits = F.regexp_replace(found, "[^0-9]", "")
     n = F.char_length(digits)
-    small = F.forall(F.split(found, r"\."), lambda part: F.char_length(F.ltrim(part, F.lit("0"))) <= 3)
-    octets = F.forall(F.split(found, r"\."), lambda part: F.expr("try_cast({} as int)".format("null")).isNull() | part.isNotNull())
-    in_range = small & octets & ~F.exists(F.split(found, r"\."), lambda part: F.lpad(F.ltrim(part, F.lit("0")), 3, "0") > "255")
+    # parts without leading zeros, compared as text of equal length
+    parts = F.transform(F.split(found, r"\."), lambda part: F.ltrim(part, F.lit("0")))
+    octets = F.forall(parts, lambda part: (F.char_length(part) <= 3) & (F.lpad(part, 3, "0") <= "255"))
     return (
         F.when(kind == "email", True)
-        .when(kind == "ip", in_range)
-        .when(kind == "card", n.between(14, 19) & F.luhn_check(digits))
+        .when(kind == "ip", octets)
+        .when(kind == "card", n.between(14, 19) & F.call_function("luhn_check", digits))
         .when(kind == "phone", n.between(10, 15))
-        .otherwise(True)
+        .otherwise(False)
+    )
+
+
+def candidates(documents: DataFrame) -> DataFrame:
+    """Every proposed span once per different text: key, kind, start, end, what it holds, and its surroundings.
+
+    ``exact`` marks valid finds of the exact kinds; ``covers`` marks proposals
+    that overlap one of those.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    texts = documents.select(text.alias("text")).where(F.rlike("text", F.lit(r"[0-9@]|[(\[] ?at ?[)\]]")))
+    has_digit, has_at = F.rlike("text", F.lit("[0-9]")), F.rlike("text", F.lit(r"@|[(\[] ?at ?[)\]]"))
+
+    def when(needed: Column, kinds: dict[str, str]) -> Column:
+        found = F.concat(*[matches(F.col("text"), kind, pattern) for kind, pattern in kinds.items()])
+        return F.when(needed, found)
+
+    by_at = {"email": EMAIL, "address": WIDE["address"]}
+    by_digit = {"ip": IP, "card": CARD, "phone": PHONE, "number": WIDE["number"]}
+    keys = text_key(F.col("text"))
+    found = texts.select(*keys, F.explode(when(has_at, by_at)).alias("m"))
+    found = found.union(texts.select(*keys, F.explode(when(has_digit, by_digit)).alias("m")))
+    found = found.select("key", "key2", "m.*").dropDuplicates(["key", "key2", "kind", "i"])
+    length = F.char_length("found")
+    so_far = Window.partitionBy("key", "key2", "kind").orderBy("i")
+    spans = found.withColumn("end", F.sum(F.col("gap") + length).over(so_far)).withColumn("start", F.col("end") - length)
+    spans = spans.withColumn("exact", valid(F.col("kind"), F.col("found")))
+    spans = spans.where(F.col("exact") | F.col("kind").isin(*WIDE))
+    order = Window.partitionBy("key", "key2").orderBy("start", "end", "kind")
+    earlier = F.max(F.when(F.col("exact"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    later = F.min(F.when(F.col("exact"), F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    covers = F.coalesce(earlier > F.col("start"), F.lit(False)) | F.coalesce(later < F.col("end"), F.lit(False))
+    return spans.withColumn("covers", covers).drop("i", "gap")
+
+
+def chosen(spans: DataFrame, sample: int = 20000, precision: float = 0.98) -> DataFrame:
+    """Proposals that the boosted trees take for personal data and that no exact find covers.
+
+    The trees are fitted on at most ``sample`` proposals, picked by hash; a fifth
+    of them sets for each generator the lowest score from which at least
+    ``precision`` of the held-out ones cover exact finds.  A generator that never
+    gets there adds nothing.
+    """
+    proposed = spans.where(F.col("kind").isin(*WIDE))
+    features = [f(F.col("found"), F.col("before"), F.col("after")).cast("double").alias(n) for n, f in FEATURES.items()]
+    table = proposed.select("key", "key2", "kind", "start", "end", F.col("covers").cast("double").alias("label"), *features)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    order = F.xxhash64("key", "kind", "start")
+    learned = checkpointed(table.withColumn("part", F.pmod(order, F.lit(5))).orderBy(order, "end").limit(sample))
+    learned = assembler.transform(learned)
+    none = spans.where("false").select("key", "key2", "kind", "start", "end")
+    if learned.where("part > 0").select("label").distinct().count() < 2:
+        return none
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=0).fit(learned.where("part > 0"))
+    share = vector_to_array("probability")[1]
+    levels = (
+        trees.transform(learned.where("part = 0"))
+        .groupBy("kind", F.floor(share * 50).alias("level"))
+        .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
+        .collect()
+    )  # at most 51 rows per generator
+    limits = {}
+    for kind in WIDE:
+        right = total = 0.0
+        for row in sorted((r for r in levels if r["kind"] == kind and r["level"] >= 25), key=lambda r: -r["level"]):
+            right, total = right + row["right"], total + row["all"]
+            if right >= precision * total:
+                limits[kind] = row["level"] / 50
+    if not limits:
+        return none
+    limit = F.lit(2.0)
+    for kind, value in limits.items():
+        limit = F.when(F.col("kind") == kind, value).otherwise(limit)
+    scored = trees.transform(assembler.transform(table.where("label = 0")))
+    return scored.where(share >= limit).select("key", "key2", "kind", "start", "end")
+
+
+def find(documents: DataFrame) -> DataFrame:
+    """All personal data by text: ``key``, ``key2`` (see ``text_key``) and two arrays.
+
+    ``spans`` lists (start, kind, end, exact) by start and then by kind, in code
+    points, the end exclusive.  ``cuts`` lists (start, end, kind) of the stretches
+    they cover together, none touching another, for redaction.  A text without
+    finds has no row, an empty table none at all; repeated texts are read as one.
+    """
+    every = checkpointed(candidates(documents))
+    exact = every.where("exact").select("key", "key2", "kind", "start", "end")
+    spans = exact.withColumn("exact", F.lit(True)).union(chosen(every).withColumn("exact", F.lit(False)))
+    spans = spans.withColumn("rank", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")))
+    order = Window.partitionBy("key", "key2").orderBy("start", "rank", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("fresh", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+    spans = spans.withColumn("stretch", F.sum("fresh").over(order))
+    cuts = spans.groupBy("key", "key2", "stretch").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min_by("kind", F.struct("start", "rank")).alias("kind"),
+        F.collect_list(F.struct("start", "rank", "kind", "end", "exact")).alias("spans"),
     )
+    return cuts.groupBy("key", "key2").agg(
+        F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts"),
+    )
+
+
+def redacted(text: Column, cuts: Column) -> Column:
+    """The text with each stretch of ``cuts`` replaced by its kind in angle brackets."""
+
+    def upto(cut: Column, i: Column) -> Column:
+        begin = F.when(i > 0, F.get(cuts, i - 1)["end"]).otherwise(F.lit(0))
+        kept = F.substring(text, (begin + 1).cast("int"), (cut["start"] - begin).cast("int"))
+        return F.concat(kept, F.lit("<"), cut["kind"], F.lit(">"))
+
+    rest = F.substring(text, (F.element_at(cuts, -1)["end"] + 1).cast("int"), F.lit(2**31 - 1))
+    return F.when(F.size(cuts) > 0, F.concat(F.array_join(F.transform(cuts, upto), ""), rest)).otherwise(text)

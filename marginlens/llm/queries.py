@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import extraction, mixing, packing, sharding, similarity, toxicity
+from marginlens.llm import extraction, mixing, packing, personal, sharding, similarity, toxicity
+from marginlens.llm.common import small
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +57,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", *personal.text_key(F.col("text")))
+    found = docs.join(small(personal.find(table(spark, folder, "documents")).drop("cuts")), ["key", "key2"], "left")
+    spans = F.col("spans")  # null where nothing was found
+    exact = F.filter(spans, lambda s: s["exact"])
+
+    def joined(listed: Column) -> Column:
+        texts = F.transform(listed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.coalesce(F.array_join(texts, ","), F.lit(""))
+
+    def count(kind: str) -> Column:
+        found = F.size(F.filter(exact, lambda s: s["kind"] == kind))
+        return F.greatest(F.coalesce(found, F.lit(0)), F.lit(0)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal.EXACT], F.sha2(joined(exact), 256).alias("base_sha256"), joined(spans).alias("spans")
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document, with near equal bytes in each of 24 shards."""
     sharded = sharding.shard_by_size(table(spark, folder, "documents"))
