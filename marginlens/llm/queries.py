@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import extraction, mixing, packing, personal, sharding, similarity, toxicity
+from marginlens.llm import extraction, mixing, packing, personal, sharding, similarity, toxicity, vectors
 from marginlens.llm.common import small
 
 
@@ -27,7 +27,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 85 % of their 4-word shingles, directly or through others."""
-    return similarity.near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
+    found = similarity.near_duplicates(table(spark, folder, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -97,3 +98,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and classes of embeddings with a cosine of 0.95 or more, and which vector of a class stays."""
+    found = vectors.near_vectors(table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

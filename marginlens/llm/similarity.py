@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.llm.common import Forest, checkpointed, components, small, whole_groups, word_hashes
@@ -153,6 +153,10 @@ def blocked(rows: DataFrame, key: str, block: int) -> DataFrame:
     )
 
 
+def text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def near_duplicates(
     documents: DataFrame, width: int = 5, percent: int = 80, block: int = 2048, frequent: int = 1 << 17
 ) -> DataFrame:
@@ -160,12 +164,12 @@ def near_duplicates(
 
     Reads ``doc_id`` and ``text``.  Returns one row per row of the input:
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable
-    by links.  Texts with equal sets are one point of the join.  A text of fewer
+    by links, and ``text_key``, a hash that tells apart texts under one id.  Texts with equal sets are one point of the join.  A text of fewer
     words is one shingle; one without words (or null) has none and stays alone.
     ``frequent`` bounds the list of shingles that come last as pivots: those that
     more than so small a part of all region entries fall on.
     """
-    docs = documents.select("doc_id", "text")
+    docs = documents.select("doc_id", "text", text_key().alias("text_key"))
     context = documents.sparkSession.sparkContext
 
     def first_pivots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,10 +197,11 @@ def near_duplicates(
                 out.append((len(own), name, near, cell_counts(own)))
             table = pd.DataFrame(out, columns=["n", "set_id", "pivots", "cells"])
             table.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
+            table.insert(1, "text_key", batch["text_key"].to_numpy())
             yield table.astype({"doc_id": "Int64"})
 
     described = checkpointed(
-        docs.mapInPandas(describe, "doc_id long, n long, set_id long, pivots array<long>, cells binary")
+        docs.mapInPandas(describe, "doc_id long, text_key long, n long, set_id long, pivots array<long>, cells binary")
     )
     held = described.where("n > 0")
     one_doc = held.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
@@ -236,9 +241,26 @@ def near_duplicates(
             yield pd.DataFrame(kept, columns=["a", "b"], dtype=np.int64)
 
     joined = components(sets.mapInPandas(links, "a long, b long")).withColumnRenamed("node", "set_id")
-    slim = described.select("doc_id", F.col("n").alias("n_shingles"), "set_id")
+    slim = described.select("doc_id", "text_key", F.col("n").alias("n_shingles"), "set_id")
     placed = slim.join(joined, "set_id", "left").withColumn("root", F.coalesce("component", "set_id"))
     lowest = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    return placed.join(lowest, "root", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id")
+    component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("doc_id"))
+    return placed.join(lowest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"), "text_key")
+
+
+def keep_one(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each class of near duplicates, with all its columns: the one with the smallest id.
+
+    Of repeated rows one stays; texts without words are all kept.
+    """
+    found = near_duplicates(documents, width, percent).where("n_shingles > 0")
+    best = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("best"))
+    row = F.struct("doc_id", "text_key")
+    marked = found.join(best, "component_id").groupBy("doc_id", "text_key").agg(
+        F.first(row == F.col("best")).alias("stays"), F.count(F.lit(1)).alias("rows")
     )
+    other = small(marked.where("NOT stays OR rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "stays"))
+    same = (documents["doc_id"] == other["_id"]) & (text_key() == other["_key"])
+    alone = documents.join(other, same, "left_anti")
+    repeated = documents.join(other.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(repeated)

@@ -143,6 +143,28 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 4000, buckets:
     return fit(docs, rows["toxic"].to_numpy(), shares.get(1, 0) / max(sum(shares.values()), 1), buckets)
 
 
+class Scorer:
+    """Scores whole texts in a task, remembering which selected terms a word has."""
+
+    def __init__(self, model: FactorizationMachine) -> None:
+        self.model = model
+        self.known: dict[bytes, tuple[int, ...]] = {}  # most words have none
+
+    def rows(self, word: bytes) -> tuple[int, ...]:
+        if (hit := self.known.get(word)) is None:
+            slots = [int(self.model.slot[t]) for t in terms(word, len(self.model.slot))]
+            hit = tuple(s for s in slots if s >= 0)
+            if len(word) <= 64:
+                self.known[word] = hit
+        return hit
+
+    def __call__(self, texts: pd.Series) -> np.ndarray:
+        if len(self.known) > 300_000:
+            self.known.clear()
+        found = [sorted({row for word in set(words(text)) for row in self.rows(word)}) for text in texts]
+        return self.model.score([np.array(f, dtype=np.int64) for f in found]) if found else np.zeros(0)
+
+
 def score(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Every document's ``doc_id`` and ``score`` (0 to 1) from its whole text alone.
 
@@ -151,23 +173,21 @@ def score(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = shared.value
-        known: dict[bytes, tuple[int, ...]] = {}  # selected rows of each word seen; most words have none
+        scorer = Scorer(shared.value)
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found: set[int] = set()
-                for word in set(words(text)):
-                    if (hit := known.get(word)) is None:
-                        slots = [int(machine.slot[t]) for t in terms(word, len(machine.slot))]
-                        hit = tuple(s for s in slots if s >= 0)
-                        if len(word) <= 64:
-                            known[word] = hit
-                    found.update(hit)
-                rows.append(np.array(sorted(found), dtype=np.int64))
-            if len(known) > 300_000:
-                known.clear()
-            if rows:
-                yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": machine.score(rows)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "score": scorer(batch["text"])})
 
     return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+
+
+def keep_below(documents: DataFrame, model: FactorizationMachine, limit: float) -> DataFrame:
+    """The documents, with all their columns, whose text scores below ``limit``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = Scorer(shared.value)
+        for texts in batches:
+            yield pd.Series(scorer(texts))
+
+    return documents.where(scores("text") < limit)
