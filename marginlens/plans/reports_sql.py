@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the unfiltered reports, used by the tests."""
 
-from marginlens.plans.semantic_sql import LINE_MARGIN_CTE, SKU_NET_MARGIN_BY_BASIS_SQL, CUSTOMER_PROFITABILITY_SQL
+from marginlens.plans.semantic_sql import LINE_MARGIN_CTE, CUSTOMER_PROFITABILITY_SQL
 
 OVERVIEW_KPIS_SQL = LINE_MARGIN_CTE + """
 SELECT COALESCE(sum(gross_sales_amount), 0) AS total_gross_sales,
@@ -129,15 +129,6 @@ UNION ALL SELECT 9, 'Rebates', -rb, 'relative' FROM t
 UNION ALL SELECT 10, 'Contribution Margin', cm, 'total' FROM t
 """
 
-OVERHEAD_SENSITIVITY_SQL = """
-SELECT product_category, COALESCE(sum(net_revenue), 0) AS net_revenue,
-       COALESCE(sum(contribution), 0) AS contribution, COALESCE(sum(oh_units), 0) AS oh_units,
-       COALESCE(sum(oh_hours), 0) AS oh_hours,
-       COALESCE(100.0 * (COALESCE(sum(contribution), 0) - COALESCE(sum(oh_units), 0)) / NULLIF(sum(net_revenue), 0), 0) AS net_margin_units_basis,
-       COALESCE(100.0 * (COALESCE(sum(contribution), 0) - COALESCE(sum(oh_hours), 0)) / NULLIF(sum(net_revenue), 0), 0) AS net_margin_hours_basis
-FROM ({base}) GROUP BY product_category
-""".format(base=SKU_NET_MARGIN_BY_BASIS_SQL)
-
 COST_SHARES_SQL = LINE_MARGIN_CTE + """,
 t AS (SELECT COALESCE(sum(material_cost), 0) m, COALESCE(sum(labor_cost), 0) l,
              COALESCE(sum(freight_cost), 0) f FROM lm)
@@ -190,22 +181,6 @@ FROM budgets b LEFT JOIN profit_centers pc ON pc.profit_center_id = b.profit_cen
 GROUP BY b.profit_center
 """
 
-ALLOCATION_RANK_FLIP_SQL = """
-WITH s AS (
-  SELECT * FROM ({base})
-  WHERE net_margin_pct_units_basis IS NOT NULL AND net_margin_pct_hours_basis IS NOT NULL
-),
-r AS (
-  SELECT s.*,
-    CAST(1 + (SELECT count(*) FROM s s2 WHERE s2.net_margin_pct_units_basis > s.net_margin_pct_units_basis) AS INTEGER) AS rank_units,
-    CAST(1 + (SELECT count(*) FROM s s2 WHERE s2.net_margin_pct_hours_basis > s.net_margin_pct_hours_basis) AS INTEGER) AS rank_hours
-  FROM s
-)
-SELECT product_id, product_name, net_margin_pct_units_basis, net_margin_pct_hours_basis,
-       rank_units, rank_hours, rank_hours - rank_units AS rank_change, rank_hours <> rank_units AS flipped
-FROM r
-""".format(base=SKU_NET_MARGIN_BY_BASIS_SQL)
-
 COST_TO_SERVE_SQL = LINE_MARGIN_CTE + """
 SELECT product_category, sum(net_sales_amount) AS net_revenue, sum(freight_cost) AS freight,
        sum(rebate_amount) AS rebates,

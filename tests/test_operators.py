@@ -54,7 +54,7 @@ def test_first_row_per_key_equals_row_number(spark):
 def test_permutation_is_a_true_permutation(spark, small_dir):
     split = features.with_split(q.demand_features(spark, small_dir))
     valid = models.validation_rows(split)
-    copies = models.permuted_copies(valid, repeats=2, buckets=3)
+    copies = models.permuted_copies(valid, repeats=2)
     originals = {c: Counter(r[c] for r in valid.select(c).collect()) for c in models.SOURCE_FEATURES}
     rows = copies.collect()
     assert len(rows) == valid.count() * len(models.SOURCE_FEATURES) * 2
@@ -94,7 +94,7 @@ def test_global_rank_after_shuffle_matches_window(spark, small_dir):
     assert got == want
 
 
-def test_small_sets_are_permuted_as_one_group(spark, small_dir):
+def test_permutation_changes_rows_of_a_small_set(spark, small_dir):
     split = features.with_split(q.demand_features(spark, small_dir))
     valid = models.validation_rows(split)
     # feature 3 is product_id; with distinct products in the set, some rows must change
@@ -103,3 +103,18 @@ def test_small_sets_are_permuted_as_one_group(spark, small_dir):
         "_row", F.xxhash64("product_id", "customer_segment", "sales_region", "period")).collect()}
     if len(set(keyed.values())) > 1:
         assert sum(1 for r in copies if keyed[r["_row"]] != r.product_id) > 0
+
+
+def test_permutation_does_not_depend_on_the_partitions(spark):
+    text = ["product_id", "customer_segment", "sales_region", "product_category", "period"]
+    columns = sorted({*models.SOURCE_FEATURES, *text})
+    values = [F.concat(F.lit(c), F.col("id")).alias(c) if c in text else (F.col("id") * 1.0).alias(c) for c in columns]
+    valid = spark.range(21000).select(*values)
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for parts in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        copies = models.permuted_copies(valid, repeats=1)
+        key = F.xxhash64("f", "r", "_row", *models.SOURCE_FEATURES).cast("decimal(38,0)")
+        found.append(tuple(copies.agg(F.count(F.lit(1)), F.sum(key)).first()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and found[0][0] == 21000 * len(models.SOURCE_FEATURES)
