@@ -205,9 +205,11 @@ def near_duplicates(
     )
     held = described.where("n > 0")
     one_doc = held.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    entries = held.select("set_id", F.explode("pivots").alias("pivot")).distinct()
-    shared = Window.partitionBy("pivot")
-    entries = entries.withColumn("_n", F.count(F.lit(1)).over(shared)).where("_n > 1").drop("_n")
+    entries = held.select("set_id", "n", F.explode("pivots").alias("pivot")).distinct()
+    # sizes are distances to the empty set: who has no neighbour of a like size in a region has no link there
+    by_size = Window.partitionBy("pivot").orderBy("n")
+    entries = entries.withColumn("_below", F.lag("n").over(by_size)).withColumn("_above", F.lead("n").over(by_size))
+    entries = entries.where(f"100 * _below >= {percent} * n OR 100 * n >= {percent} * _above").select("set_id", "pivot")
     points = held.groupBy("set_id").agg(F.first("n").alias("n"), F.first("cells").alias("cells"))
     keys = ["pivot", "i", "j"]
     meeting = blocked(entries, "pivot", block).join(points, "set_id").repartition(*keys).sortWithinPartitions(*keys)
