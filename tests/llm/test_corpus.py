@@ -56,9 +56,10 @@ def test_sum_of_squares_chooses_the_smallest_growth():
     state = packing.SumOfSquares(10)
     for length in (3, 3, 6):
         assert state.add((0, 0, np.zeros(length), length)) == []
-    # squares now: 2 windows at 3, 1 at 6; filling the one at 6 is best for 4, joining one at 3 for 5
+    # the second 3 joined the first, so two windows stand at 6: 4 fills one of them, 5 fits in neither
+    assert state.level.nonzero()[0].tolist() == [6] and state.level[6] == 2
     assert state.choose(4) == 6
-    assert state.choose(5) == 3
+    assert state.choose(5) == 0
 
 
 def test_shards_are_balanced_and_keep_equal_texts_together(docs):
@@ -81,9 +82,8 @@ def test_mix_targets_and_copies(spark):
     for _, own in mixed.groupby("source"):
         assert abs((own["copies"] * own["size"]).sum() - own["target"].iloc[0]) <= 20
         assert own["copies"].max() <= 3
-    assert mixed.sort_values("doc_id").equals(mixing.mix(frame).toPandas().sort_values("doc_id").set_axis(mixed.index)) or (
-        mixed.groupby("doc_id")["copies"].sum().equals(mixing.mix(frame).toPandas().groupby("doc_id")["copies"].sum())
-    )
+    again = mixing.mix(frame).toPandas()
+    assert mixed.set_index("doc_id")["copies"].sort_index().equals(again.set_index("doc_id")["copies"].sort_index())
 
 
 def jaccard_classes(rows, width, percent):
@@ -138,8 +138,8 @@ def test_vector_links_equal_brute_force(spark):
     unit = data / np.linalg.norm(data, axis=1, keepdims=True)
     want = ((unit @ unit.T) >= 0.95).sum(axis=1) - 1
     for block in (4096, 7):
-        found = vectors.near_vectors(frame, block=block).toPandas().set_index("vec_id")["n_links"]
-        assert found.loc[: len(data) - 1].sort_index().tolist() == want.tolist()
+        found = vectors.near_vectors(frame, block=block).toPandas().set_index("vec_id")["n_links"].sort_index()
+        assert found.loc[: len(data) - 1].tolist() == want.tolist()
         assert found.loc[900:].sum() == 0
     assert vectors.near_vectors(frame.where("false")).count() == 0
 
