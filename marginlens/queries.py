@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.functions.filters import ReportFilter
-from marginlens.plans import accruals, features, forecast, legacy, load, quality, reports, scenario, semantic, variance
+from marginlens.plans import (
+    accruals, coverage, features, forecast, legacy, load, profitability, quality, reports, scenario, semantic, variance,
+)
 from marginlens.plans import model as models
 from marginlens.session import shared_dir
 from marginlens.sources.lake import Lake
-from marginlens.sources.schemas import RAW_SCHEMAS
+from marginlens.sources.schemas import RAW_SCHEMAS, REPORT_SCHEMAS
 
 
 def lake_of(spark: SparkSession, root: str) -> Lake:
@@ -508,6 +510,46 @@ def variance_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     return variance.all_pairs(wide_line_margin(lake_of(spark, root)))
 
 
+def variance_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Drag, boost, cost product and cost to serve of every consecutive pair of periods, a sentence each."""
+    lake = lake_of(spark, root)
+    return variance.findings(wide_line_margin(lake), lake.products)
+
+
+# ---------------------------------------------------------------- profitability pack
+
+def monthly_profitability_pack(spark: SparkSession, root: str) -> DataFrame:
+    """One income statement per month, from gross sales to operating profit."""
+    lake = lake_of(spark, root)
+    waterfall = semantic.margin_waterfall(wide_line_margin(lake))
+    return profitability.monthly_profitability_pack(waterfall, lake.overhead_pools, lake.opex_entries)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and dollars between the loaded invoice lines and reported revenue, by month and reason."""
+    lake = lake_of(spark, root)
+    return profitability.revenue_reconciliation(
+        lake.invoice_lines, clean_lines(lake), lake.products, lake.accounts, lake.cost_lines
+    )
+
+
+def profit_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and products to reprice, renegotiate or discontinue, pending approval."""
+    return profitability.profit_actions(customer_profitability(spark, root), sku_net_margin_by_basis(spark, root))
+
+
+def keyword_coverage(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Findings covered and weight earned by every written report.
+
+    The terms asked and found per report and finding are written first (default:
+    under the session's shared folder) and the scores are read from there.
+    """
+    tables = [spark.read.schema(REPORT_SCHEMAS[t]).parquet(f"{root.rstrip('/')}/{t}.parquet") for t in ("analyst_reports", "findings")]
+    target = path or published_path(spark, root, "finding_terms")
+    coverage.finding_terms(*tables).write.mode("overwrite").parquet(target)
+    return coverage.keyword_coverage(spark.read.parquet(target))
+
+
 # ---------------------------------------------------------------- legacy views
 
 def _full_transactions(lake: Lake) -> DataFrame:

@@ -61,6 +61,12 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Written reports and the findings they are scored against; not part of the star schema.
+REPORT_SCHEMAS = {
+    "findings": "finding_id BIGINT, finding_name STRING, must_mention ARRAY<STRING>, weight BIGINT",
+    "analyst_reports": "report_id BIGINT, written_on DATE, report_text STRING",
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 
