@@ -10,10 +10,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from marginlens import queries
+from marginlens.plans.scenario import Levers
 from marginlens.session import build_session
 
 
@@ -48,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--categories", help="report filter: comma-separated product categories")
     parser.add_argument("--segments", help="report filter: comma-separated customer segments")
     parser.add_argument("--regions", help="report filter: comma-separated sales regions")
+    levers = [f.name for f in fields(Levers)]
+    for name in levers:
+        parser.add_argument(f"--{name.replace('_', '-')}", type=float, help="scenario lever, in percent")
     args = parser.parse_args(argv)
 
     owns_session = SparkSession.getActiveSession() is None
@@ -58,9 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     for key, value in (
         ("start_date", args.start), ("end_date", args.end), ("categories", _split(args.categories)),
         ("segments", _split(args.segments)), ("regions", _split(args.regions)),
+        *((name, getattr(args, name)) for name in levers),
     ):
         if value is not None:
-            if key not in accepted and "kw" not in accepted:
+            if key not in accepted and ("lever_pcts" if key in levers else "kw") not in accepted:
                 parser.error(f"{args.query} takes no {key} parameter")
             kwargs[key] = value
     result = fn(spark, args.root, **kwargs)

@@ -163,16 +163,13 @@ def line_margin(wide: DataFrame) -> DataFrame:
     return wide.select(*LINE_MARGIN_COLUMNS)
 
 
-def write_line_margin(frame: DataFrame, path: str, files_per_period: int = 1) -> None:
+def write_line_margin(frame: DataFrame, path: str) -> None:
     """Write line margin as Parquet partitioned by period, replacing any earlier table.
 
-    Rows are first clustered by (period, hash bucket of transaction_id), so each
-    month is written as ``files_per_period`` files instead of one file per
-    writing task; size it to about one file per GB of a month's lines.
+    Rows are rebalanced by period: small months are written by one task, and
+    adaptive execution splits large ones into tasks of its advisory size.
     """
-    bucket = F.pmod(F.xxhash64("transaction_id"), F.lit(files_per_period))
-    clustered = frame.repartition("period", bucket)
-    clustered.write.mode("overwrite").partitionBy("period").parquet(path)
+    frame.hint("rebalance", F.col("period")).write.mode("overwrite").partitionBy("period").parquet(path)
 
 
 def customer_profitability(wide: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ so serving many reports from one session plans and computes them once.
 from __future__ import annotations
 
 import hashlib
-import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from marginlens.plans import (
 )
 from marginlens.plans import model as models
 from marginlens.session import shared_dir
-from marginlens.sources.lake import Lake
+from marginlens.sources.lake import Lake, address
 from marginlens.sources.schemas import RAW_SCHEMAS, REPORT_SCHEMAS
 
 
@@ -79,22 +79,25 @@ def line_margin(spark: SparkSession, root: str, path: str | None = None) -> Data
 
     The table (default: under the session's shared folder) is replaced whole
     on every run; the result is read back from it, so month filters prune.
+    Changed raw files also renew what the session's other reports share.
     """
+    lake = lake_of(spark, root).refresh()
     target = path or published_path(spark, root, "line_margin")
-    semantic.write_line_margin(semantic.line_margin(wide_line_margin(lake_of(spark, root))), target)
+    semantic.write_line_margin(semantic.line_margin(wide_line_margin(lake)), target)
     return spark.read.parquet(target).select(*semantic.LINE_MARGIN_COLUMNS)
 
 
-def publish_line_margin_wide(spark: SparkSession, root: str, path: str | None = None, files_per_period: int = 1) -> DataFrame:
+def publish_line_margin_wide(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the wide line margin once, write it partitioned by month, and serve reports from it.
 
     Later queries on the same ``root`` in this session read the published
     table instead of an in-memory copy, so at large scale the layer lives on
     shared storage and every date-filtered report reads only its months.
     """
-    lake = lake_of(spark, root)
+    lake = lake_of(spark, root).refresh()
+    lake.line_margin_table = None  # build from the raw tables, not from the table to be replaced
     target = path or published_path(spark, root, "line_margin_wide")
-    semantic.write_line_margin(wide_line_margin(lake), target, files_per_period)
+    semantic.write_line_margin(wide_line_margin(lake), target)
     lake.use_line_margin_table(target)
     return spark.read.parquet(target)
 
@@ -374,22 +377,25 @@ def dq_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.dq_summary(lake.invoice_lines, lake.products, *_detectors(lake))
 
 
-def dq_items(spark: SparkSession, root: str) -> DataFrame:
-    """The unified audit item list of all four detectors."""
-    lake = lake_of(spark, root)
+def _audit_items(lake: Lake) -> DataFrame:
     return lake.derived("dq_items", lambda: quality.dq_items(*_detectors(lake)))
 
 
-def dq_audit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The audit as served together: (items, summary)."""
-    return dq_items(spark, root), dq_summary(spark, root)
+def dq_items(spark: SparkSession, root: str, summary_path: str | None = None) -> DataFrame:
+    """The unified audit item list of all four detectors.
+
+    The audit summary is written beside it (default: table ``dq_summary`` under
+    the session's shared folder), so that both describe the same run.
+    """
+    dq_summary(spark, root).write.mode("overwrite").parquet(summary_path or published_path(spark, root, "dq_summary"))
+    return _audit_items(lake_of(spark, root))
 
 
 def dq_items_filtered(
     spark: SparkSession, root: str, category: str | None = None, severity: str | None = None
 ) -> DataFrame:
     """Audit items whose category contains ``category`` and severity equals ``severity`` (case ignored)."""
-    return quality.filter_items(dq_items(spark, root), category, severity)
+    return quality.filter_items(_audit_items(lake_of(spark, root)), category, severity)
 
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -686,12 +692,17 @@ def _pool(lake: Lake):
     return accruals.monthly_overhead_pool(lake.overhead_pools).select("monthly_pool").scalar()
 
 
+def _levers(levers: scenario.Levers | None, named: dict[str, float]) -> scenario.Levers:
+    return replace(levers or scenario.Levers(), **named)
+
+
 def scenario_naive(
-    spark: SparkSession, root: str, levers: scenario.Levers | None = None, origin_period: str | None = None
+    spark: SparkSession, root: str, levers: scenario.Levers | None = None, origin_period: str | None = None,
+    **lever_pcts: float,
 ) -> DataFrame:
-    """One-month naive-forecast P&L per active series under the levers."""
+    """One-month naive-forecast P&L per active series under the levers, given together or by name."""
     lake = lake_of(spark, root)
-    levers = levers or scenario.Levers()
+    levers = _levers(levers, lever_pcts)
 
     def build() -> DataFrame:
         latest = features.latest_series_state(feature_frame(lake), origin_period)
@@ -700,14 +711,18 @@ def scenario_naive(
     return lake.derived(f"scenario_naive:{levers}:{origin_period}", build)
 
 
-def cvp_break_even(spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None) -> DataFrame:
+def cvp_break_even(
+    spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None, **lever_pcts: float
+) -> DataFrame:
     """Break-even of the naive scenario."""
-    return scenario.cvp_break_even(scenario_naive(spark, root, levers), basis)
+    return scenario.cvp_break_even(scenario_naive(spark, root, levers, **lever_pcts), basis)
 
 
-def cvp_curve(spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None) -> DataFrame:
+def cvp_curve(
+    spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None, **lever_pcts: float
+) -> DataFrame:
     """Twenty-five point cost-volume-profit curve of the naive scenario."""
-    return scenario.cvp_curve(cvp_break_even(spark, root, basis, levers))
+    return scenario.cvp_curve(cvp_break_even(spark, root, basis, levers, **lever_pcts))
 
 
 def profit_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -728,7 +743,7 @@ def forecast_timeline_naive(spark: SparkSession, root: str) -> DataFrame:
 
 def model_store(spark: SparkSession, root: str) -> models.ModelStore:
     """The model store for the tables under ``root``, in the session's shared folder."""
-    return models.ModelStore(spark, shared_dir(spark, "marginlens"), os.path.abspath(root))
+    return models.ModelStore(spark, shared_dir(spark, "marginlens"), address(root))
 
 
 def _split_frame(lake: Lake) -> DataFrame:
@@ -736,25 +751,39 @@ def _split_frame(lake: Lake) -> DataFrame:
 
 
 def _trained(spark: SparkSession, root: str, model_type: str):
-    """(model, metrics) for a model type; trains and registers on first use in a session."""
+    """(model, metrics) for a model type; loads it, or trains it if the data moved on, on first use in a session."""
     lake = lake_of(spark, root)
     key = f"model:{model_type}"
     if key not in lake.artifacts:
         store = model_store(spark, root)
-        model = store.load_or_train(model_type, _split_frame(lake))
-        metrics = lake.derived(
-            f"metrics:{model_type}", lambda: models.validation_metrics(model, _split_frame(lake), model_type)
-        )
-        store.upsert_metrics(metrics)
-        lake.artifacts[key] = model
-    return lake.artifacts[key], lake.derived(f"metrics:{model_type}", lambda: None)
+        state = models.data_state(feature_frame(lake), quality.DEFAULT_AS_OF)
+        model, _ = store.load_or_train(model_type, _split_frame(lake), state)
+        lake.artifacts[key] = model, store.metrics(model_type)
+    return lake.artifacts[key]
 
 
 def train_demand_model(spark: SparkSession, root: str, model_type: str = "gbt") -> DataFrame:
     """Train (or load) the demand model, score the held-out periods, register the metrics."""
+    lake_of(spark, root).refresh()
     return _trained(spark, root, model_type)[1]
 
 
+def demand_model_refresh(spark: SparkSession, root: str, as_of_date=quality.DEFAULT_AS_OF) -> DataFrame:
+    """Retrain the saved demand models that are older than the data; one row per model as then registered."""
+    lake = lake_of(spark, root).refresh()
+    store = model_store(spark, root)
+    state = models.data_state(feature_frame(lake), as_of_date)
+    retrained = []
+    for model_type in models.MODEL_TYPES:
+        model, now = store.load_or_train(model_type, _split_frame(lake), state)
+        lake.artifacts[f"model:{model_type}"] = model, store.metrics(model_type)
+        retrained += [model_type] if now else []
+    return store.registry().where(F.col("model_type").isin(*models.MODEL_TYPES)).select(
+        "model_type", "data_cutoff_period", "training_rows", "features_used", "mae", "wape", "r2", "trained_at",
+        "train_duration_seconds", F.col("model_type").isin(retrained).alias("retrained"),
+    )
+
+
 def demand_model_linear(spark: SparkSession, root: str) -> DataFrame:
     """The regularised linear model on one-hot and standardised features, scored the same way."""
     return train_demand_model(spark, root, "linear")
@@ -780,13 +809,14 @@ def demand_forecast(
     levers: scenario.Levers | None = None,
     origin_period: str | None = None,
     path: str | None = None,
+    **lever_pcts: float,
 ) -> DataFrame:
     """Recursive forecast of every active series, written partitioned by forecast month.
 
     The snapshot (default: under the session's shared folder) is replaced on
     every run and the result is read back from it.
     """
-    levers = levers or scenario.Levers()
+    levers = _levers(levers, lever_pcts)
     run = hashlib.sha1(f"{model_type}:{horizon_months}:{levers}:{origin_period}".encode()).hexdigest()[:12]
     target = path or published_path(spark, root, f"demand_forecast_{run}")
     forecast.write_forecast(forecast_rows(spark, root, model_type, horizon_months, levers, origin_period), target)
@@ -816,53 +846,55 @@ def forecast_rows(
     return lake.derived(f"forecast:{model_type}:{horizon_months}:{levers}:{origin_period}", build)
 
 
-def _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions):
+def _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts):
     baseline = forecast_rows(spark, root, model_type, horizon_months, scenario.Levers())
-    simulated = forecast_rows(spark, root, model_type, horizon_months, levers)
+    simulated = forecast_rows(spark, root, model_type, horizon_months, _levers(levers, lever_pcts))
     # filters apply after overhead has been shared over all series
     rf = ReportFilter(categories=categories, segments=segments, regions=regions)
     return rf.apply(baseline), rf.apply(simulated)
 
 
 def forecast_by_period(
-    spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None
+    spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None,
+    **lever_pcts,
 ) -> DataFrame:
     """Baseline vs simulated forecast totals per month."""
-    return forecast.by_period(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions))
+    return forecast.by_period(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts))
 
 
 def forecast_by_category(
-    spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None
+    spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None,
+    **lever_pcts,
 ) -> DataFrame:
     """Baseline vs simulated forecast per product category."""
-    return forecast.by_category(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions))
+    return forecast.by_category(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts))
 
 
 def scenario_pnl(
     spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
-    categories=None, segments=None, regions=None,
+    categories=None, segments=None, regions=None, **lever_pcts,
 ) -> DataFrame:
     """Scenario economics over the horizon against baseline."""
-    runs = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions)
+    runs = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts)
     return forecast.scenario_pnl(*runs, basis)
 
 
 def break_even_forecast(
     spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
-    categories=None, segments=None, regions=None,
+    categories=None, segments=None, regions=None, **lever_pcts,
 ) -> DataFrame:
     """Break-even of the forecast scenario with its 25-point curve."""
     return forecast.break_even(
-        scenario_pnl(spark, root, model_type, horizon_months, levers, basis, categories, segments, regions)
+        scenario_pnl(spark, root, model_type, horizon_months, levers, basis, categories, segments, regions, **lever_pcts)
     )
 
 
 def profit_timeline(
     spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
-    categories=None, segments=None, regions=None,
+    categories=None, segments=None, regions=None, **lever_pcts,
 ) -> DataFrame:
     """Forecast P&L by month under the chosen overhead basis."""
-    _, simulated = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions)
+    _, simulated = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts)
     return forecast.profit_timeline(simulated, basis)
 
 
@@ -878,4 +910,4 @@ def load_star_schema(
 
 
 def _key(root: str) -> str:
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return hashlib.sha1(address(root).encode()).hexdigest()[:12]

@@ -14,12 +14,18 @@ from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlens.sources.schemas import RAW_SCHEMAS, schema_of
 
 _OPEN: dict[tuple[int, str, bool], "Lake"] = {}
 
 
+def address(root: str) -> str:
+    """A folder's full address; one on shared storage (``scheme://``) is already full."""
+    return root.rstrip("/") if "://" in root else os.path.abspath(root)
+
+
 class Lake:
     """Raw tables under ``root`` (``<root>/<table>.parquet``) plus shared derived frames."""
 
@@ -32,11 +38,12 @@ class Lake:
         self._frames: dict[str, DataFrame] = {}
         # fitted models and other non-DataFrame results shared by a session
         self.artifacts: dict[str, object] = {}
+        self._files: int | None = self._file_state()
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, persist: bool = True) -> "Lake":
         """The session's lake for ``root``; derived frames are shared across calls."""
-        key = (id(spark), os.path.abspath(root), persist)
+        key = (id(spark), address(root), persist)
         lake = _OPEN.get(key)
         if lake is None or lake.spark is not spark:
             lake = cls(spark, root, persist)
@@ -70,6 +77,22 @@ class Lake:
             self._frames[name] = frame
         return frame
 
+    def _file_state(self) -> int | None:
+        # a listing only: the files' contents are not read
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+            [self.path(name) for name in RAW_SCHEMAS]
+        )
+        return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+
+    def refresh(self) -> "Lake":
+        """Drop every derived frame, model and published table in use if the raw files have changed."""
+        now = self._file_state()
+        if now != self._files:
+            self.release()
+            self.line_margin_table = None
+            self._files = now
+        return self
+
     def release(self) -> None:
         """Drop the persisted derived frames."""
         for frame in self._frames.values():

@@ -93,3 +93,23 @@ def test_rollups_agree(spark, small_dir, trained):
     assert len(curve) == 25
     for c in curve:
         assert c.net_profit == pytest.approx(c.revenue - c.total_cost)
+
+
+def test_saved_models_follow_their_data(spark, small_dir, trained):
+    q.demand_model_refresh(spark, small_dir)
+    kept = {r.model_type: r for r in q.demand_model_refresh(spark, small_dir).collect()}
+    assert set(kept) == {"gbt", "linear"} and not any(r.retrained for r in kept.values())
+    assert kept["gbt"].features_used == models.SOURCE_FEATURES and kept["gbt"].mae == trained.mae
+    features = q.demand_features(spark, small_dir)
+    assert kept["gbt"].training_rows == features.count()
+    # an earlier as-of month is another data state, so both models are fitted anew
+    earlier = q.demand_model_refresh(spark, small_dir, "2025-06-30").collect()
+    assert all(r.retrained and r.data_cutoff_period == "2025-06" for r in earlier)
+
+
+def test_levers_by_name(spark, small_dir):
+    plain = q.scenario_naive(spark, small_dir, price_delta_pct=10.0, labor_shift_pct=5.0)
+    together = q.scenario_naive(spark, small_dir, Levers(price_delta_pct=10.0, labor_shift_pct=5.0))
+    assert sorted(plain.collect()) == sorted(together.collect())
+    with pytest.raises(TypeError):
+        q.scenario_naive(spark, small_dir, unknown_pct=1.0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from marginlens import queries as q
 from marginlens.sources.files import catalog_listing, read_csv_folder, register_views, write_csv_tables
 from marginlens.sources.lake import Lake
 from marginlens.streaming import start_line_margin_refresh
@@ -86,3 +87,21 @@ def test_retried_batch_is_not_loaded_twice(spark, small_dir):
     refresh_line_margin(spark, tables, lm_path, batch, batch_id=4)
     refresh_line_margin(spark, tables, lm_path, batch, batch_id=4)
     assert all_invoice_lines(spark, tables).count() == source.invoice_lines.count()
+
+
+def test_rerun_follows_changed_files(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    before = q.line_margin(spark, root).count()
+    half = spark.read.parquet(f"{small_dir}/invoice_lines.parquet").where("pmod(crc32(transaction_id), 2) = 0")
+    half.write.mode("overwrite").parquet(f"{root}/invoice_lines.parquet")
+    after = q.line_margin(spark, root).count()
+    assert 0 < after < before
+    assert q.sales_clean(spark, root).count() == semantic.sales_clean(half).count()
+
+
+def test_audit_summary_lies_beside_the_items(spark, small_dir):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/summary"
+    q.dq_items(spark, small_dir, path)
+    assert spark.read.parquet(path).collect() == q.dq_summary(spark, small_dir).collect()
