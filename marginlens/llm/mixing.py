@@ -27,7 +27,7 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float], most_repeats
         if not full:
             return out | {s: share * weight[s] for s in rest}
         for s in full:
-            out[s] = most_repeats * sizes[s]
+            out[s] = float(most_repeats * sizes[s])
             left -= out[s]
             rest.remove(s)
     return out

@@ -240,3 +240,10 @@ def test_empty_tables(nothing):
 def test_patterns_equal_plain_ones():
     text = "a@b.c_d@e.f x.y@z 1.2.3.4.5.6.7.8 "
     assert re.findall(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text) == re.findall(personal.IP, text)
+
+
+def test_a_source_at_its_cap_is_taken_three_times(spark):
+    rows = [(i, "w " * 50, "big") for i in range(40)] + [(100, "a b c", "rare"), (101, None, "silent")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas().set_index("doc_id")
+    assert mixed.loc[100, "copies"] == 3 and mixed.loc[100, "target"] == 9
+    assert mixed.loc[101, "copies"] == 1
