@@ -154,8 +154,8 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: in
             out: list[tuple] = []
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
                 ids = np.concatenate([encoder.encode_to_numpy(text or "").astype("<u4"), end])
-                for start in range(0, len(ids), size):
-                    out += rows(state.add((doc, start, ids[start : start + size], len(ids))))
+                for start in range(0, len(ids), size):  # copies, as a view in an open window would hold all ids
+                    out += rows(state.add((doc, start, ids[start : start + size].copy(), len(ids))))
                 if len(out) >= 4096:
                     yield frame(out)
                     out = []

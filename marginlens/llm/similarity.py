@@ -59,7 +59,7 @@ def pivots(own: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
         often = frequent[at] == own
         own = np.concatenate([own[~often], own[often]])
-    return own[:count]
+    return own[:count].copy()  # a view would keep the whole set in memory
 
 
 def cell_counts(own: np.ndarray) -> bytes:
