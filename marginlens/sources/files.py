@@ -4,11 +4,30 @@ from __future__ import annotations
 
 import os
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.sources.schemas import RAW_SCHEMAS, schema_of
 
 
+def stored(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The store that holds ``path`` (any that Spark reads) and the path as that store takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    store, place = stored(spark, path)
+    return store.exists(place)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies in a folder; a missing folder is an error."""
+    store, place = stored(spark, folder)
+    return sorted(entry.getPath().getName() for entry in store.listStatus(place))
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A CSV file or folder with a header, read with the declared schema of table ``name``.
 
@@ -26,7 +45,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every ``<name>.csv`` in ``folder`` as a table named by its lower-case file stem."""
     tables = {}
-    for entry in sorted(os.listdir(folder)):
+    for entry in list_folder(spark, folder):
         stem, ext = os.path.splitext(entry)
         if ext.lower() == ".csv":
             tables[stem.lower()] = read_csv_table(spark, os.path.join(folder, entry), stem.lower())
