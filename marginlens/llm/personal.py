@@ -3,12 +3,13 @@
 Four kinds have an exact form (email, ip, card, phone) and are always found.
 Wider generators then propose anything that looks like an address or a longer
 number, overlapping or not.  Boosted trees score the proposals by their format
-and the words around them.  They learn from the corpus itself: a proposal that
-covers an exact find is an example of personal data, any other one is not.  Marks
-that define an exact kind (the leading plus, the checksum, the @ sign) are no
-features, so the trees must go by what such data look like and also know, for
-instance, a phone number written without its country code.  A threshold per
-generator is set on held-out proposals.  Only DataFrame functions are used.
+and the words around them.  What they learn does not depend on which proposals
+the exact patterns reach: exact finds written in other usual ways, such as a phone
+number without its country code or an address with "(at)", are examples of
+personal data; dates, amounts, parts of identifiers and the like are examples of
+other text.  A few written examples of both stand in where a corpus has none.  A
+threshold per generator is set on held-out examples.  Only DataFrame functions are
+used.
 """
 
 from __future__ import annotations
@@ -32,12 +33,12 @@ EXACT = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 # "name (at) host (dot) org" as well as the plain form; 7 digits or more with common separators
 WIDE = {
     "address": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:@|[(\[] ?at ?[)\]]) ?[A-Za-z0-9-]++"
-    r"(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]++)++",
+    r"(?:(?: ?\.(?: (?![A-Z]))?| ?[(\[] ?dot ?[)\]] ?)[A-Za-z0-9-]++)++",
     "number": r"(?<![0-9])\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
 }
 KINDS = [*EXACT, *WIDE]
 
-CONTACT = r"(?i)(mail|contact|kontakt|correo|tel|phone|fon|call|mobil|fax|card|karte|carte|tarjeta|visa|account|konto)"
+CONTACT = r"(?i)\b(e?mail|contact|kontakt|correo|tel|phone|fon|call|mobil|fax|card|karte|carte|tarjeta|visa|account|konto)"
 FEATURES = {
     "address": lambda found, before, after: F.col("kind") == "address",
     "length": lambda found, before, after: F.char_length(found),
@@ -49,11 +50,37 @@ FEATURES = {
     "dots": lambda found, before, after: F.regexp_count(found, F.lit("[.]")),
     "hyphens": lambda found, before, after: F.regexp_count(found, F.lit("-")),
     "brackets": lambda found, before, after: F.regexp_count(found, F.lit(r"[()\[\]]")),
+    "year": lambda found, before, after: F.rlike(found, F.lit(r"\b(19|20)[0-9]{2}\b")),
+    "word_last": lambda found, before, after: F.rlike(found, F.lit("[A-Za-z]{2}$")),
     "contact": lambda found, before, after: F.rlike(before, F.lit(CONTACT)),
     "glued_before": lambda found, before, after: F.rlike(before, F.lit(r"[A-Za-z0-9_=/.,-]$")),
     "glued_after": lambda found, before, after: F.rlike(after, F.lit(r"^[A-Za-z0-9_=/-]")),
 }
 
+# What a proposal is if it is no personal data; a long number here has failed the checksum of cards.
+OTHER = {
+    "address": r"\. |[0-9]$",
+    "number": r"^(?:19|20)[0-9]{2}([-/. ]?)(?:0[1-9]|1[0-2])\1(?:[0-2][0-9]|3[01])(?![0-9])"  # 2024-05-31
+    r"|^[0-3]?[0-9]([-/. ])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])"  # 31.5.2024
+    r"|^(?:19|20)[0-9]{2}[-/ ](?:19|20)[0-9]{2}$"  # 1998-2004
+    r"|^[0-9]{1,3}\.[0-9]{5,}$"  # 3.14159265
+    r"|^[1-9][0-9]?([. ])[0-9]{3}(?:\3[0-9]{3})+$"  # 1.250.000
+    r"|^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"  # 1.22.333.4 with a part over 255
+    r"|^[0-9]{16,}$|^[0-9]{4}(?:[ -][0-9]{4}){3}$",
+}
+# Kind, text before, and made-up finds: the first list is personal data, the second is not.
+EXAMPLES = [
+    ("number", "at ", ["(555) 010-4477", "555-010-4477", "555 010 4477", "555.010.4477", "030 5550104", "0555/010447"], []),
+    ("number", "at ", ["05 55 01 04 47", "05.55.01.04.47", "05550 104477", "1 (555) 010-4477", "1-555-010-4477"], []),
+    ("number", "call ", ["5550104477", "05550104477", "555-0104", "555 0104"], []),
+    ("number", "order ", [], ["5550104477", "05550104477", "55501044", "5550104477123", "4000123412341234", "4000 1234 1234 1234"]),
+    ("number", "on ", [], ["2024-05-31", "2024-05-31 12", "20240531", "31.05.2024", "5/31/2024", "1998-2004", "2024/05/31"]),
+    ("number", "of ", [], ["3.14159265", "1.250.000", "12 500 000", "1 250 000", "300.12.45.67"]),
+    ("number", "key=a", [], ["5550104477", "3105535", "555-0104-4477"]),
+    ("address", "to ", ["jo.doe (at) example (dot) org", "jo[at]mail[dot]example[dot]org", "jo (at) example.org", "jo @ example.org"], []),
+    ("address", "was ", [], ["open (at) 9.30", "sold @ 12.50", "left (at) noon. then", "look [at] this. it"]),
+]
+
 
 def text_key(text: Column) -> list[Column]:
     """Two hashes that stand for a whole text (null: empty) in joins."""
@@ -128,24 +155,60 @@ def candidates(documents: DataFrame) -> DataFrame:
     return spans.withColumn("covers", covers).drop("i", "gap")
 
 
+def rewritten(kind: Column, found: Column) -> Column:
+    """A phone number or email in other usual ways that no exact pattern covers."""
+    local = F.regexp_replace(found, r"^\+(?:[0-9]{1,3}[\x20.-]+)?", "")
+    groups = F.regexp_extract_all(local, F.lit("[0-9]+"), F.lit(0))
+    numbers = [local, F.substring(found, 2, 99), *[F.array_join(groups, by) for by in (" ", "-", ".", "")]]
+    numbers.append(F.concat(F.lit("0"), F.array_join(groups, " ")))
+    name, host = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
+    signs = [(" (at) ", " (dot) "), ("[at]", "[dot]"), (" (at) ", "."), (" @ ", ".")]
+    addresses = [F.concat(name, F.lit(at), F.replace(host, F.lit("."), F.lit(dot))) for at, dot in signs]
+    return F.when(kind == "phone", F.array(*numbers)).otherwise(F.array(*addresses))
+
+
+def examples(spans: DataFrame, sample: int) -> DataFrame:
+    """Labelled proposals: ``kind``, ``found``, ``before``, ``after``, ``label`` and ``part`` (0 to 4).
+
+    At most ``sample`` of either label come from the corpus, picked by hash.  A
+    plain run of digits counts as a phone number only after a word for contacts.
+    """
+    order = F.xxhash64("key", "kind", "start")
+    part = F.pmod(order, F.lit(5)).cast("int").alias("part")
+    contact, plain = F.rlike("before", F.lit(CONTACT)), F.rlike("found", F.lit("^[0-9]+$"))
+    forms = 7  # of one find at most
+    exact = spans.where(F.col("exact") & F.col("kind").isin("phone", "email")).orderBy(order, "end").limit(sample // forms)
+    wide = F.when(F.col("kind") == "phone", "number").otherwise("address").alias("kind")
+    forms_of = F.explode(F.array_distinct(rewritten(F.col("kind"), F.col("found")))).alias("found")
+    right = exact.select(wide, forms_of, "before", "after", F.lit(1.0).alias("label"), part)
+    enough = F.char_length(F.regexp_replace("found", "[^0-9]", "")) >= 7
+    right = right.where((F.col("kind") == "address") | (enough & (contact | ~plain)))
+    glued = F.rlike("before", F.lit("[A-Za-z_]$")) | F.rlike("after", F.lit("^[A-Za-z_]"))
+    number = F.rlike("found", F.lit(OTHER["number"])) | glued | (plain & ~contact)
+    other = F.when(F.col("kind") == "number", number).otherwise(F.rlike("found", F.lit(OTHER["address"])))
+    wrong = spans.where(F.col("kind").isin(*WIDE) & ~F.col("covers")).where(other).orderBy(order, "end").limit(sample)
+    wrong = wrong.select("kind", "found", "before", "after", F.lit(0.0).alias("label"), part)
+    written = [
+        (kind, found, before, " ", label)
+        for kind, before, *both in EXAMPLES
+        for label, listed in zip((1.0, 0.0), both, strict=True)
+        for found in listed
+    ]
+    made = spans.sparkSession.createDataFrame(written, "kind string, found string, before string, after string, label double")
+    made = made.select("*", F.explode(F.sequence(F.lit(0), F.lit(99))).alias("i"))  # each in every part
+    return right.union(wrong).union(made.select("kind", "found", "before", "after", "label", F.expr("i % 5").alias("part")))
+
+
 def chosen(spans: DataFrame, sample: int = 20000, precision: float = 0.98) -> DataFrame:
     """Proposals that the boosted trees take for personal data and that no exact find covers.
 
-    The trees are fitted on at most ``sample`` proposals, picked by hash; a fifth
-    of them sets for each generator the lowest score from which at least
-    ``precision`` of the held-out ones cover exact finds.  A generator that never
-    gets there adds nothing.
+    The trees are fitted on four fifths of ``examples``.  The others set for each
+    generator the lowest score from which at least ``precision`` of them are
+    personal data.  A generator that never gets there adds nothing.
     """
-    proposed = spans.where(F.col("kind").isin(*WIDE))
     features = [f(F.col("found"), F.col("before"), F.col("after")).cast("double").alias(n) for n, f in FEATURES.items()]
-    table = proposed.select("key", "key2", "kind", "start", "end", F.col("covers").cast("double").alias("label"), *features)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    order = F.xxhash64("key", "kind", "start")
-    learned = checkpointed(table.withColumn("part", F.pmod(order, F.lit(5))).orderBy(order, "end").limit(sample))
-    learned = assembler.transform(learned)
-    none = spans.where("false").select("key", "key2", "kind", "start", "end")
-    if learned.where("part > 0").select("label").distinct().count() < 2:
-        return none
+    learned = assembler.transform(checkpointed(examples(spans, sample).select("kind", "label", "part", *features)))
     trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=0).fit(learned.where("part > 0"))
     share = vector_to_array("probability")[1]
     levels = (
@@ -154,19 +217,17 @@ def chosen(spans: DataFrame, sample: int = 20000, precision: float = 0.98) -> Da
         .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
         .collect()
     )  # at most 51 rows per generator
-    limits = {}
+    limit = F.lit(2.0)
     for kind in WIDE:
         right = total = 0.0
+        lowest = 2.0
         for row in sorted((r for r in levels if r["kind"] == kind and r["level"] >= 25), key=lambda r: -r["level"]):
             right, total = right + row["right"], total + row["all"]
             if right >= precision * total:
-                limits[kind] = row["level"] / 50
-    if not limits:
-        return none
-    limit = F.lit(2.0)
-    for kind, value in limits.items():
-        limit = F.when(F.col("kind") == kind, value).otherwise(limit)
-    scored = trees.transform(assembler.transform(table.where("label = 0")))
+                lowest = row["level"] / 50
+        limit = F.when(F.col("kind") == kind, lowest).otherwise(limit)
+    proposed = spans.where(F.col("kind").isin(*WIDE) & ~F.col("covers"))
+    scored = trees.transform(assembler.transform(proposed.select("key", "key2", "kind", "start", "end", *features)))
     return scored.where(share >= limit).select("key", "key2", "kind", "start", "end")
 
 

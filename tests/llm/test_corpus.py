@@ -164,6 +164,21 @@ def test_personal_data_spans_and_redaction(spark):
     assert rows[3]["safe"].startswith("call <phone> é 漢")
 
 
+def test_personal_data_in_other_forms_is_found_however_common(spark):
+    # names and numbers are made up
+    texts = [f"you can reach us under (555) 01{i % 10}-44{i % 90 + 10} all day" for i in range(300)]
+    texts += [f"write to jo.doe{i} (at) example (dot) org. Then wait" for i in range(300)]
+    texts += [f"built on 2024-05-{i % 20 + 10} as part {7000000 + i} of 1.250.000" for i in range(300)]
+    texts += ["call +1 (555) 010-4477 or mail jo@example.org"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keyed = frame.select("*", *personal.text_key(F.col("text"))).join(personal.find(frame), ["key", "key2"], "left")
+    safe = {r[0]: r[1] for r in keyed.select("doc_id", personal.redacted(F.col("text"), F.col("cuts"))).collect()}
+    assert {safe[i] for i in range(300)} == {"you can reach us under <number> all day"}
+    assert {safe[i] for i in range(300, 600)} == {"write to <address>. Then wait"}
+    assert all((safe[i] or texts[i]) == texts[i] for i in range(600, 900))
+    assert safe[900] == "call <phone> or mail <email>"
+
+
 def test_fingerprints_keep_anchors_of_shared_passages(spark, docs):
     text = " ".join(f"t{i * 7919 % 1000}" for i in range(300))
     frame = spark.createDataFrame([(text, "new words here " + text), (text, text), ("", None)], "a string, b string")
