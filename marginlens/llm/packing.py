@@ -28,16 +28,16 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     """An encoder with the byte-level BPE vocabulary of a tokenizer file (the text of its JSON).
 
-    Strings of special tokens in a text are ordinary text.
+    A special token's string in a text is that token's single id.
     """
     # the file writes each byte as a printable character: itself, or the next one from 256 on
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
     spec = json.loads(vocabulary)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class SumOfSquares:
@@ -153,7 +153,7 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: in
         for batch in batches:
             out: list[tuple] = []
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = np.concatenate([encoder.encode_to_numpy(text or "").astype("<u4"), end])
+                ids = np.concatenate([encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), end])
                 for start in range(0, len(ids), size):  # copies, as a view in an open window would hold all ids
                     out += rows(state.add((doc, start, ids[start : start + size].copy(), len(ids))))
                 if len(out) >= 4096:

@@ -52,6 +52,16 @@ def test_packing_round_trip(docs):
         assert own["offset"].tolist() == [0, *ends.tolist()[:-1]] and ends.iloc[-1] <= 256
 
 
+def test_packing_reads_special_tokens_as_one_id(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["one<|endoftext|> two <|endoftext|><|endoftext|>\n", "<|endoftext|>", "<|endoftext |>"]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file())
+    found = {p["doc_id"]: np.frombuffer(p["ids"], dtype="<u4").tolist() for p in pieces.collect()}
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_sum_of_squares_chooses_the_smallest_growth():
     state = packing.SumOfSquares(10)
     for length in (3, 3, 6):
