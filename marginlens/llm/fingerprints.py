@@ -42,28 +42,55 @@ def anchors(text: Column, k: int = 4) -> Column:
     return bind(F.transform(units, lambda u: F.xxhash64(u)), of)
 
 
-def fingerprint(text: Column, k: int = 4, size: int = 128) -> Column:
-    """The ``size`` smallest distinct anchors of a text, in rising order (null: as empty).
+def fingerprint(text: Column, k: int = 4) -> Column:
+    """All anchors of a text with their positions, in text order (null: as empty).
 
-    Equal texts have equal fingerprints.  The size is bounded however long the
-    text is, and every passage of it has the same chance to be represented.
+    Equal texts have equal fingerprints, and every passage is represented however
+    long the text is.
     """
-    return F.slice(F.array_sort(F.array_distinct(anchors(text, k)["anchor"])), 1, size)
+    return anchors(text, k)
 
 
-def likeness(a: Column, b: Column, size: int = 128) -> Column:
-    """Share of common anchors of two fingerprints, 2 * common / (both sums), estimated where they are full.
+def likeness(a: Column, b: Column) -> Column:
+    """Share of anchors of two fingerprints that match by position: 2 * matched / (both sums), from 0 to 1.
 
-    From 0 to 1; two empty fingerprints are alike.
+    An anchor stands where a text holds it first.  It matches if both texts hold
+    it, and in both behind the common anchor before it, so a moved passage costs
+    one match and words that meet by chance count little.  Two empty fingerprints
+    are alike.
     """
 
-    def of(lowest: Column) -> Column:
-        common = F.size(F.array_intersect(lowest, F.array_intersect(a, b)))
-        return F.when(F.size(lowest) == 0, 1.0).otherwise(2.0 * common / (F.size(lowest) + common))
+    def placed(print_: Column, side: int) -> Column:
+        return F.transform(print_, lambda x: F.struct(x["anchor"].alias("anchor"), F.lit(side).alias("side"), x["at"].alias("at")))
 
-    return bind(F.slice(F.array_sort(F.array_union(a, b)), 1, size), of)
+    def first(every: Column) -> Column:
+        def new(x: Column, i: Column) -> Column:
+            before = F.get(every, i - 1)
+            return (i == 0) | (before["anchor"] != x["anchor"]) | (before["side"] != x["side"])
+
+        return F.filter(every, new)
+
+    def common(firsts: Column) -> Column:
+        def pair(x: Column, i: Column) -> Column:
+            after = F.get(firsts, i + 1)
+            return F.when(after["anchor"] == x["anchor"], F.struct(x["at"].alias("a"), after["at"].alias("b")))
+
+        return F.sort_array(F.filter(F.transform(firsts, pair), lambda p: p.isNotNull()))
+
+    def share(firsts: Column) -> Column:
+        def in_order(pairs: Column) -> Column:
+            return F.size(F.filter(pairs, lambda p, i: (i == 0) | (F.get(pairs, i - 1)["b"] < p["b"])))
+
+        return F.when(F.size(firsts) == 0, 1.0).otherwise(2.0 * bind(common(firsts), in_order) / F.size(firsts))
+
+    every = F.sort_array(F.concat(placed(a, 0), placed(b, 1)))
+    return bind(bind(every, first), share)
 
 
 def as_text(print_: Column) -> Column:
-    """A fingerprint as a string of hexadecimal digits, 16 for each anchor."""
-    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), 16, "0")), "")
+    """A fingerprint as a string of hexadecimal digits: 16 for each anchor and 8 for its position."""
+
+    def digits(x: Column) -> Column:
+        return F.concat(F.lpad(F.hex(x["anchor"]), 16, "0"), F.lpad(F.hex(x["at"]), 8, "0"))
+
+    return F.array_join(F.transform(print_, digits), "")

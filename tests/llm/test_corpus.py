@@ -198,6 +198,19 @@ def test_fingerprints_keep_anchors_of_shared_passages(spark, docs):
     assert docs.select(fingerprints.anchors(F.col("text"))).count() == docs.count()
 
 
+def test_fingerprints_show_a_short_passage_of_long_texts(spark):
+    a, b = ([f"{name}{i}" for i in range(20000)] for name in "ab")
+    b[15000:15050] = a[3000:3050]
+    frame = spark.createDataFrame([(" ".join(a), " ".join(b), " ".join(a[10000:] + a[:10000]))], "a string, b string, c string")
+    a, b, c = (fingerprints.fingerprint(F.col(name)) for name in "abc")
+    row = frame.select(a.alias("a"), b.alias("b"), fingerprints.likeness(a, b).alias("near"), fingerprints.likeness(a, c).alias("moved")).first()
+    places = {x["anchor"]: x["at"] for x in row["a"]}
+    shared = [(places[x["anchor"]], x["at"]) for x in row["b"] if x["anchor"] in places]
+    assert len(shared) > 10 and all(y - x == 12000 and 3000 <= x < 3050 for x, y in shared)
+    assert row["near"] == 2 * len(shared) / (len(row["a"]) + len(row["b"]))
+    assert 0.99 < row["moved"] < 1
+
+
 def test_chat_round_trip_and_best_branch(spark):
     rows = [
         (1, 1, None, "user", "<|end|> \\<|says|>", 1.0),
