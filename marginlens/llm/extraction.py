@@ -10,6 +10,7 @@ choice was misled by a long menu or comment list thus follows its neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -63,16 +64,19 @@ SECTION = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p"
     " pre section table ul".split()
 )
-MAX_DEPTH = 400
+# Elements whose text counts for the container around them.
+PARTS = frozenset("p li td th tr dd dt pre".split())
+MAX_DEPTH = 400  # paths grow no longer from here on
 
 
 class Container:
-    """An open element: its path, whether it is furniture, and the text it holds."""
+    """An open element: its path, whether it is furniture, the text it holds, and the container its own text counts for."""
 
-    __slots__ = ("tag", "path", "out", "text", "links", "blocks", "carried")
+    __slots__ = ("tag", "path", "out", "holder", "text", "links", "blocks", "carried")
 
-    def __init__(self, tag: str, path: str, out: bool) -> None:
+    def __init__(self, tag: str, path: str, out: bool, parent: Container | None = None) -> None:
         self.tag, self.path, self.out = tag, path, out
+        self.holder: Container = parent.holder if parent and tag in PARTS else self
         self.text = self.links = self.blocks = 0
         self.carried = 0.0  # scores of the containers in it
 
@@ -102,6 +106,7 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
     blocks: list[tuple[str, str]] = []
     scores: dict[str, float] = {}
     stack = [Container("", "", False)]
+    still_open: Counter[str] = Counter()
     pending: list[str] = []
     linked = 0
     in_link = 0
@@ -111,7 +116,7 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
         if pending:
             text = SPACE.sub(" ", unescape("".join(pending))).strip()
             if text and not stack[-1].out:
-                holder = next(c for c in reversed(stack) if c.tag not in ("p", "li", "td", "th", "tr", "dd", "dt", "pre"))
+                holder = stack[-1].holder
                 blocks.append((stack[-1].path, text))
                 holder.text += len(text)
                 holder.links += min(linked, len(text))
@@ -122,6 +127,7 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
     def close() -> None:
         flush()
         done = stack.pop()
+        still_open[done.tag] -= 1
         if (done.text or done.carried) and not done.out:
             # text that is not link text counts; paragraphs rather than snippets make an article
             score = (done.text - 2 * done.links) * (1 + min(done.blocks, 10) / 10) + done.carried / 2
@@ -151,7 +157,7 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
                 continue
         flush()
         if match[2]:
-            if any(c.tag == tag for c in stack[-MAX_DEPTH:]):
+            if still_open[tag] > 0:
                 while stack[-1].tag != tag:
                     close()
                 close()
@@ -162,12 +168,13 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
             close()
         while len(stack) > 1 and stack[-1].tag in CLOSES.get(tag, ()):
             close()
-        if len(stack) >= MAX_DEPTH:  # deeper elements are read as part of this one
-            continue
         names = labels(match[4]) if match[4] else []
         out = stack[-1].out or is_furniture(tag, names) or bool(match[4] and HIDDEN.search(match[4]))
-        step = tag + "".join(f".{n}" for n in sorted(set(names)))
-        stack.append(Container(tag, f"{stack[-1].path}/{step}", out))
+        path = stack[-1].path
+        if len(stack) < MAX_DEPTH:
+            path += "/" + tag + "".join(f".{n}" for n in sorted(set(names)))
+        stack.append(Container(tag, path, out, stack[-1]))
+        still_open[tag] += 1
     pending.append(html[at:])
     flush()
     while len(stack) > 1:

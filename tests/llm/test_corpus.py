@@ -243,6 +243,13 @@ def test_extraction_follows_the_host(spark):
     assert found[8] == "" and found[9] == "plain"
 
 
+def test_deeply_nested_pages_keep_their_text_and_lose_their_menus():
+    # a made-up broken page: hundreds of containers inside the article, with a menu below them
+    deep = "<div>" * 500 + "<p>Deep text.</p><nav>Menu</nav>" + "</div>" * 500
+    page = f"<body><div class='entry'><p>Start of the article.</p>{deep}<p>End of the article.</p></div><p>Other</p></body>"
+    assert extraction.main_text(page, []) == "Start of the article.\n\nDeep text.\n\nEnd of the article."
+
+
 def test_toxicity_learns_pairs_that_no_single_word_decides():
     random = np.random.default_rng(3)
     docs, labels = [], []
