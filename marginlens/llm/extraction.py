@@ -15,10 +15,11 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.llm.common import small
+from marginlens.llm.common import checkpointed, small
 
 # A comment, an element whose content is no text, or a tag (quoted attribute values may hold ">").
 # Longer values (embedded images) hold neither sign, so the last part takes them.
@@ -202,50 +203,65 @@ def inside(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
-def main_text(html: str | None, agreed: list[str]) -> str:
-    """Text blocks below the first agreed path that the page has text at; else below its own choice."""
+def path_key(path: str) -> int:
+    return xxhash.xxh3_64_intdigest(path.encode("utf-8", "replace")) - (1 << 63)
+
+
+def containers(blocks: list[tuple[str, str]]) -> list[int]:
+    """Keys of all paths that a page has text at."""
+    found: set[str] = set()
+    for path in {path for path, _ in blocks}:
+        while path not in found:
+            found.add(path)
+            path = path.rpartition("/")[0]
+    return [path_key(path) for path in found]
+
+
+def main_text(html: str | None, agreed: str | None) -> str:
+    """Text blocks below the agreed path if the page has text there; else below its own choice."""
     blocks, scores = read(html or "")
-    for container in [*agreed, vote(scores)]:
+    for container in (agreed, vote(scores)):
         found = [text for path, text in blocks if container is not None and inside(path, container)]
         if found:
             return "\n\n".join(found)
     return ""
 
 
-def extract(pages: DataFrame, most_paths: int = 20) -> DataFrame:
+def extract(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` (blocks joined by an empty line).
 
     Reads ``page_id``, ``url`` and ``html``.  A page without html or without an
     article gives an empty text; pages without a host in their url vote as one
-    host.  A page follows the host's ``most_paths`` most voted paths in turn, and
-    its own choice where it has none of them, so no page is dropped.  Repeated
-    rows vote and return each.
+    host.  A page follows the most voted path of its host among all those it has
+    text at, however many paths the host has.  Repeated rows vote and return each.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]*)", 1))
-    source = pages.select("page_id", "url", "html", host.alias("host"))
+    page = [F.xxhash64("html").alias("key"), F.hash("html").alias("key2")]
+    source = pages.select("page_id", "url", "html", host.alias("host"), *page)
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = [vote(read(html or "")[1]) for html in batch["html"]]
-            yield pd.DataFrame({"host": batch["host"], "path": paths}).dropna()
-
-    counted = source.select("host", "html").mapInPandas(votes, "host string, path string")
-    counted = counted.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.partitionBy("host").orderBy(F.desc("n"), "path")
-    agreed = (
-        counted.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= most_paths)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("agreed"))
+            own = [(vote(scores), containers(blocks)) for blocks, scores in (read(html or "") for html in batch["html"])]
+            table = pd.DataFrame(own, columns=["path", "held"])
+            table["path_key"] = [None if path is None else path_key(path) for path in table["path"]]
+            table["path_key"] = table["path_key"].astype("Int64")
+            yield pd.concat([batch[["host", "key", "key2"]].reset_index(drop=True), table], axis=1).dropna(subset=["path"])
+
+    voted = source.select("host", "key", "key2", "html").mapInPandas(
+        votes, "host string, key long, key2 int, path string, held array<long>, path_key long"
     )
+    voted = checkpointed(voted)
+    counted = small(voted.groupBy("host", "path_key").agg(F.min("path").alias("agreed"), F.count(F.lit(1)).alias("n")))
+    held = voted.select("host", "key", "key2", "path", F.explode("held").alias("path_key"))
+    best = held.join(counted, ["host", "path_key"]).groupBy("host", "key", "key2")
+    best = best.agg(F.min(F.struct(-F.col("n"), "agreed"))["agreed"].alias("agreed"), F.first("path").alias("path"))
+    # a page that agrees with its host needs no row here, so few remain
+    best = small(best.where("agreed <> path").drop("path"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [
-                main_text(html, [] if agreed is None else list(agreed))
-                for html, agreed in zip(batch["html"], batch["agreed"], strict=True)
-            ]
+            found = [main_text(html, agreed) for html, agreed in zip(batch["html"], batch["agreed"], strict=True)]
             yield pd.DataFrame({"page_id": batch["page_id"].astype("Int64"), "url": batch["url"], "text": found})
 
-    joined = source.join(small(agreed), "host", "left").select("page_id", "url", "html", "agreed")
+    joined = source.join(best, ["host", "key", "key2"], "left").select("page_id", "url", "html", "agreed")
     return joined.mapInPandas(texts, "page_id long, url string, text string")

@@ -243,11 +243,21 @@ def test_extraction_follows_the_host(spark):
     assert found[8] == "" and found[9] == "plain"
 
 
+def test_pages_follow_their_template_on_a_host_with_many(spark):
+    # made-up pages: 30 templates with three pages each, and one page of the last whose reader list is longer
+    page = "<body><div class='t{}'><p>Text of the page.</p></div><div class='readers'><p>{}</p></div></body>"
+    names = [a + b for a in "abcdef" for b in "vwxyz"]
+    rows = [(i, None, page.format(name, "few")) for i, name in enumerate(names * 3)]
+    rows += [(100 + i, None, page.format(name, "reader " * 50)) for i, name in enumerate(names[-1:])]
+    found = extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 91 and {r["text"] for r in found} == {"Text of the page."}
+
+
 def test_deeply_nested_pages_keep_their_text_and_lose_their_menus():
     # a made-up broken page: hundreds of containers inside the article, with a menu below them
     deep = "<div>" * 500 + "<p>Deep text.</p><nav>Menu</nav>" + "</div>" * 500
     page = f"<body><div class='entry'><p>Start of the article.</p>{deep}<p>End of the article.</p></div><p>Other</p></body>"
-    assert extraction.main_text(page, []) == "Start of the article.\n\nDeep text.\n\nEnd of the article."
+    assert extraction.main_text(page, None) == "Start of the article.\n\nDeep text.\n\nEnd of the article."
 
 
 def test_toxicity_learns_pairs_that_no_single_word_decides():
