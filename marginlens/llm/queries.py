@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm import extraction, mixing, packing, personal, sharding, similarity, toxicity, vectors
+from marginlens.llm import (
+    extraction, language, mixing, packing, personal, phrases, sharding, similarity, toxicity, vectors, whitening,
+)
 from marginlens.llm.common import small
 
 
@@ -104,3 +106,39 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and classes of embeddings with a cosine of 0.95 or more, and which vector of a class stays."""
     found = vectors.near_vectors(table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from dictionaries that hold nothing of a quarter of the documents."""
+    docs = table(spark, folder, "documents")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = language.identify(docs, language.train(docs.where(~unseen)))
+    return found.select(
+        "doc_id",
+        unseen.alias("held_out"),
+        F.col("nearest").alias("lang_pred"),
+        F.col("margin").alias("score"),
+        (F.col("lang") == language.UNKNOWN).alias("rejected"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, with the share of the variance that each explains."""
+    embeddings = table(spark, folder, "embeddings")
+    rows = embeddings.select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    models = whitening.fit(rows, components=32)
+    facts = [
+        (size, i + 1, m.n, float(value / m.trace), m.identity_error)
+        for size, m in models.items()
+        for i, value in enumerate(m.values)
+    ]
+    facts = spark.createDataFrame(facts, "size int, component int, n long, explained double, identity_error double")
+    whitened = whitening.whiten(rows, models).select("vec_id", "size", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return whitened.withColumn("component", F.col("place") + 1).join(F.broadcast(facts), ["size", "component"]).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
