@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 OTHERS = regex.compile(r"[^\p{L}\p{M}]+")
+BLOCK = 8192  # a long text is compressed in blocks of so many bytes, or it would serve as its own dictionary
 
 
 def letters(text: str | None) -> bytes:
@@ -25,7 +26,7 @@ def letters(text: str | None) -> bytes:
     return OTHERS.sub(" ", text.lower()).strip().encode("utf-8", "replace") if text else b""
 
 
-def train(documents: DataFrame, passages: int = 256, width: int = 1000) -> dict[str, bytes]:
+def train(documents: DataFrame, passages: int = 512, width: int = 1000) -> dict[str, bytes]:
     """A dictionary of passages for each value of ``lang``.
 
     Each language gives ``passages`` of its different texts, picked by a hash of the
@@ -51,7 +52,7 @@ def train(documents: DataFrame, passages: int = 256, width: int = 1000) -> dict[
 class Identifier:
     """Compresses texts with the dictionary of each language."""
 
-    def __init__(self, dictionaries: dict[str, bytes], level: int = 3) -> None:
+    def __init__(self, dictionaries: dict[str, bytes], level: int = 5) -> None:
         self.compressors = {}
         for lang, passages in sorted(dictionaries.items()):
             content = zstandard.ZstdCompressionDict(passages, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -63,7 +64,8 @@ class Identifier:
         plain = letters(text)
         if not plain or not self.compressors:
             return UNKNOWN, 0.0
-        sizes = sorted((len(c.compress(plain)), lang) for lang, c in self.compressors.items())
+        blocks = [plain[i : i + BLOCK] for i in range(0, len(plain), BLOCK)]
+        sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.compressors.items())
         if len(sizes) == 1:
             return sizes[0][1], 1.0
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
