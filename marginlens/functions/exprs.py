@@ -6,9 +6,14 @@ and every report here wants NULL (or an explicit default) instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last day of the real history; entries dated later are typing errors.
+DEFAULT_AS_OF = dt.date(2025, 12, 31)
+
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -59,3 +64,8 @@ def monday_week_label(d: str | Column) -> Column:
 def round_half_up(c: str | Column, scale: int) -> Column:
     """Round half away from zero (Spark ``round``), as DOUBLE."""
     return F.round(col_(c), scale).cast("double")
+
+
+def month_of(as_of_date: str | dt.date) -> str:
+    """The month ('yyyy-MM') of a date or ISO date text; later months count as stray entries."""
+    return str(as_of_date)[:7]

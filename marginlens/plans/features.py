@@ -8,10 +8,12 @@ window partition grows with the data volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.functions.exprs import ratio
+from marginlens.functions.exprs import DEFAULT_AS_OF, month_of, ratio
 from marginlens.functions.filters import ReportFilter
 
 SERIES = ["product_id", "customer_segment", "sales_region"]
@@ -91,17 +93,20 @@ def demand_features(monthly: DataFrame) -> DataFrame:
     return with_median.select(*columns)
 
 
-def period_roles(periods: DataFrame) -> DataFrame:
-    """(period, split): the latest three periods 'valid' when more than four exist, else all 'both'.
+def period_roles(periods: DataFrame, as_of_date: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """(period, split) of every period.
 
-    The distinct period list is bounded by the calendar, so one ordered
-    window over it is cheap.
+    Of more than four periods up to the month of ``as_of_date``, the latest three
+    are held out ('valid'), and so is every stray later one; the rest is 'train'.
+    With fewer, all are 'both'.  The distinct period list is bounded by the
+    calendar, so one ordered window over it is cheap.
     """
-    distinct = periods.select("period").distinct()
-    ranked = distinct.select(
+    real = F.col("period") <= month_of(as_of_date)
+    latest_first = Window.orderBy(F.desc("period"))
+    ranked = periods.select("period").distinct().select(
         "period",
-        F.row_number().over(Window.orderBy(F.desc("period"))).alias("_recent"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+        F.count_if(real).over(latest_first).alias("_recent"),
+        F.count_if(real).over(Window.partitionBy()).alias("_n"),
     )
     split = (
         F.when(F.col("_n") <= MIN_PERIODS_FOR_HOLDOUT, F.lit("both"))
@@ -111,14 +116,14 @@ def period_roles(periods: DataFrame) -> DataFrame:
     return ranked.select("period", split.alias("split"))
 
 
-def with_split(features: DataFrame) -> DataFrame:
+def with_split(features: DataFrame, as_of_date: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Feature rows with their split column."""
-    return features.join(F.broadcast(period_roles(features)), "period", "inner")
+    return features.join(F.broadcast(period_roles(features, as_of_date)), "period", "inner")
 
 
-def train_valid_split(features: DataFrame) -> DataFrame:
+def train_valid_split(features: DataFrame, as_of_date: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Series key, period and split of every feature row."""
-    return with_split(features).select(*SERIES, "period", "split")
+    return with_split(features, as_of_date).select(*SERIES, "period", "split")
 
 
 def history_series(monthly: DataFrame, report_filter: ReportFilter | None = None) -> DataFrame:
@@ -131,11 +136,13 @@ def history_series(monthly: DataFrame, report_filter: ReportFilter | None = None
     )
 
 
-def origin_period(features: DataFrame, origin: str | None = None) -> Column:
-    """The forecast origin: the given period, else the latest period of the features."""
-    return F.lit(origin) if origin else features.select(F.max("period")).scalar()
-
+def latest_series_state(
+    features: DataFrame, origin: str | None = None, as_of_date: str | dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Feature rows of every series active in the origin period.
 
-def latest_series_state(features: DataFrame, origin: str | None = None) -> DataFrame:
-    """Feature rows of every series active in the origin period."""
-    return features.filter(F.col("period") == origin_period(features, origin))
+    The origin is ``origin`` if given, else the latest period up to the month of ``as_of_date``.
+    """
+    if origin is None:
+        origin = features.where(F.col("period") <= month_of(as_of_date)).select(F.max("period")).first()[0]
+    return features.filter(F.col("period") == F.lit(origin).cast("string"))

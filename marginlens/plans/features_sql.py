@@ -61,11 +61,11 @@ feat AS (
 DEMAND_FEATURES_SQL = FEATURES_CTE + "SELECT * FROM feat"
 
 TRAIN_VALID_SPLIT_SQL = FEATURES_CTE + """,
-p AS (SELECT DISTINCT period FROM feat),
-r AS (SELECT period, (SELECT count(*) FROM p p2 WHERE p2.period > p.period) AS newer, (SELECT count(*) FROM p) AS n FROM p)
-SELECT product_id, customer_segment, sales_region, f.period,
-       CASE WHEN r.n <= 4 THEN 'both' WHEN r.newer < 3 THEN 'valid' ELSE 'train' END AS split
-FROM feat f JOIN r ON r.period = f.period
+p AS (SELECT DISTINCT period FROM feat WHERE period <= '2025-12'),
+v AS (SELECT count(*) AS n, (SELECT period FROM p ORDER BY period DESC LIMIT 1 OFFSET 2) AS first_valid FROM p)
+SELECT product_id, customer_segment, sales_region, period,
+       CASE WHEN n <= 4 THEN 'both' WHEN period >= first_valid THEN 'valid' ELSE 'train' END AS split
+FROM feat, v
 """
 
 HISTORY_SERIES_SQL = MONTHLY_DEMAND_CTE + """
@@ -73,7 +73,7 @@ SELECT period, sum(quantity_sold) AS quantity_sold, sum(net_sales) AS net_sales,
 FROM md GROUP BY period
 """
 
-LATEST_SERIES_STATE_SQL = FEATURES_CTE + "SELECT * FROM feat WHERE period = (SELECT max(period) FROM feat)"
+LATEST_SERIES_STATE_SQL = FEATURES_CTE + "SELECT * FROM feat WHERE period = (SELECT max(period) FROM feat WHERE period <= '2025-12')"
 
 SCENARIO_CTE = FEATURES_CTE + """,
 pool AS (
@@ -87,7 +87,7 @@ s0 AS (
          least(greatest(discount_pct, 0), 50) AS disc,
          material_cost_per_unit AS mr, labor_cost_per_unit AS lr, freight_cost_per_unit AS fr,
          rebate_rate AS rr, machine_hours_per_unit AS hr
-  FROM feat WHERE period = (SELECT max(period) FROM feat)
+  FROM feat WHERE period = (SELECT max(period) FROM feat WHERE period <= '2025-12')
 ),
 s1 AS (
   SELECT *, units * price AS net_sales, units * mr + units * lr AS cogs, units * fr AS freight,
@@ -138,7 +138,7 @@ CVP_CURVE_SQL = CVP_CTE + """
 SELECT CAST(k AS INTEGER) AS point, k * m / 24.0 AS units, k * m / 24.0 * avg_price_per_unit AS revenue,
        fixed_overhead + k * m / 24.0 * avg_var_cost_per_unit AS total_cost, fixed_overhead AS fixed_cost,
        k * m / 24.0 * avg_price_per_unit - (fixed_overhead + k * m / 24.0 * avg_var_cost_per_unit) AS net_profit
-FROM (SELECT be2.*, floor(greatest(1.5 * units, 1.3 * break_even_units, 10000)) AS m FROM be2),
+FROM (SELECT be2.*, floor(round(greatest(1.5 * units, 1.3 * break_even_units, 10000), 6)) AS m FROM be2),
      range(0, 25) r(k)
 """
 

@@ -136,11 +136,13 @@ def cvp_break_even(scenario: DataFrame, basis: str = "units") -> DataFrame:
 def cvp_curve(break_even: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Twenty-five (units, revenue, cost, profit) points from 0 to the curve range.
 
-    ``keep`` names break-even columns to repeat on every point.
+    ``keep`` names break-even columns to repeat on every point.  The range is
+    rounded to six decimals before its fraction is cut off: sums that lie on a
+    whole number would otherwise fall to either side of it, run by run.
     """
-    top = F.floor(F.greatest(
+    top = F.floor(F.round(F.greatest(
         F.lit(1.5) * F.col("units"), F.lit(1.3) * F.col("break_even_units"), F.lit(float(CVP_MIN_RANGE))
-    ))
+    ), 6))
     points = break_even.select(
         "*", top.alias("_max"), F.explode(F.sequence(F.lit(0), F.lit(CVP_POINTS - 1))).alias("point")
     )

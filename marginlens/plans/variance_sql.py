@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the default variance (two latest periods), used by the tests.
+"""Reference SQL (DuckDB dialect) for the default variance (the two latest periods up to 2025-12), used by the tests.
 
 Written with a full outer join of the A and B slice sums and the per-slice
 mix formula, independently of the one-aggregate Spark plan.
@@ -12,7 +12,7 @@ FROM (SELECT DISTINCT period FROM lm)
 """
 
 _PAIR = LINE_MARGIN_CTE + """,
-pb AS (SELECT max(period) AS p FROM lm),
+pb AS (SELECT max(period) AS p FROM lm WHERE period <= '2025-12'),
 pa AS (SELECT max(period) AS p FROM lm WHERE period < (SELECT p FROM pb)),
 sa AS (
   SELECT product_id, product_category, customer_segment, sales_region,

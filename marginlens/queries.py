@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.functions.exprs import DEFAULT_AS_OF
 from marginlens.functions.filters import ReportFilter
 from marginlens.plans import (
     accruals, coverage, features, forecast, legacy, load, profitability, quality, reports, scenario, semantic, variance,
@@ -22,6 +23,7 @@ from marginlens.plans import model as models
 from marginlens.session import shared_dir
 from marginlens.sources.lake import Lake, address
 from marginlens.sources.schemas import RAW_SCHEMAS, REPORT_SCHEMAS
+from marginlens.sources.versions import VersionedTable
 
 
 def lake_of(spark: SparkSession, root: str) -> Lake:
@@ -35,21 +37,24 @@ def clean_lines(lake: Lake) -> DataFrame:
 
 
 def wide_line_margin(lake: Lake) -> DataFrame:
-    """The wide line-margin frame of a lake.
+    """The wide line margin of a lake, read from a table partitioned by month.
 
-    Read from the lake's published wide table when it has one (date filters
-    then prune whole months); otherwise built from the raw tables once per
-    session and kept in executor storage.
+    The table is written on first use and found again by later sessions until the
+    raw files change.  A report that filters by date reads only its months.
     """
-    if lake.line_margin_table:
-        return lake.spark.read.parquet(lake.line_margin_table)
-    return lake.derived(
-        "line_margin_wide",
-        lambda: semantic.line_margin_wide(
-            lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments,
-            lake.rebate_programs, clean=clean_lines(lake),
-        ),
+    return lake.derived("line_margin_wide", lambda: _stored_line_margin(lake), persist=False)
+
+
+def _stored_line_margin(lake: Lake, path: str | None = None, renew: bool = False) -> DataFrame:
+    table = VersionedTable(lake.spark, path or published_path(lake.spark, lake.root, "line_margin_wide"))
+    stored = None if renew else table.latest(lake.state)
+    if stored is not None:
+        return stored
+    wide = semantic.line_margin_wide(
+        lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments,
+        lake.rebate_programs, clean=clean_lines(lake),
     )
+    return table.publish(lambda folder: semantic.write_line_margin(wide, folder), lake.state)
 
 
 def filtered_lines(lake: Lake, report_filter: ReportFilter | None) -> DataFrame:
@@ -77,29 +82,20 @@ def published_path(spark: SparkSession, root: str, name: str) -> str:
 def line_margin(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Line-grain margin from gross sales to contribution, written as a table partitioned by month.
 
-    The table (default: under the session's shared folder) is replaced whole
-    on every run; the result is read back from it, so month filters prune.
-    Changed raw files also renew what the session's other reports share.
+    Every run writes the table anew (default: under the session's shared folder) and
+    returns what it wrote, so month filters prune and results of earlier runs stay
+    readable.  Changed raw files also renew what the session's other reports share.
     """
     lake = lake_of(spark, root).refresh()
-    target = path or published_path(spark, root, "line_margin")
-    semantic.write_line_margin(semantic.line_margin(wide_line_margin(lake)), target)
-    return spark.read.parquet(target).select(*semantic.LINE_MARGIN_COLUMNS)
+    table = VersionedTable(spark, path or published_path(spark, root, "line_margin"))
+    rows = semantic.line_margin(wide_line_margin(lake))
+    return table.publish(lambda folder: semantic.write_line_margin(rows, folder), lake.state).select(*semantic.LINE_MARGIN_COLUMNS)
 
 
 def publish_line_margin_wide(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Build the wide line margin once, write it partitioned by month, and serve reports from it.
-
-    Later queries on the same ``root`` in this session read the published
-    table instead of an in-memory copy, so at large scale the layer lives on
-    shared storage and every date-filtered report reads only its months.
-    """
+    """Write the wide line margin anew, at ``path`` if given, and serve this session's reports from it."""
     lake = lake_of(spark, root).refresh()
-    lake.line_margin_table = None  # build from the raw tables, not from the table to be replaced
-    target = path or published_path(spark, root, "line_margin_wide")
-    semantic.write_line_margin(wide_line_margin(lake), target)
-    lake.use_line_margin_table(target)
-    return spark.read.parquet(target)
+    return lake.replace("line_margin_wide", _stored_line_margin(lake, path, renew=True))
 
 
 def _customer_profitability(lake: Lake) -> DataFrame:
@@ -327,7 +323,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
-def dq_assertions(spark: SparkSession, root: str, as_of_date=quality.DEFAULT_AS_OF) -> DataFrame:
+def dq_assertions(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
     """The ten load-gate assertions with violation counts."""
     lake = lake_of(spark, root)
     return quality.dq_assertions(
@@ -416,26 +412,26 @@ def cost_spike_passthrough(
 
 # ---------------------------------------------------------------- margin variance
 
-def _variance_inputs(spark, root, period_a, period_b, categories, segments, regions):
+def _variance_inputs(spark, root, period_a, period_b, categories, segments, regions, as_of_date):
     """(lake, A, B, slice sums with line counts); the slice sums are memoised per parameters."""
     lake = lake_of(spark, root)
     wide = wide_line_margin(lake)
     if period_a is None or period_b is None:
-        default_a, default_b = variance.latest_pair(wide)
+        default_a, default_b = variance.latest_pair(wide, as_of_date)
         period_a = default_a if period_a is None else period_a
         period_b = default_b if period_b is None else period_b
     a, b = F.lit(period_a).cast("string"), F.lit(period_b).cast("string")
     rf = ReportFilter(categories=categories, segments=segments, regions=regions)
     key = f"variance_slices:{period_a}:{period_b}:{rf}"
-    sums = lake.derived(key, lambda: variance.slices(rf.apply(wide), a, b))
+    sums = lake.recent(key, lambda: variance.slices(rf.apply(wide), a, b))
     return lake, a, b, sums
 
 
-def _published_slices(spark, root, period_a, period_b, categories, segments, regions):
-    lake, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+def _published_slices(spark, root, period_a, period_b, categories, segments, regions, as_of_date):
+    lake, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     rf = ReportFilter(categories=categories, segments=segments, regions=regions)
     key = f"variance_published:{period_a}:{period_b}:{rf}"
-    return lake, a, b, lake.derived(key, lambda: variance.published_slices(sums))
+    return lake, a, b, lake.recent(key, lambda: variance.published_slices(sums))
 
 
 def variance_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -444,70 +440,79 @@ def variance_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def variance_status(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """'ok', or 'error' when either period has no lines in the slice."""
-    _, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions)
+    _, a, b, sums = _variance_inputs(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     return variance.status(sums, a, b)
 
 
 def variance_slices(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Per slice A and B sums (empty when a side has no lines)."""
-    return _published_slices(spark, root, period_a, period_b, categories, segments, regions)[3]
+    return _published_slices(spark, root, period_a, period_b, categories, segments, regions, as_of_date)[3]
 
 
-def _variance_totals(spark, root, period_a, period_b, categories, segments, regions):
-    lake, a, b, sl = _published_slices(spark, root, period_a, period_b, categories, segments, regions)
+def _variance_totals(spark, root, period_a, period_b, categories, segments, regions, as_of_date):
+    lake, a, b, sl = _published_slices(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     return lake, a, b, sl, variance.component_totals(sl).filter(F.col("QA").isNotNull())
 
 
 def variance_components(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Price, volume, mix, input cost, freight and rebate effects that tie to the change."""
-    return variance.components(_variance_totals(spark, root, period_a, period_b, categories, segments, regions)[4])
+    totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions, as_of_date)[4]
+    return variance.components(totals)
 
 
 def variance_bridge(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Eight-bar bridge from baseline to comparison contribution margin."""
-    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     return variance.bridge(totals, a, b)
 
 
 def variance_sku_drivers(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Per product share of each variance component."""
-    lake, _, _, sl, _ = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    lake, _, _, sl, _ = _variance_totals(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     return variance.sku_drivers(sl, lake.products)
 
 
 def variance_top_drivers(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Top five products by absolute price, input cost and mix effect."""
     return variance.top_drivers(
-        variance_sku_drivers(spark, root, period_a, period_b, categories, segments, regions)
+        variance_sku_drivers(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     )
 
 
 def variance_summary(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Headline totals of the two-period variance."""
-    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     return variance.summary(totals, a, b)
 
 
 def variance_narrative(
-    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None
+    spark, root, period_a=None, period_b=None, categories=None, segments=None, regions=None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Deterministic commentary: headline, largest drag and boost, alerts."""
-    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions)
+    _, a, b, _, totals = _variance_totals(spark, root, period_a, period_b, categories, segments, regions, as_of_date)
     return variance.narrative(totals, a, b)
 
 
@@ -672,9 +677,9 @@ def demand_features(spark: SparkSession, root: str) -> DataFrame:
     return feature_frame(lake_of(spark, root))
 
 
-def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
+def train_valid_split(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
     """Time-based train / validation split of the feature rows."""
-    return features.train_valid_split(feature_frame(lake_of(spark, root)))
+    return features.train_valid_split(feature_frame(lake_of(spark, root)), as_of_date)
 
 
 def history_series(spark: SparkSession, root: str, categories=None, segments=None, regions=None) -> DataFrame:
@@ -683,9 +688,11 @@ def history_series(spark: SparkSession, root: str, categories=None, segments=Non
     return features.history_series(monthly_demand_frame(lake_of(spark, root)), rf)
 
 
-def latest_series_state(spark: SparkSession, root: str, origin_period: str | None = None) -> DataFrame:
+def latest_series_state(
+    spark: SparkSession, root: str, origin_period: str | None = None, as_of_date=DEFAULT_AS_OF
+) -> DataFrame:
     """Feature state of every series active in the forecast origin period."""
-    return features.latest_series_state(feature_frame(lake_of(spark, root)), origin_period)
+    return features.latest_series_state(feature_frame(lake_of(spark, root)), origin_period, as_of_date)
 
 
 def _pool(lake: Lake):
@@ -698,31 +705,33 @@ def _levers(levers: scenario.Levers | None, named: dict[str, float]) -> scenario
 
 def scenario_naive(
     spark: SparkSession, root: str, levers: scenario.Levers | None = None, origin_period: str | None = None,
-    **lever_pcts: float,
+    as_of_date=DEFAULT_AS_OF, **lever_pcts: float,
 ) -> DataFrame:
     """One-month naive-forecast P&L per active series under the levers, given together or by name."""
     lake = lake_of(spark, root)
     levers = _levers(levers, lever_pcts)
 
     def build() -> DataFrame:
-        latest = features.latest_series_state(feature_frame(lake), origin_period)
+        latest = features.latest_series_state(feature_frame(lake), origin_period, as_of_date)
         return scenario.scenario_naive(latest, _pool(lake), levers)
 
-    return lake.derived(f"scenario_naive:{levers}:{origin_period}", build)
+    return lake.recent(f"scenario_naive:{levers}:{origin_period}:{as_of_date}", build)
 
 
 def cvp_break_even(
-    spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None, **lever_pcts: float
+    spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None,
+    as_of_date=DEFAULT_AS_OF, **lever_pcts: float,
 ) -> DataFrame:
     """Break-even of the naive scenario."""
-    return scenario.cvp_break_even(scenario_naive(spark, root, levers, **lever_pcts), basis)
+    return scenario.cvp_break_even(scenario_naive(spark, root, levers, as_of_date=as_of_date, **lever_pcts), basis)
 
 
 def cvp_curve(
-    spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None, **lever_pcts: float
+    spark: SparkSession, root: str, basis: str = "units", levers: scenario.Levers | None = None,
+    as_of_date=DEFAULT_AS_OF, **lever_pcts: float,
 ) -> DataFrame:
     """Twenty-five point cost-volume-profit curve of the naive scenario."""
-    return scenario.cvp_curve(cvp_break_even(spark, root, basis, levers, **lever_pcts))
+    return scenario.cvp_curve(cvp_break_even(spark, root, basis, levers, as_of_date, **lever_pcts))
 
 
 def profit_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -756,7 +765,7 @@ def _trained(spark: SparkSession, root: str, model_type: str):
     key = f"model:{model_type}"
     if key not in lake.artifacts:
         store = model_store(spark, root)
-        state = models.data_state(feature_frame(lake), quality.DEFAULT_AS_OF)
+        state = models.data_state(feature_frame(lake), DEFAULT_AS_OF)
         model, _ = store.load_or_train(model_type, _split_frame(lake), state)
         lake.artifacts[key] = model, store.metrics(model_type)
     return lake.artifacts[key]
@@ -768,7 +777,7 @@ def train_demand_model(spark: SparkSession, root: str, model_type: str = "gbt")
     return _trained(spark, root, model_type)[1]
 
 
-def demand_model_refresh(spark: SparkSession, root: str, as_of_date=quality.DEFAULT_AS_OF) -> DataFrame:
+def demand_model_refresh(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
     """Retrain the saved demand models that are older than the data; one row per model as then registered."""
     lake = lake_of(spark, root).refresh()
     store = model_store(spark, root)
@@ -809,18 +818,27 @@ def demand_forecast(
     levers: scenario.Levers | None = None,
     origin_period: str | None = None,
     path: str | None = None,
+    basis: str | None = None,
+    as_of_date=DEFAULT_AS_OF,
     **lever_pcts: float,
 ) -> DataFrame:
     """Recursive forecast of every active series, written partitioned by forecast month.
 
-    The snapshot (default: under the session's shared folder) is replaced on
-    every run and the result is read back from it.
+    Overhead and net margin are given under both allocation bases; with ``basis``
+    'units' or 'hours' the columns ``overhead`` and ``net_margin`` repeat that one.
+
+    Every run is a version of the forecast table (default: under the session's shared
+    folder), so forecasts made earlier can be held against the sales that followed.
     """
     levers = _levers(levers, lever_pcts)
-    run = hashlib.sha1(f"{model_type}:{horizon_months}:{levers}:{origin_period}".encode()).hexdigest()[:12]
-    target = path or published_path(spark, root, f"demand_forecast_{run}")
-    forecast.write_forecast(forecast_rows(spark, root, model_type, horizon_months, levers, origin_period), target)
-    return spark.read.parquet(target).select(*forecast.FORECAST_COLUMNS)
+    run = f"{model_type}:{horizon_months}:{levers}:{origin_period}:{as_of_date}"
+    rows = forecast_rows(spark, root, model_type, horizon_months, levers, origin_period, as_of_date)
+    table = VersionedTable(spark, path or published_path(spark, root, "demand_forecast"))
+    written = table.publish(lambda folder: forecast.write_forecast(rows, folder), run).select(*forecast.FORECAST_COLUMNS)
+    if basis is None:
+        return written
+    overhead, margin = forecast.basis_columns(basis)
+    return written.select("*", F.col(overhead).alias("overhead"), F.col(margin).alias("net_margin"))
 
 
 def forecast_rows(
@@ -830,6 +848,7 @@ def forecast_rows(
     horizon_months: int = 6,
     levers: scenario.Levers | None = None,
     origin_period: str | None = None,
+    as_of_date=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Recursive forecast of every active series with levers applied (memoised per parameters)."""
     lake = lake_of(spark, root)
@@ -837,18 +856,21 @@ def forecast_rows(
     model, metrics = _trained(spark, root, model_type)
 
     def build() -> DataFrame:
-        latest = features.latest_series_state(feature_frame(lake), origin_period)
+        latest = features.latest_series_state(feature_frame(lake), origin_period, as_of_date)
         return forecast.recursive_forecast(
             model, latest, metrics.select("residual_p05").scalar(), metrics.select("residual_p95").scalar(),
             _pool(lake), horizon_months, levers,
         )
 
-    return lake.derived(f"forecast:{model_type}:{horizon_months}:{levers}:{origin_period}", build)
+    return lake.recent(f"forecast:{model_type}:{horizon_months}:{levers}:{origin_period}:{as_of_date}", build)
 
 
-def _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts):
-    baseline = forecast_rows(spark, root, model_type, horizon_months, scenario.Levers())
-    simulated = forecast_rows(spark, root, model_type, horizon_months, _levers(levers, lever_pcts))
+def _two_runs(
+    spark, root, model_type, horizon_months, levers, categories, segments, regions, as_of_date, lever_pcts
+):
+    baseline = forecast_rows(spark, root, model_type, horizon_months, scenario.Levers(), as_of_date=as_of_date)
+    levers = _levers(levers, lever_pcts)
+    simulated = forecast_rows(spark, root, model_type, horizon_months, levers, as_of_date=as_of_date)
     # filters apply after overhead has been shared over all series
     rf = ReportFilter(categories=categories, segments=segments, regions=regions)
     return rf.apply(baseline), rf.apply(simulated)
@@ -856,52 +878,63 @@ def _two_runs(spark, root, model_type, horizon_months, levers, categories, segme
 
 def forecast_by_period(
     spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None,
-    **lever_pcts,
+    as_of_date=DEFAULT_AS_OF, **lever_pcts,
 ) -> DataFrame:
     """Baseline vs simulated forecast totals per month."""
-    return forecast.by_period(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts))
+    return forecast.by_period(*_two_runs(
+        spark, root, model_type, horizon_months, levers, categories, segments, regions, as_of_date, lever_pcts
+    ))
 
 
 def forecast_by_category(
     spark, root, model_type="gbt", horizon_months=6, levers=None, categories=None, segments=None, regions=None,
-    **lever_pcts,
+    as_of_date=DEFAULT_AS_OF, **lever_pcts,
 ) -> DataFrame:
     """Baseline vs simulated forecast per product category."""
-    return forecast.by_category(*_two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts))
+    return forecast.by_category(*_two_runs(
+        spark, root, model_type, horizon_months, levers, categories, segments, regions, as_of_date, lever_pcts
+    ))
 
 
 def scenario_pnl(
     spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
-    categories=None, segments=None, regions=None, **lever_pcts,
+    categories=None, segments=None, regions=None, as_of_date=DEFAULT_AS_OF, **lever_pcts,
 ) -> DataFrame:
     """Scenario economics over the horizon against baseline."""
-    runs = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts)
+    runs = _two_runs(
+        spark, root, model_type, horizon_months, levers, categories, segments, regions, as_of_date, lever_pcts
+    )
     return forecast.scenario_pnl(*runs, basis)
 
 
 def break_even_forecast(
     spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
-    categories=None, segments=None, regions=None, **lever_pcts,
+    categories=None, segments=None, regions=None, as_of_date=DEFAULT_AS_OF, **lever_pcts,
 ) -> DataFrame:
     """Break-even of the forecast scenario with its 25-point curve."""
     return forecast.break_even(
-        scenario_pnl(spark, root, model_type, horizon_months, levers, basis, categories, segments, regions, **lever_pcts)
+        scenario_pnl(
+            spark, root, model_type, horizon_months, levers, basis, categories, segments, regions, as_of_date,
+            **lever_pcts,
+        )
     )
 
 
 def profit_timeline(
     spark, root, model_type="gbt", horizon_months=6, levers=None, basis="units",
-    categories=None, segments=None, regions=None, **lever_pcts,
+    categories=None, segments=None, regions=None, as_of_date=DEFAULT_AS_OF, **lever_pcts,
 ) -> DataFrame:
     """Forecast P&L by month under the chosen overhead basis."""
-    _, simulated = _two_runs(spark, root, model_type, horizon_months, levers, categories, segments, regions, lever_pcts)
+    _, simulated = _two_runs(
+        spark, root, model_type, horizon_months, levers, categories, segments, regions, as_of_date, lever_pcts
+    )
     return forecast.profit_timeline(simulated, basis)
 
 
 # ---------------------------------------------------------------- loading
 
 def load_star_schema(
-    spark: SparkSession, root: str, target: str | None = None, as_of_date=quality.DEFAULT_AS_OF,
+    spark: SparkSession, root: str, target: str | None = None, as_of_date=DEFAULT_AS_OF,
     enforce: bool = True,
 ) -> DataFrame:
     """Publish every raw table under ``target`` and run the load gate (see :mod:`marginlens.plans.load`)."""

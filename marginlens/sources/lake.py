@@ -29,13 +29,12 @@ def address(root: str) -> str:
 class Lake:
     """Raw tables under ``root`` (``<root>/<table>.parquet``) plus shared derived frames."""
 
-    def __init__(self, spark: SparkSession, root: str, persist: bool = True, line_margin_table: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, persist: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.persist = persist
-        # a published wide line-margin table (month-partitioned) to read instead of rebuilding it
-        self.line_margin_table = line_margin_table
         self._frames: dict[str, DataFrame] = {}
+        self._recent: list[str] = []  # names of parameterised frames, latest last
         # fitted models and other non-DataFrame results shared by a session
         self.artifacts: dict[str, object] = {}
         self._files: int | None = self._file_state()
@@ -50,13 +49,18 @@ class Lake:
             _OPEN[key] = lake
         return lake
 
-    def use_line_margin_table(self, path: str) -> "Lake":
-        """Serve line-margin reports from the published wide table at ``path`` from now on."""
-        self.line_margin_table = path
-        frame = self._frames.pop("line_margin_wide", None)
-        if frame is not None:
-            frame.unpersist()
-        return self
+    def replace(self, name: str, frame: DataFrame) -> DataFrame:
+        """Serve ``frame`` under ``name`` from now on."""
+        old = self._frames.pop(name, None)
+        if old is not None:
+            old.unpersist()
+        self._frames[name] = frame
+        return frame
+
+    @property
+    def state(self) -> str:
+        """Names the raw files as they were when last looked at; changes with them."""
+        return str(self._files)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -77,6 +81,19 @@ class Lake:
             self._frames[name] = frame
         return frame
 
+    def recent(self, name: str, build: Callable[[], DataFrame], keep: int = 12) -> DataFrame:
+        """Like :meth:`derived`, for frames that depend on report parameters: only the last ``keep`` stay stored.
+
+        A frame that is dropped can still be read; Spark then computes it again.
+        """
+        self._recent = [n for n in self._recent if n != name] + [name]
+        frame = self.derived(name, build)
+        while len(self._recent) > keep:
+            old = self._frames.pop(self._recent.pop(0), None)
+            if old is not None:
+                old.unpersist()
+        return frame
+
     def _file_state(self) -> int | None:
         # a listing only: the files' contents are not read
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
@@ -85,11 +102,10 @@ class Lake:
         return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
 
     def refresh(self) -> "Lake":
-        """Drop every derived frame, model and published table in use if the raw files have changed."""
+        """Drop every derived frame and model if the raw files have changed."""
         now = self._file_state()
         if now != self._files:
             self.release()
-            self.line_margin_table = None
             self._files = now
         return self
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens import queries as q
-from marginlens.plans import features, scenario
+from marginlens.plans import features, scenario, variance
 from marginlens.plans import features_sql as sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
@@ -100,3 +100,34 @@ def test_week_label_rule(spark):
     ).select(F.to_date("d").alias("d"))
     got = [r[0] for r in frame.select(monday_week_label("d")).collect()]
     assert got == ["2025-W00", "2025-W00", "2025-W01", "2024-W01"]
+
+
+def feature_row(period, product="P1", units=5.0):
+    return (period, "cat", product, "n", 1.0, 1.0, "S", "R", int(period[:4]), int(period[-2:]), 1, units, 1.0, 0.0, 1.0, 0.0,
+            0.0, None, 0.0, 0.0, 1.0, 0.0, None, None, None, None, None)
+
+
+STRAY = ["2025-08", "2025-09", "2025-10", "2025-11", "2025-12", "2026-09", "2027-02"]
+
+
+def test_stray_future_months_are_no_default(spark):
+    """Months after the as-of date are typing errors: held out with the latest real ones, never an origin."""
+    rows = features.demand_features(spark.createDataFrame([feature_row(p) for p in STRAY], MONTHLY_SCHEMA))
+    split = {r.period: r.split for r in features.train_valid_split(rows).collect()}
+    assert split == {p: "train" if p < "2025-10" else "valid" for p in STRAY}
+    earlier = {r.split for r in features.train_valid_split(rows, "2025-11-30").collect()}
+    assert earlier == {"both"}  # only four real months
+    assert [r.period for r in features.latest_series_state(rows).collect()] == ["2025-12"]
+    assert [r.period for r in features.latest_series_state(rows, as_of_date="2025-09-15").collect()] == ["2025-09"]
+    assert [r.period for r in features.latest_series_state(rows, "2027-02").collect()] == ["2027-02"]
+    assert features.latest_series_state(rows, as_of_date="2020-01-31").count() == 0
+    assert variance.latest_pair(rows) == ("2025-11", "2025-12")
+    assert variance.latest_pair(rows, "2025-08-31") == (None, "2025-08")
+
+
+@pytest.mark.parametrize("noise", [-1e-9, 0.0, 1e-9])
+def test_curve_does_not_depend_on_rounding_noise(spark, noise):
+    fields = spark.createDataFrame([(20000.0 + noise, 1.0, 0.5, 10.0, 0.0)],
+                                   "units double, avg_price_per_unit double, avg_var_cost_per_unit double, "
+                                   "fixed_overhead double, break_even_units double")
+    assert max(r.units for r in scenario.cvp_curve(fields).collect()) == 30000.0

@@ -89,19 +89,24 @@ def test_no_cartesian_or_nested_loop_join(spark, small_dir, fn):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
-def test_reports_from_published_wide_table(spark, small_dir):
+def test_date_filters_read_only_their_months(spark, small_dir):
     from marginlens.functions.filters import ReportFilter
 
     rf = ReportFilter(start_date="2024-04-01", end_date="2024-09-30")
-    before = sorted(tuple(r) for r in q.monthly_trend(spark, small_dir, report_filter=rf).collect())
+    report = q.monthly_trend(spark, small_dir, report_filter=rf)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan and "2024-04" in plan
+    before = sorted(tuple(r) for r in report.collect())
     published = q.publish_line_margin_wide(spark, small_dir)
     assert set(published.columns) >= {"period", "product_name", "customer_name", "rebate_amount_exact"}
-    after_frame = q.monthly_trend(spark, small_dir, report_filter=rf)
-    plan = after_frame._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(period" in plan and "2024-04" in plan
-    after = sorted(tuple(r) for r in after_frame.collect())
+    after = sorted(tuple(r) for r in q.monthly_trend(spark, small_dir, report_filter=rf).collect())
     assert len(after) == len(before) == 6
     for a, b in zip(after, before):
         assert a[0] == b[0] and a[1:] == pytest.approx(b[1:])
-    # later tests go back to the frame built from the raw tables
-    q.lake_of(spark, small_dir).line_margin_table = None
+
+
+def test_results_of_earlier_runs_stay_readable(spark, small_dir):
+    first = q.line_margin(spark, small_dir)
+    second = q.line_margin(spark, small_dir)
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+    assert first.exceptAll(second).count() == 0 and first.count() == second.count() > 0
