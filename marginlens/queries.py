@@ -9,6 +9,7 @@ so serving many reports from one session plans and computes them once.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from marginlens.functions.exprs import DEFAULT_AS_OF
 from marginlens.functions.filters import ReportFilter
 from marginlens.plans import (
-    accruals, coverage, features, forecast, legacy, load, profitability, quality, reports, scenario, semantic, variance,
+    accruals, backtest, coverage, features, forecast, legacy, load, profitability, quality, quantiles, reports, scenario,
+    semantic, variance,
 )
 from marginlens.plans import model as models
 from marginlens.session import shared_dir
@@ -931,6 +933,43 @@ def profit_timeline(
     return forecast.profit_timeline(simulated, basis)
 
 
+def demand_quantile_forecast(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
+    """Low, median and high demand per series for next month, and for the held-out months as proof.
+
+    The forest and its leaves are saved and used again until the data moves on.
+    """
+    lake = lake_of(spark, root).refresh()
+    rows = features.with_split(feature_frame(lake), as_of_date)
+    train = models.training_rows(rows)
+    state = models.data_state(feature_frame(lake), as_of_date)
+    store = model_store(spark, root)
+    leaves = VersionedTable(spark, f"{store.model_path('quantile')}_leaves")
+    # both carry the name of the version, so a forest never meets another forest's leaves
+    entry = leaves.entry(f"{state['data_cutoff_period']}:{state['training_rows']}:{lake.state}")
+    model = store.load(f"quantile_{entry['version']}") if entry else None
+    if model is None:
+        model = models.fit_pipeline(quantiles.pipeline(), train)
+
+        def write(folder: str) -> None:
+            quantiles.leaf_quantiles(model, train).write.parquet(folder)
+            model.write().save(store.model_path(f"quantile_{folder.rsplit('/', 1)[-1]}"))
+
+        leaves.publish(write, f"{state['data_cutoff_period']}:{state['training_rows']}:{lake.state}")
+    latest = features.latest_series_state(feature_frame(lake), as_of_date=as_of_date)
+    ahead = forecast.month_ahead(forecast.origin_state(latest), 1)
+    return quantiles.quantile_forecast(model, leaves.latest(), models.validation_rows(rows), ahead)
+
+
+def forecast_accuracy_by_horizon(
+    spark: SparkSession, root: str, horizon_months: int = 6, as_of_date=DEFAULT_AS_OF,
+    origins: Sequence[str] | None = None, model_type: str = "gbt",
+) -> DataFrame:
+    """Error of the recursive forecast per step ahead, measured from past origins."""
+    monthly = monthly_demand_frame(lake_of(spark, root))
+    chosen = backtest.default_origins(monthly, horizon_months, as_of_date) if origins is None else origins
+    return backtest.forecast_accuracy(monthly, chosen, horizon_months, model_type)
+
+
 # ---------------------------------------------------------------- loading
 
 def load_star_schema(
