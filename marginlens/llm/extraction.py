@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from marginlens.llm.common import checkpointed, small
 
 # A comment, an element whose content is no text, or a tag (quoted attribute values may hold ">").
-# Longer values (embedded images) hold neither sign, so the last part takes them.
-ATTRIBUTES = r"""(?>[^<>"']+|"[^"]{0,9999}"|'[^']{0,9999}')*+[^<>]*"""
+ATTRIBUTES = r"""(?>[^<>"']+|"[^"]*"|'[^']*')*+[^<>]*"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|object|textarea|select|title|math)\b"
+    r"|<(script|style|template|noscript|svg|iframe|object|textarea|select|title|annotation)\b"
     rf"{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})>"
-    r"|<[!?/][^>]*>",
+    r"|<[!?/][^>]*>"
+    r"|<[a-zA-Z][^<>]*>",  # a tag with a quote that never ends
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -40,10 +40,15 @@ DIGITS = re.compile(r"\d+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    " strike strong sub sup time tt u var wbr"
+    # formulas
+    " math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover"
+    " munderover mmultiscripts mtable mtr mtd semantics".split()
 )
 # Elements that never belong to an article's text.
 ASIDE = frozenset("nav header footer aside form button dialog menu head fieldset".split())
+# These may also enclose the whole page, article included.
+WRAPPERS = frozenset("form fieldset".split())
 # Words in class, id or role that mark the same parts in pages built from plain containers.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
@@ -52,6 +57,16 @@ FURNITURE = frozenset(
     " promo promoted promotion recommended related replies reply responses search share sharing sidebar signup social"
     " sponsor sponsored subscribe subscription toc toolbar topbar widget widgets".split()
 )
+# Of these, words that often describe an article's subject, as in "share-price": they count only at the end of a name
+# or before a word for a piece of a page.
+SUBJECTS = frozenset(
+    "ad ads alert alerts form forms menu notice notices promotion related response responses search share social".split()
+)
+PIECES = frozenset(
+    "area bar block body box button buttons container content group icon icons inner item items links list panel section"
+    " slot tools unit widget wrap wrapper 0".split()
+)
+REMARKS = frozenset("comment comments disqus replies reply response responses".split())
 # First parts of names that speak about another element, as in "with-sidebar".
 ABOUT = frozenset("has with without no".split())
 # Containers that enclose an article, by element or class word.
@@ -71,13 +86,18 @@ MAX_DEPTH = 400  # paths grow no longer from here on
 
 
 class Container:
-    """An open element: its path, whether it is furniture, the text it holds, and the container its own text counts for."""
+    """An element: its path, what its tag and names say about it, and the text it holds.
+
+    ``mark`` is 0 for a part of the page proper, 1 for furniture by tag, 2 by name and 3
+    for reader comments.  Text counts for ``holder``, the container around paragraphs.
+    """
 
-    __slots__ = ("tag", "path", "out", "holder", "text", "links", "blocks", "carried")
+    __slots__ = ("tag", "path", "mark", "parent", "holder", "whole", "out", "text", "links", "blocks", "carried")
 
-    def __init__(self, tag: str, path: str, out: bool, parent: Container | None = None) -> None:
-        self.tag, self.path, self.out = tag, path, out
+    def __init__(self, tag: str, path: str, mark: int, parent: Container | None = None) -> None:
+        self.tag, self.path, self.mark, self.parent = tag, path, mark, parent
         self.holder: Container = parent.holder if parent and tag in PARTS else self
+        self.whole = self.out = False
         self.text = self.links = self.blocks = 0
         self.carried = 0.0  # scores of the containers in it
 
@@ -91,53 +111,93 @@ def labels(attributes: str) -> list[str]:
     return found
 
 
-def is_furniture(tag: str, names: list[str]) -> bool:
+def furniture(tag: str, names: list[str]) -> int:
+    """The mark of an element by its tag, and by the words of its class, id and role."""
     if tag in ASIDE:
-        return True
-    split = [re.split(r"[-_]+", name) for name in names]
-    parts = {part for name in split if name[0] not in ABOUT for part in name}
-    return tag not in ("body", "html", "article", "main") and bool(parts & FURNITURE)
+        return 2 if tag in WRAPPERS else 1
+    if tag in ("body", "html", "article", "main"):
+        return 0
+    found = set()
+    for name in names:
+        parts = re.split(r"[-_]+", name)
+        if parts[0] not in ABOUT:
+            found |= {p for i, p in enumerate(parts) if p in FURNITURE and (p not in SUBJECTS or PIECES.issuperset(parts[i + 1 :]))}
+    return 3 if found & REMARKS else 2 if found else 0
+
+
+def settle(elements: list[Container], blocks: list[tuple[Container, str, int]]) -> None:
+    """Decide which elements are furniture.
+
+    A marked element around an ``article`` or ``main`` is a wrapper of the page, and so
+    is one outside which next to no text would be left (for reader comments: none at
+    all).  Wrappers lose their mark; what lies in them is judged by itself.
+    """
+    for element in elements:
+        if element.tag in ("article", "main") and not element.mark:
+            up = element.parent
+            while up is not None and not up.whole:
+                up.whole = True
+                up = up.parent
+    for element in elements:
+        if element.whole and element.mark > 1:
+            element.mark = 0
+    while True:
+        outer: dict[Container, Container | None] = {}  # the outermost marked element around each
+        depth: dict[Container, int] = {}
+        for element in elements:  # parents come first
+            above = outer[element.parent] if element.parent else None
+            outer[element] = above or (element if element.mark else None)
+            depth[element] = (depth[element.parent] if element.parent else 0) + (element.mark > 0)
+        free, inside = 0, Counter()
+        for element, text, links in blocks:
+            if not depth[element]:
+                free += len(text) - links
+            elif depth[element] == 1 and outer[element].mark > 1:
+                inside[outer[element]] += len(text) - links
+        # a wrapper may hold nothing but further marked elements
+        nested = {outer[e] for e, _, _ in blocks if outer[e] and outer[e].mark > 1 and outer[e] is not e}
+        best = max(inside or nested, key=lambda e: inside[e], default=None)
+        if best is None or free * 4 >= max(inside[best], 1) or (best.mark == 3 and free > 0):
+            break
+        best.mark = 0
+    for element in elements:
+        element.out = element.mark > 0 or (element.parent is not None and element.parent.out)
 
 
 def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
     """A page's text blocks with the path of the container each lies in, and the containers' scores by path.
 
-    Furniture is left out.  Unclosed elements end where their parent does.
+    Furniture and hidden elements are left out.  Unclosed elements end where their parent does.
     """
-    blocks: list[tuple[str, str]] = []
-    scores: dict[str, float] = {}
-    stack = [Container("", "", False)]
+    root = Container("", "", 0)
+    stack, elements = [root], [root]
+    blocks: list[tuple[Container, str, int]] = []
     still_open: Counter[str] = Counter()
     pending: list[str] = []
     linked = 0
     in_link = 0
+    muted: tuple[str, int] | None = None  # a hidden inline element, and the depth at which it began
+    nested = 0
 
     def flush() -> None:
         nonlocal linked
         if pending:
             text = SPACE.sub(" ", unescape("".join(pending))).strip()
-            if text and not stack[-1].out:
-                holder = stack[-1].holder
-                blocks.append((stack[-1].path, text))
-                holder.text += len(text)
-                holder.links += min(linked, len(text))
-                holder.blocks += 1
+            if text:
+                blocks.append((stack[-1], text, min(linked, len(text))))
             pending.clear()
         linked = 0
 
     def close() -> None:
+        nonlocal muted
         flush()
-        done = stack.pop()
-        still_open[done.tag] -= 1
-        if (done.text or done.carried) and not done.out:
-            # text that is not link text counts; paragraphs rather than snippets make an article
-            score = (done.text - 2 * done.links) * (1 + min(done.blocks, 10) / 10) + done.carried / 2
-            scores[done.path] = max(scores.get(done.path, 0.0), score)
-            stack[-1].carried += score
+        still_open[stack.pop().tag] -= 1
+        if muted and len(stack) < muted[1]:
+            muted = None
 
     at = 0
     for match in TOKEN.finditer(html):
-        if match.start() > at:
+        if match.start() > at and not muted:
             raw = html[at : match.start()]
             pending.append(raw)
             if in_link:
@@ -150,12 +210,15 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
         if tag in INLINE:
             if tag == "a":
                 in_link = 0 if match[2] else 1
-            elif tag == "br":
+            elif tag == "br" and not muted:
                 pending.append(" ")
-            if not (HIDDEN.search(match[4]) if match[4] else None):
-                continue
-            if match[2] or tag in VOID:
-                continue
+            if muted:
+                if tag == muted[0]:
+                    nested += -1 if match[2] else 1
+                    muted = muted if nested else None
+            elif match[4] and not match[2] and tag not in VOID and HIDDEN.search(match[4]) and not match[4].endswith("/"):
+                muted, nested = (tag, len(stack)), 1
+            continue
         flush()
         if match[2]:
             if still_open[tag] > 0:
@@ -170,20 +233,38 @@ def read(html: str) -> tuple[list[tuple[str, str]], dict[str, float]]:
         while len(stack) > 1 and stack[-1].tag in CLOSES.get(tag, ()):
             close()
         names = labels(match[4]) if match[4] else []
-        out = stack[-1].out or is_furniture(tag, names) or bool(match[4] and HIDDEN.search(match[4]))
+        hidden = bool(muted or (match[4] and HIDDEN.search(match[4])))
         path = stack[-1].path
         if len(stack) < MAX_DEPTH:
             path += "/" + tag + "".join(f".{n}" for n in sorted(set(names)))
-        stack.append(Container(tag, path, out, stack[-1]))
+        stack.append(Container(tag, path, 1 if hidden else furniture(tag, names), stack[-1]))
+        elements.append(stack[-1])
         still_open[tag] += 1
-    pending.append(html[at:])
+    if not muted:
+        pending.append(html[at:])
     flush()
-    while len(stack) > 1:
-        close()
-    root = stack[0]  # text outside any element
-    if root.text:
-        scores[""] = (root.text - 2 * root.links) * (1 + min(root.blocks, 10) / 10) + root.carried / 2
-    return blocks, scores
+    settle(elements, blocks)
+    return [(e.path, text) for e, text, _ in blocks if not e.out], score(elements, blocks)
+
+
+def score(elements: list[Container], blocks: list[tuple[Container, str, int]]) -> dict[str, float]:
+    """The score of each path: its best container's."""
+    for element, text, links in blocks:
+        if not element.out:
+            element.holder.text += len(text)
+            element.holder.links += links
+            element.holder.blocks += 1
+    scores: dict[str, float] = {}
+    for element in reversed(elements):  # what lies in an element comes before it
+        if (element.text or element.carried) and not element.out:
+            # text that is not link text counts; paragraphs rather than snippets make an article
+            own = (element.text - 2 * element.links) * (1 + min(element.blocks, 10) / 10) + element.carried / 2
+            scores[element.path] = max(scores.get(element.path, own), own)
+            if element.parent:
+                element.parent.carried += own
+    if not elements[0].text:  # no text outside any element
+        scores.pop("", None)
+    return scores
 
 
 def vote(scores: dict[str, float]) -> str | None:
