@@ -27,10 +27,8 @@ from marginlens.llm.common import checkpointed
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 ONE_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
-STRIPE = pa.schema([
-    ("lang", pa.string()), ("prefix", pa.string()), ("part", pa.int32()),
-    ("next", pa.list_(pa.string())), ("count", pa.list_(pa.int64())),
-])
+# a stripe lists its words and their counts, each with spaces between, which takes half the room of arrays
+STRIPE = pa.schema([(name, pa.int32() if name == "part" else pa.string()) for name in ("lang", "prefix", "part", "next", "count")])
 FILTER_BITS = 25  # the filter of frequent phrases takes 2**25 bits, 4 MB, at every size of the corpus
 TOKENS_AT_ONCE = 1 << 22
 PARTS = 64  # stripes of very common prefixes are merged in this many parts
@@ -52,7 +50,6 @@ def phrase_slots(words: list[np.ndarray]) -> np.ndarray:
 class Frequent:
     """Which phrases may be frequent (a filter that never misses one) and which words begin many phrases."""
 
-    size: int
     bits: np.ndarray
     common: set[tuple[str, str]]
 
@@ -62,10 +59,10 @@ class Frequent:
 
 
 class Counter:
-    """Collects the words of a task's texts by language and turns them into stripes."""
+    """Collects the words of a task's texts by language and turns them into stripes of prefixes of ``length`` words."""
 
-    def __init__(self, lengths: list[int], frequent: Frequent | None) -> None:
-        self.lengths, self.frequent = lengths, frequent
+    def __init__(self, length: int, frequent: Frequent | None) -> None:
+        self.length, self.frequent = length, frequent
         self.clear()
 
     def clear(self) -> None:
@@ -93,18 +90,20 @@ class Counter:
             common = np.zeros(len(self.ids), dtype=bool)
             if self.frequent:
                 common[[self.ids[w.encode()] for at, w in self.frequent.common if at == lang and w.encode() in self.ids]] = True
-            for length in self.lengths:
-                yield from self.of_length(lang, row, length, words, seeds, common)
+            yield from self.of_language(lang, row, words, seeds, common)
         self.clear()
 
-    def of_length(self, lang, row, length, words, seeds, common) -> Iterator[pa.RecordBatch]:
-        """Stripes of the prefixes of ``length`` words."""
+    def of_language(
+        self, lang: str, row: np.ndarray, words: pa.Array, seeds: np.ndarray, common: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """The stripes of one language; ``row`` holds the numbers of its words, ``seeds`` and ``common`` go by number."""
+        length = self.length
         starts = np.flatnonzero(row[: len(row) - length])
         for k in range(1, length + 1):
             starts = starts[row[starts + k] > 0]
-        if self.frequent:  # every part as long as the phrases in the filter must pass it
-            for k in range(length + 2 - self.frequent.size):
-                starts = starts[self.frequent([seeds[row[starts + k + j]] for j in range(self.frequent.size)])]
+        if self.frequent:  # both the prefix and the phrase without its first word must be frequent
+            for k in (0, 1):
+                starts = starts[self.frequent([seeds[row[starts + k + j]] for j in range(length)])]
         if not len(starts):
             return
         prefix = np.zeros(len(starts), dtype=np.int64)
@@ -120,18 +119,18 @@ class Counter:
         texts = [words.take(pa.array(row[at[new] + k])) for k in range(length)]
         joined = pc.binary_join_element_wise(*texts, " ") if texts else pa.array([""] * len(new))
         offsets = pa.array(np.append(new, len(after)).astype(np.int32))
+        listed = [pa.ListArray.from_arrays(offsets, a) for a in (words.take(pa.array(after)), pa.array(count).cast(pa.string()))]
         yield pa.RecordBatch.from_arrays([
-            pa.array([lang] * len(new)), joined, pa.array(part[new]),
-            pa.ListArray.from_arrays(offsets, words.take(pa.array(after))), pa.ListArray.from_arrays(offsets, pa.array(count)),
+            pa.array([lang] * len(new)), joined, pa.array(part[new]), *(pc.binary_join(a, " ") for a in listed),
         ], schema=STRIPE)
 
 
-def stripes(documents: DataFrame, lengths: list[int], frequent: Frequent | None = None) -> DataFrame:
-    """``lang``, ``prefix``, ``next`` and ``count`` for prefixes of the given numbers of words, merged over all texts."""
+def stripes(documents: DataFrame, length: int, frequent: Frequent | None = None) -> DataFrame:
+    """``lang``, ``prefix``, ``next`` and ``count`` for prefixes of ``length`` words, merged over all texts."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(lengths, shared.value)
+        counter = Counter(length, shared.value)
         for batch in batches:
             langs, texts = batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())
             for lang, text in zip(langs, texts, strict=True):
@@ -141,10 +140,11 @@ def stripes(documents: DataFrame, lengths: list[int], frequent: Frequent | None
         yield from counter.stripes()
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.length("text") > 0)
-    sent = rows.mapInArrow(run, "lang string, prefix string, part int, next array<string>, count array<long>")
+    sent = rows.mapInArrow(run, "lang string, prefix string, part int, next string, count string")
     # all parts of a stripe with the same word meet in one task, so merging needs no second shuffle
-    entries = sent.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "count")))
-    return entries.groupBy("lang", "prefix", "part", "next").agg(F.sum("count").alias("count")).drop("part")
+    entries = F.arrays_zip(F.split("next", " ").alias("next"), F.split("count", " ").alias("count"))
+    entries = sent.repartition("lang", "prefix", "part").select("lang", "prefix", "part", F.inline(entries))
+    return entries.groupBy("lang", "prefix", "part", "next").agg(F.sum(F.col("count").cast("long")).alias("count")).drop("part")
 
 
 def phrases_of(merged: DataFrame) -> DataFrame:
@@ -153,8 +153,8 @@ def phrases_of(merged: DataFrame) -> DataFrame:
     return merged.select("lang", "prefix", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("size"), "count")
 
 
-def filter_of(phrases: DataFrame, size: int, common: set[tuple[str, str]]) -> Frequent:
-    """A filter that passes all ``phrases``, each of ``size`` words."""
+def filter_of(phrases: DataFrame, common: set[tuple[str, str]]) -> Frequent:
+    """A filter that passes all ``phrases``, which have equally many words."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,23 +168,21 @@ def filter_of(phrases: DataFrame, size: int, common: set[tuple[str, str]]) -> Fr
     words = places.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas()
     bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
     bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    return Frequent(size, bits.view(np.uint64), common)
+    return Frequent(bits.view(np.uint64), common)
 
 
 def frequent_phrases(documents: DataFrame, least: int, longest: int = 4) -> tuple[DataFrame, DataFrame]:
     """(phrases, totals): phrases of up to ``longest`` words that occur at least ``least`` times, and words by language."""
-    words = checkpointed(stripes(documents, [0]))
+    words = checkpointed(stripes(documents, 0))
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     every = words.agg(F.sum("count")).first()[0] or 0
     # at most 1000 words make up a thousandth of the text each; their stripes are long and merged in parts
     common = {(r["lang"], r["next"]) for r in words.where(F.col("count") * 1000 >= max(every, 1)).collect()}
-    singles = phrases_of(words.where(F.col("count") >= least))
-    pairs = stripes(documents, [1], filter_of(singles, 1, common)).where(F.col("count") >= least)
-    pairs = checkpointed(phrases_of(pairs))
-    found = singles.union(pairs)
-    if longest > 2:
-        longer = stripes(documents, list(range(2, longest)), filter_of(pairs, 2, common)).where(F.col("count") >= least)
-        found = found.union(checkpointed(phrases_of(longer)))
+    found = last = phrases_of(words.where(F.col("count") >= least))
+    for length in range(1, longest):
+        merged = stripes(documents, length, filter_of(last, common)).where(F.col("count") >= least)
+        last = checkpointed(phrases_of(merged))
+        found = found.union(last)
     return found, totals
 
 

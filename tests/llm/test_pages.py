@@ -19,7 +19,7 @@ FORMS = {
         f'<a href="#">Skip</a><div id="post-and-comments"><p>{LONG}</p><div class="comments"><p>Nice!</p></div></div>', LONG
     ),
     "form around the page": (f'<form><div class="menu">Menu</div><div><p>{LONG}</p><input></div></form>', LONG),
-    "article inside a marked wrapper": (f'<p>{LONG}</p><div class="widget"><article><p>Told here.</p></article></div>', "Told here."),
+    "article inside a marked wrapper": (f'<p>{LONG}</p><div class="widget"><article><p>Told here.</p></article></div>', f"{LONG}\n\nTold here."),
     "subject like a share price": (
         f'<article><p>{LONG}</p><p class="share-price">Up 5 %</p><div class="share-buttons">Tweet</div></article>', f"{LONG}\n\nUp 5 %"
     ),

@@ -69,7 +69,7 @@ def test_other_limits(spark):
 
 
 def test_stripes_sent_in_several_goes_hold_the_same_counts():
-    one, two = phrases.Counter([1], None), phrases.Counter([1], None)
+    one, two = phrases.Counter(1, None), phrases.Counter(1, None)
     texts = [text.encode() for text, _ in made_rows(3) if text]
     totals = []
     for counter, step in ((one, len(texts)), (two, 7)):
@@ -78,8 +78,8 @@ def test_stripes_sent_in_several_goes_hold_the_same_counts():
             for text in texts[i : i + step]:
                 counter.add("en", text)
             for stripe in [r for b in counter.stripes() for r in b.to_pylist()]:
-                for word, count in zip(stripe["next"], stripe["count"], strict=True):
-                    total[stripe["prefix"], word] += count
+                for word, count in zip(stripe["next"].split(" "), stripe["count"].split(" "), strict=True):
+                    total[stripe["prefix"], word] += int(count)
         totals.append(total)
     assert totals[0] == totals[1]
 
