@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.exprs import pct, period_key
+from marginlens.functions.exprs import pct, period_key, ratio, sum_or_zero
 
 WATERFALL = [
     "gross_sales", "discounts", "returns", "net_sales", "material_cost", "labor_cost", "gross_profit",
@@ -118,3 +118,45 @@ def profit_actions(customers: DataFrame, products: DataFrame) -> DataFrame:
         pct(F.col("shortfall"), "net_revenue").alias("shortfall_pct"), "depends_on_basis",
         F.lit("pending").alias("status"),
     )
+
+
+def customer_net_margin(
+    customer_profitability: DataFrame, lines: DataFrame, cost_lines: DataFrame, overhead_pools: DataFrame
+) -> DataFrame:
+    """Per customer, contribution less the plant overhead that its orders caused, under both allocation bases.
+
+    Each cost row bears its share of the pool of its plant and production month.  Only
+    cost rows of a customer's own lines count for it; what others bear stays with
+    the plant.  Scrap cost is part of contribution already and only shown.
+    """
+    place = ["plant_id", "period"]
+    hours = F.coalesce(F.col("machine_hours"), F.lit(0.0))
+    costs = cost_lines.select(
+        "transaction_id", "plant_id", period_key("production_date").alias("period"),
+        F.col("units_produced").cast("double").alias("units"), hours.alias("hours"),
+        ((F.col("material_cost") + F.col("labor_cost")).cast("double") * F.col("scrap_rate").cast("double")).alias("scrap"),
+    )
+    pools = overhead_pools.groupBy("plant_id", period_key("month").alias("period")).agg(
+        F.sum("overhead_pool_usd").cast("double").alias("pool")
+    )
+    # a pool's rate per unit and per hour: one row per plant and month
+    rates = costs.groupBy(*place).agg(F.sum("units").alias("all_units"), F.sum("hours").alias("all_hours")).join(pools, place)
+    rates = rates.select(
+        *place,
+        F.coalesce(ratio("pool", "all_units"), F.lit(0.0)).alias("per_unit"),
+        F.coalesce(ratio("pool", "all_hours"), F.lit(0.0)).alias("per_hour"),
+    )
+    borne = lines.select("transaction_id", "customer_id").join(costs, "transaction_id").join(rates, place, "left")
+    sums = borne.groupBy("customer_id").agg(
+        sum_or_zero("scrap").alias("scrap_cost"),
+        sum_or_zero(F.col("units") * F.col("per_unit")).alias("oh_units"),
+        sum_or_zero(F.col("hours") * F.col("per_hour")).alias("oh_hours"),
+    )
+    own = customer_profitability.select("customer_id", "net_revenue", "contribution").join(sums, "customer_id", "left")
+    own = own.fillna(0.0, ["scrap_cost", "oh_units", "oh_hours"])
+    own = own.withColumns({f"net_margin_{b}": F.col("contribution") - F.col(f"oh_{b}") for b in ("units", "hours")})
+    return own.select(
+        "customer_id", "net_revenue", "contribution", "scrap_cost", "oh_units", "oh_hours", "net_margin_units",
+        "net_margin_hours", pct("net_margin_units", "net_revenue").alias("net_margin_pct_units"),
+        pct("net_margin_hours", "net_revenue").alias("net_margin_pct_hours"),
+    )

@@ -25,9 +25,9 @@ BREAK_EVEN_MIN_MARGIN = 0.001
 
 @dataclass(frozen=True)
 class Levers:
-    """Commercial and cost levers, all in percent."""
+    """Commercial and cost levers, all in percent; the price change may also be a column."""
 
-    price_delta_pct: float = 0.0
+    price_delta_pct: float | Column = 0.0
     discount_delta_pct: float = 0.0
     demand_shock_pct: float = 0.0
     material_inflation_pct: float = 0.0

@@ -14,17 +14,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 from marginlens.functions.exprs import DEFAULT_AS_OF
 from marginlens.functions.filters import ReportFilter
 from marginlens.plans import (
-    accruals, backtest, coverage, features, forecast, legacy, load, profitability, quality, quantiles, reports, scenario,
-    semantic, variance,
+    accruals, backtest, coverage, features, forecast, legacy, load, profitability, quality, quantiles, quarantine, reports,
+    scenario, semantic, variance,
 )
 from marginlens.plans import model as models
 from marginlens.session import shared_dir
 from marginlens.sources.lake import Lake, address
-from marginlens.sources.schemas import RAW_SCHEMAS, REPORT_SCHEMAS
+from marginlens.sources.schemas import RAW_SCHEMAS, REPORT_SCHEMAS, schema_of
 from marginlens.sources.versions import VersionedTable
 
 
@@ -551,6 +552,14 @@ def profit_actions(spark: SparkSession, root: str) -> DataFrame:
     return profitability.profit_actions(customer_profitability(spark, root), sku_net_margin_by_basis(spark, root))
 
 
+def customer_net_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Contribution per customer less the plant overhead its orders caused, under both allocation bases."""
+    lake = lake_of(spark, root)
+    return profitability.customer_net_margin(
+        _customer_profitability(lake), wide_line_margin(lake), lake.cost_lines, lake.overhead_pools
+    )
+
+
 def keyword_coverage(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Findings covered and weight earned by every written report.
 
@@ -960,6 +969,14 @@ def demand_quantile_forecast(spark: SparkSession, root: str, as_of_date=DEFAULT_
     return quantiles.quantile_forecast(model, leaves.latest(), models.validation_rows(rows), ahead)
 
 
+def best_price_change(
+    spark: SparkSession, root: str, model_type: str = "gbt", horizon_months: int = 6, as_of_date=DEFAULT_AS_OF
+) -> DataFrame:
+    """Per product, the price change between -20 % and +20 % that earns the most forecast gross profit."""
+    latest = latest_series_state(spark, root, as_of_date=as_of_date)
+    return forecast.best_price_change(_trained(spark, root, model_type)[0], latest, horizon_months)
+
+
 def forecast_accuracy_by_horizon(
     spark: SparkSession, root: str, horizon_months: int = 6, as_of_date=DEFAULT_AS_OF,
     origins: Sequence[str] | None = None, model_type: str = "gbt",
@@ -981,5 +998,45 @@ def load_star_schema(
     return load.load_star_schema(spark, root, destination, as_of_date, enforce)
 
 
+def quarantine_load(
+    spark: SparkSession, root: str, target: str | None = None, as_of_date=DEFAULT_AS_OF
+) -> DataFrame:
+    """Load invoice and cost lines with violating rows set aside, and report each with its reasons.
+
+    Both tables are written whole, with the columns ``reasons`` and ``accepted``, and
+    partitioned by the latter, as a new version of the load at ``target`` (default: under
+    the session's shared folder).  If an assertion of the load gate still fails on the accepted rows,
+    the run fails after writing.
+    """
+    lake = lake_of(spark, root)
+    names = ("cost_lines", "invoice_lines")
+
+    def judged(folder: str, name: str) -> DataFrame:
+        schema = schema_of(name).add("reasons", ArrayType(StringType())).add("accepted", BooleanType())
+        return spark.read.schema(schema).parquet(f"{folder}/{name}")
+
+    def accepted(folder: str, name: str) -> DataFrame:
+        return judged(folder, name).where("accepted").drop("accepted", "reasons")
+
+    def write(folder: str) -> None:
+        def store(name: str, judged: DataFrame) -> DataFrame:
+            judged = judged.withColumn("accepted", F.size("reasons") == 0)
+            judged.write.partitionBy("accepted").parquet(f"{folder}/{name}")
+            return accepted(folder, name)
+
+        costs = store("cost_lines", quarantine.judge_cost_lines(lake.cost_lines, as_of_date))
+        store("invoice_lines", quarantine.judge_invoice_lines(
+            lake.invoice_lines, lake.products, lake.accounts, costs, as_of_date
+        ))
+
+    table = VersionedTable(spark, target or published_path(spark, root, "quarantine_load"))
+    folder = table.publish_folder(write, lake.state)
+    quality.enforce_gate(quality.dq_assertions(
+        accepted(folder, "invoice_lines"), accepted(folder, "cost_lines"), lake.products, lake.accounts, lake.overhead_pools,
+        lake.opex_entries, lake.budgets, as_of_date,
+    ))
+    return quarantine.summary({name: judged(folder, name).where("NOT accepted") for name in names})
+
+
 def _key(root: str) -> str:
     return hashlib.sha1(address(root).encode()).hexdigest()[:12]

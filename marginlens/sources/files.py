@@ -6,8 +6,11 @@ import os
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from marginlens.sources.schemas import RAW_SCHEMAS, schema_of
+from marginlens.sources.versions import VersionedTable
 
 
 def stored(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -42,6 +45,43 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reader.option("inferSchema", True).csv(path)
 
 
+def read_csv_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A headed CSV file or folder of raw table ``name``, malformed records included.
+
+    A record is malformed if it has too many or too few fields, or a value that is not
+    of its column's declared type.  Its line as it came is in ``malformed_record``, which
+    is null in good rows; ``source_file`` names the file of every row.  Save the frame
+    before reading the malformed records alone: Spark does not parse for one column.
+    """
+    schema = StructType([*schema_of(name).fields, StructField("malformed_record", StringType())])
+    read = (
+        spark.read.schema(schema).option("header", True)
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed_record")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
+    return read.csv(path).select("*", F.col("_metadata.file_path").alias("source_file"))
+
+
+def load_csv_checked(spark: SparkSession, path: str, name: str, target: str, most_malformed: float = 0.01) -> DataFrame:
+    """Write a CSV table to ``target`` with malformed records set aside; return the good rows.
+
+    All records are written as one new version of the table, partitioned by ``malformed``,
+    so each is parsed once.  If more than a share of ``most_malformed`` is malformed, the
+    file is broken as a whole: the load fails and the version does not count.
+    """
+    table = VersionedTable(spark, target)
+
+    def write(folder: str) -> None:
+        rows = read_csv_checked(spark, path, name).withColumn("malformed", F.col("malformed_record").isNotNull())
+        rows.write.partitionBy("malformed").parquet(folder)
+        lost, n = spark.read.schema("malformed boolean").parquet(folder).select(F.count_if("malformed"), F.count(F.lit(1))).first()
+        if lost > most_malformed * n:
+            raise ValueError(f"{lost} of {n} records of {name} are malformed; they are listed in {folder}")
+
+    written = spark.read.schema(schema_of(name).add("malformed", BooleanType())).parquet(table.publish_folder(write))
+    return written.where("NOT malformed").drop("malformed")
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every ``<name>.csv`` in ``folder`` as a table named by its lower-case file stem."""
     tables = {}

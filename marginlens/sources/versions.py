@@ -45,18 +45,27 @@ class VersionedTable:
             known = known.where(F.col("state") == state)
         return known.orderBy(F.desc("published_at"), F.desc("version")).first()
 
+    def folder(self, state: str | None = None) -> str | None:
+        """Where the latest version (of ``state``) lies, if there is one."""
+        entry = self.entry(state)
+        return f"{self.path}/{entry['version']}" if entry else None
+
     def latest(self, state: str | None = None) -> DataFrame | None:
         """The rows of the latest version (of ``state``), if there is one."""
-        entry = self.entry(state)
-        return self.spark.read.parquet(f"{self.path}/{entry['version']}") if entry else None
+        folder = self.folder(state)
+        return self.spark.read.parquet(folder) if folder else None
 
-    def publish(self, write: Callable[[str], None], state: str = "") -> DataFrame:
-        """Let ``write`` fill a new folder, make it the latest version, and return its rows."""
+    def publish_folder(self, write: Callable[[str], None], state: str = "") -> str:
+        """Let ``write`` fill a new folder, with one table or several, and make it the latest version."""
         version = f"version-{uuid.uuid4().hex}"
         write(f"{self.path}/{version}")
         row = (version, dt.datetime.now(dt.timezone.utc), state)
         self.spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
-        return self.spark.read.parquet(f"{self.path}/{version}")
+        return f"{self.path}/{version}"
+
+    def publish(self, write: Callable[[str], None], state: str = "") -> DataFrame:
+        """Like :meth:`publish_folder`, for a single table; returns its rows."""
+        return self.spark.read.parquet(self.publish_folder(write, state))
 
     def history(self) -> DataFrame:
         """The rows of all versions, each with ``published_at`` and ``state`` of its version."""
