@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for customer net margin and the quarantine load, used by the tests."""
+"""Reference SQL (DuckDB dialect) for customer net margin, the quarantine load and revenue after close, used by the tests."""
 
 from marginlens.plans.semantic_sql import LINE_MARGIN_CTE
 
@@ -47,3 +47,29 @@ SELECT 'invoice_lines', b.transaction_id, (SELECT count(*) FROM invoice_lines i
        list_sort(list(b.reason))
 FROM bad b GROUP BY b.transaction_id
 """
+
+REVENUE_AFTER_CLOSE_SQL = """
+WITH sales AS (
+  SELECT DISTINCT i.* FROM invoice_lines i
+  WHERE quantity_sold > 0 AND transaction_id = (
+    SELECT min(transaction_id) FROM invoice_lines j WHERE j.quantity_sold > 0 AND j.invoice_line_id = i.invoice_line_id)
+),
+placed AS (
+  SELECT transaction_date AS sold, COALESCE(posting_date, transaction_date) AS known, net_sales_amount AS s, 0 AS r FROM sales
+  UNION ALL
+  SELECT COALESCE((SELECT any_value(transaction_date) FROM sales WHERE sales.transaction_id || '-R' = b.transaction_id),
+                  transaction_date), COALESCE(posting_date, transaction_date), 0, net_sales_amount
+  FROM (SELECT DISTINCT * FROM invoice_lines WHERE quantity_sold < 0) b
+),
+m AS (
+  SELECT strftime(sold, '%Y-%m') AS sale_period,
+         greatest(0, datediff('month', date_trunc('month', sold), date_trunc('month', known))) AS months_after,
+         sum(s) AS sales, sum(r) AS returns
+  FROM placed GROUP BY ALL
+)
+SELECT sale_period, CAST(months_after AS INTEGER) AS months_after, sales, returns,
+       sum(sales + returns) OVER (PARTITION BY sale_period ORDER BY months_after) AS known_net,
+       100.0 * CAST(sum(sales + returns) OVER (PARTITION BY sale_period ORDER BY months_after) AS DOUBLE)
+         / NULLIF(CAST(sum(sales + returns) OVER (PARTITION BY sale_period) AS DOUBLE), 0) AS known_pct
+FROM m
+"""

@@ -51,6 +51,10 @@ MARGIN_INPUT_COLUMNS = [
 ]
 
 
+# Raise this when the columns of the wide line margin or their meaning change, so that stored tables are built anew.
+WIDE_LAYOUT = 1
+
+
 def sales_clean(invoice_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Positive-quantity lines, one per invoice_line_id (smallest transaction_id).
 

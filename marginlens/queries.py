@@ -27,6 +27,7 @@ from marginlens.session import shared_dir
 from marginlens.sources.lake import Lake, address
 from marginlens.sources.schemas import RAW_SCHEMAS, REPORT_SCHEMAS, schema_of
 from marginlens.sources.versions import VersionedTable
+from marginlens.streaming import closing
 
 
 def lake_of(spark: SparkSession, root: str) -> Lake:
@@ -50,14 +51,15 @@ def wide_line_margin(lake: Lake) -> DataFrame:
 
 def _stored_line_margin(lake: Lake, path: str | None = None, renew: bool = False) -> DataFrame:
     table = VersionedTable(lake.spark, path or published_path(lake.spark, lake.root, "line_margin_wide"))
-    stored = None if renew else table.latest(lake.state)
+    state = f"{lake.state}:{semantic.WIDE_LAYOUT}"
+    stored = None if renew else table.latest(state)
     if stored is not None:
         return stored
     wide = semantic.line_margin_wide(
         lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments,
         lake.rebate_programs, clean=clean_lines(lake),
     )
-    return table.publish(lambda folder: semantic.write_line_margin(wide, folder), lake.state)
+    return table.publish(lambda folder: semantic.write_line_margin(wide, folder), state)
 
 
 def filtered_lines(lake: Lake, report_filter: ReportFilter | None) -> DataFrame:
@@ -998,6 +1000,18 @@ def load_star_schema(
     return load.load_star_schema(spark, root, destination, as_of_date, enforce)
 
 
+def revenue_after_close(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """How each sales month still changes after it ends, through late postings and returns.
+
+    Invoice lines are read as a stream: each call takes in the files that have landed
+    since the last one (``store`` defaults to a folder under the session's shared one).
+    """
+    lines = closing.store_new_lines(
+        spark, f"{root.rstrip('/')}/invoice_lines.parquet", store or published_path(spark, root, "invoice_stream")
+    )
+    return closing.revenue_after_close(lines)
+
+
 def quarantine_load(
     spark: SparkSession, root: str, target: str | None = None, as_of_date=DEFAULT_AS_OF
 ) -> DataFrame:

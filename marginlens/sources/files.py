@@ -25,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(place)
 
 
+def file_signature(spark: SparkSession, path: str) -> str | None:
+    """Size and time of the file at ``path``, which change when it is replaced; None for a folder."""
+    store, place = stored(spark, path)
+    status = store.getFileStatus(place)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies in a folder; a missing folder is an error."""
     store, place = stored(spark, folder)
