@@ -34,10 +34,11 @@ def branches(messages: DataFrame) -> DataFrame:
     ``messages`` holds ``tree_id``, ``node_id`` (unique in its tree) and
     ``parent_id`` (null for a root).  A message whose parent is missing is a
     root.  Messages that answer each other in a circle have no leaf and are left
-    out.  Returns ``tree_id``, ``leaf_id``, ``node_id`` and ``up``, the steps
+    out, as are those without a tree or an id.  A repeated row counts once here; of
+    several parents the smallest counts.  Returns ``tree_id``, ``leaf_id``, ``node_id`` and ``up``, the steps
     from the leaf.
     """
-    nodes = messages.select("tree_id", "node_id", "parent_id")
+    nodes = messages.groupBy("tree_id", "node_id").agg(F.min("parent_id").alias("parent_id"))
     known = nodes.select("tree_id", F.col("node_id").alias("parent_id"))
     # hop k leads 2**k messages up
     hop = nodes.join(known, ["tree_id", "parent_id"]).select("tree_id", "node_id", F.col("parent_id").alias("above"))

@@ -324,8 +324,7 @@ def extract(pages: DataFrame) -> DataFrame:
         for batch in batches:
             own = [(vote(scores), containers(blocks)) for blocks, scores in (read(html or "") for html in batch["html"])]
             table = pd.DataFrame(own, columns=["path", "held"])
-            table["path_key"] = [None if path is None else path_key(path) for path in table["path"]]
-            table["path_key"] = table["path_key"].astype("Int64")
+            table["path_key"] = pd.array([None if path is None else path_key(path) for path in table["path"]], dtype="Int64")
             yield pd.concat([batch[["host", "key", "key2"]].reset_index(drop=True), table], axis=1).dropna(subset=["path"])
 
     voted = source.select("host", "key", "key2", "html").mapInPandas(

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame
 # Split pattern of byte-level BPE vocabularies; possessive where nothing can be given back.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
+# Too long for the split pattern before a word, which looks for the place to stop by going back.
+LONG_SPACE = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{10000,}+(?=\P{White_Space})")
+
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -40,6 +44,20 @@ def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text.
+
+    Of a run of white space before a word, all but the last character is one part of
+    the text to the encoder.  Very long runs are cut there beforehand, with equal ids.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) > 10_000 else ():
+        parts += [encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"), encoder.encode_ordinary(run[0][:-1])]
+        at = run.end() - 1
+    parts.append(encoder.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts).astype("<u4")
+
+
 class SumOfSquares:
     """Open windows by fill level.  ``add`` and ``close`` return windows that are complete.
 
@@ -153,7 +171,7 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: in
         for batch in batches:
             out: list[tuple] = []
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = np.concatenate([encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), end])
+                ids = np.concatenate([encode(encoder, text or ""), end])
                 for start in range(0, len(ids), size):  # copies, as a view in an open window would hold all ids
                     out += rows(state.add((doc, start, ids[start : start + size].copy(), len(ids))))
                 if len(out) >= 4096:

@@ -12,6 +12,7 @@ sample was.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -88,23 +89,27 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95, block: int = 4096,
     Reads ``vec_id`` and ``embedding``.  Returns one row per row of the input:
     ``vec_id``, ``n_links`` (other rows linked directly) and ``component_id``, the
     smallest vec_id reachable.  Equal vectors are compared once and counted as
-    often as they occur.  Vectors that are null, empty, zero, of another length
-    than most, or hold null or non-finite components have no links.
+    often as they occur.  Vectors that are null, empty, zero, or hold null or
+    non-finite components have no links; vectors of different lengths have none
+    with each other.
     """
-    spark = embeddings.sparkSession
     value = F.col("embedding")
     finite = F.forall(value, lambda x: F.coalesce((F.abs(x) < float("inf")) & ~F.isnan(x), F.lit(False)))
     usable = F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False))
-    rows = embeddings.select("vec_id", "embedding", F.when(usable, F.xxhash64(value)).alias("node"))
-    usual = rows.where("node IS NOT NULL").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.withColumn("node", F.when(F.size("embedding") == (usual["n"] if usual else 0), F.col("node")))
-    points = checkpointed(
-        rows.where("node IS NOT NULL").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies"))
-    )
+    length = F.when(usable, F.size(value)).otherwise(F.lit(0)).alias("length")
+    rows = embeddings.select("vec_id", "embedding", F.when(usable, F.xxhash64(value)).alias("node"), length)
+    lengths = sorted(r["length"] for r in rows.select("length").distinct().collect())
+    alone = rows.where("length = 0").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    parts = [of_one_length(rows.where(F.col("length") == n), cosine, block, most_leaves) for n in lengths if n]
+    return reduce(DataFrame.union, parts, alone) if 0 in lengths or not parts else reduce(DataFrame.union, parts)
+
+
+def of_one_length(rows: DataFrame, cosine: float, block: int, most_leaves: int) -> DataFrame:
+    """:func:`near_vectors` for usable vectors of one length, with a hash of each in ``node``."""
+    spark = rows.sparkSession
+    points = checkpointed(rows.groupBy("node").agg(F.first("embedding").alias("embedding"), F.count(F.lit(1)).alias("copies")))
     leaves = min(most_leaves, points.count() // block + 1)
     sample = points.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(leaves).toPandas()
-    if sample.empty:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     tree = CoverTree(unit_vectors(sample["embedding"]))
     centres = spark.sparkContext.broadcast(tree.centres)
 
@@ -184,5 +189,11 @@ def links(group: pd.DataFrame, cosine: float, step: int = 512) -> pd.DataFrame:
         once = once[u[once] != v[once]]
         forest.link(part[x[once]], second[y[once]])
     linked = np.flatnonzero(count)
-    rows = [(nodes[a], nodes[b], 0) for a, b in forest.kept] + [(nodes[r], None, count[r]) for r in linked]
-    return pd.DataFrame(rows, columns=["a", "b", "links"]).astype({"a": "int64", "b": "Int64", "links": "int64"})
+    kept = np.array(forest.kept, dtype=np.int64).reshape(-1, 2)
+    # node numbers take all 64 bits, so the missing ones must not turn the column into floats
+    other = pd.array([*nodes[kept[:, 1]].tolist(), *[None] * len(linked)], dtype="Int64")
+    return pd.DataFrame({
+        "a": np.concatenate([nodes[kept[:, 0]], nodes[linked]]).astype(np.int64),
+        "b": other,
+        "links": np.concatenate([np.zeros(len(kept), dtype=np.int64), count[linked]]),
+    })
