@@ -87,13 +87,15 @@ def published_path(spark: SparkSession, root: str, name: str) -> str:
 def line_margin(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Line-grain margin from gross sales to contribution, written as a table partitioned by month.
 
-    Every run writes the table anew (default: under the session's shared folder) and
-    returns what it wrote, so month filters prune and results of earlier runs stay
-    readable.  Changed raw files also renew what the session's other reports share.
+    Every run writes the table anew and returns what it wrote, so month filters prune and
+    results of earlier runs stay readable.  By default this is the table that the session's
+    reports read, which has further columns; a table at ``path`` holds these columns only.
     """
+    if path is None:
+        return publish_line_margin_wide(spark, root).select(*semantic.LINE_MARGIN_COLUMNS)
     lake = lake_of(spark, root).refresh()
-    table = VersionedTable(spark, path or published_path(spark, root, "line_margin"))
     rows = semantic.line_margin(wide_line_margin(lake))
+    table = VersionedTable(spark, path)
     return table.publish(lambda folder: semantic.write_line_margin(rows, folder), lake.state).select(*semantic.LINE_MARGIN_COLUMNS)
 
 
