@@ -56,16 +56,34 @@ class ReportFilter:
         period skip whole months.
         """
         cond = F.lit(True)
-        start, end = _as_date(self.start_date), _as_date(self.end_date)
+        start, end = self.bounds()
         if start is not None:
             cond = cond & (F.col(self.date_column) >= F.lit(start))
         if end is not None:
             cond = cond & (F.col(self.date_column) <= F.lit(end))
         if self.period_column and self.period_column in columns:
-            if start is not None:
-                cond = cond & (F.col(self.period_column) >= F.lit(start.strftime("%Y-%m")))
-            if end is not None:
-                cond = cond & (F.col(self.period_column) <= F.lit(end.strftime("%Y-%m")))
+            cond = cond & self._months()
+        return cond & self._lists()
+
+    def bounds(self) -> tuple[dt.date | None, dt.date | None]:
+        """First and last date, None where the range is open."""
+        return _as_date(self.start_date), _as_date(self.end_date)
+
+    def month_predicate(self) -> Column:
+        """The filter for rows that stand for whole months: every month that the range touches passes."""
+        return self._months() & self._lists()
+
+    def _months(self) -> Column:
+        cond = F.lit(True)
+        start, end = self.bounds()
+        if start is not None:
+            cond = cond & (F.col(self.period_column) >= F.lit(start.strftime("%Y-%m")))
+        if end is not None:
+            cond = cond & (F.col(self.period_column) <= F.lit(end.strftime("%Y-%m")))
+        return cond
+
+    def _lists(self) -> Column:
+        cond = F.lit(True)
         for column, values in (
             ("product_category", self.categories),
             ("customer_segment", self.segments),

@@ -30,12 +30,14 @@ def global_rank(
     method: str = "rank",
     within: Sequence[str] = (),
     num_ranges: int | None = None,
+    as_type: str = "int",
 ) -> DataFrame:
     """Add column ``out`` = 1-based rank of each row under ``order_by``.
 
     ``method`` is ``"rank"`` (ties share the lowest rank, gaps follow) or
     ``"row_number"`` (ties get consecutive numbers; make ``order_by`` total
     for a deterministic result).  ``within`` restarts the ranking per group.
+    Ask for ``as_type="long"`` where a group may pass 2.1 billion rows.
     """
     if method not in ("rank", "row_number"):
         raise ValueError("method must be 'rank' or 'row_number'")
@@ -53,6 +55,6 @@ def global_rank(
     before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     ranked = local.join(F.broadcast(offsets), ["_range", *within], "inner")
-    return ranked.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")).drop(
+    return ranked.withColumn(out, (F.col("_local") + F.col("_offset")).cast(as_type)).drop(
         "_range", "_local", "_offset"
     )

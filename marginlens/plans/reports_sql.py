@@ -14,6 +14,21 @@ SELECT COALESCE(sum(gross_sales_amount), 0) AS total_gross_sales,
 FROM lm
 """
 
+TRAILING_KPIS_SQL = LINE_MARGIN_CTE + """
+SELECT m.period, COALESCE(sum(gross_sales_amount), 0) AS total_gross_sales,
+       COALESCE(sum(net_sales_amount), 0) AS total_net_sales,
+       COALESCE(sum(quantity_sold), 0) AS total_units,
+       COALESCE(sum(gross_profit), 0) AS total_gross_profit,
+       COALESCE(sum(contribution_margin), 0) AS total_contribution_margin,
+       COALESCE(100.0 * sum(gross_profit) / NULLIF(sum(net_sales_amount), 0), 0) AS gross_margin_pct,
+       COALESCE(100.0 * sum(contribution_margin) / NULLIF(sum(net_sales_amount), 0), 0) AS pocket_margin_pct,
+       count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS active_customers
+FROM (SELECT DISTINCT period FROM lm) m
+JOIN lm ON lm.period <= m.period
+       AND lm.period > strftime(CAST(m.period || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m')
+GROUP BY m.period
+"""
+
 MONTHLY_TREND_SQL = LINE_MARGIN_CTE + """
 SELECT period AS year_month, COALESCE(sum(net_sales_amount), 0) AS net_sales,
        COALESCE(sum(gross_profit), 0) AS gross_profit,

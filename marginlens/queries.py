@@ -20,7 +20,7 @@ from marginlens.functions.exprs import DEFAULT_AS_OF
 from marginlens.functions.filters import ReportFilter
 from marginlens.plans import (
     accruals, backtest, coverage, features, forecast, legacy, load, profitability, quality, quantiles, quarantine, reports,
-    scenario, semantic, variance,
+    scenario, semantic, summaries, variance,
 )
 from marginlens.plans import model as models
 from marginlens.session import shared_dir
@@ -159,8 +159,73 @@ def _report(spark, root, build, report_filter=None, **filter_args):
 
 
 def overview_kpis(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
-    """Headline KPIs of a filtered slice (always one row)."""
-    return _report(spark, root, reports.overview_kpis, report_filter, **kw)
+    """Headline KPIs of a filtered slice (always one row).
+
+    Once the monthly summaries of the data exist (see :func:`trailing_kpis`), only
+    months that the date range cuts are read from the lines.
+    """
+    lake = lake_of(spark, root)
+    stored = _stored_summary(lake)
+    if stored is None:
+        return _report(spark, root, reports.overview_kpis, report_filter, **kw)
+    part = summaries.slice_of(*stored, wide_line_margin(lake), report_filter or ReportFilter(**kw))
+    return summaries.overview_kpis(part).select(*KPI_COLUMNS)
+
+
+KPI_COLUMNS = [
+    "total_gross_sales", "total_net_sales", "total_units", "total_gross_profit", "total_contribution_margin",
+    "gross_margin_pct", "pocket_margin_pct", "total_orders", "active_customers",
+]
+
+
+def _summary_table(lake: Lake) -> tuple[VersionedTable, str]:
+    table = VersionedTable(lake.spark, published_path(lake.spark, lake.root, "monthly_summary"))
+    return table, f"{lake.state}:{semantic.WIDE_LAYOUT}"
+
+
+def _stored_summary(lake: Lake) -> tuple[summaries.Summary, DataFrame] | None:
+    """Monthly summaries of the data as it is now, and the numbers of its ids, if they have been written."""
+    if "monthly_summary" not in lake.artifacts:
+        table, state = _summary_table(lake)
+        folder = table.folder(state)
+        lake.artifacts["monthly_summary"] = folder and _read_summary(lake.spark, folder)
+    return lake.artifacts["monthly_summary"]
+
+
+def _read_summary(spark: SparkSession, folder: str) -> tuple[summaries.Summary, DataFrame]:
+    sums, bitmaps, numbers = (spark.read.parquet(f"{folder}/{name}") for name in ("sums", "bitmaps", "numbers"))
+    return summaries.Summary(sums, bitmaps), numbers
+
+
+def publish_monthly_summary(spark: SparkSession, root: str) -> tuple[summaries.Summary, DataFrame]:
+    """Write the monthly summaries of the line margin, from which this and later sessions answer KPI reports."""
+    lake = lake_of(spark, root).refresh()
+    lines = wide_line_margin(lake)
+
+    def write(folder: str) -> None:
+        summaries.occurrences(lines).write.parquet(f"{folder}/occurrences")
+        occurring = spark.read.parquet(f"{folder}/occurrences")
+        summaries.number_ids(occurring).write.parquet(f"{folder}/numbers")
+        summary = summaries.Summary.of(lines, occurring, spark.read.parquet(f"{folder}/numbers"))
+        summary.sums.write.parquet(f"{folder}/sums")
+        summary.bitmaps.write.parquet(f"{folder}/bitmaps")
+
+    table, state = _summary_table(lake)
+    lake.artifacts["monthly_summary"] = _read_summary(spark, table.publish_folder(write, state))
+    return lake.artifacts["monthly_summary"]
+
+
+def trailing_kpis(
+    spark: SparkSession, root: str, months: int = 12, report_filter: ReportFilter | None = None, **kw
+) -> DataFrame:
+    """Per month, the headline KPIs of the ``months`` months up to it; each order and customer counts once.
+
+    Reads the monthly summaries and writes them first if the data has none yet.
+    """
+    lake = lake_of(spark, root)
+    stored = _stored_summary(lake) or publish_monthly_summary(spark, root)
+    part = summaries.slice_of(*stored, wide_line_margin(lake), report_filter or ReportFilter(**kw))
+    return summaries.trailing_kpis(part, months).select("period", *KPI_COLUMNS)
 
 
 def monthly_trend(spark: SparkSession, root: str, report_filter: ReportFilter | None = None, **kw) -> DataFrame:
