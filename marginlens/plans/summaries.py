@@ -25,6 +25,8 @@ from marginlens.plans.scenario import next_period
 
 DIMENSIONS = ["period", "product_category", "customer_segment", "sales_region"]
 MEASURES = ["gross_sales_amount", "net_sales_amount", "quantity_sold", "gross_profit", "contribution_margin"]
+# Part of the state under which summaries are stored; raise it when their columns or their meaning change.
+LAYOUT = 2
 COUNTED = {"order": "order_id", "customer": "customer_id"}
 
 

@@ -180,7 +180,7 @@ KPI_COLUMNS = [
 
 def _summary_table(lake: Lake) -> tuple[VersionedTable, str]:
     table = VersionedTable(lake.spark, published_path(lake.spark, lake.root, "monthly_summary"))
-    return table, f"{lake.state}:{semantic.WIDE_LAYOUT}"
+    return table, f"{lake.state}:{semantic.WIDE_LAYOUT}:{summaries.LAYOUT}"
 
 
 def _stored_summary(lake: Lake) -> tuple[summaries.Summary, DataFrame] | None:
