@@ -176,6 +176,24 @@ def write_line_margin(frame: DataFrame, path: str) -> None:
     frame.hint("rebalance", F.col("period")).write.mode("overwrite").partitionBy("period").parquet(path)
 
 
+MONTHLY_KEYS = [
+    "period", "customer_id", "customer_name", "customer_segment", "customer_type", "sales_region", "product_id", "business_unit",
+]
+MONTHLY_SUMS = [
+    "quantity_sold", "gross_sales_amount", "discount_amount", "returns_amount", "net_sales_amount", "material_cost",
+    "labor_cost", "freight_cost", "rebate_amount", "gross_profit", "contribution_margin",
+]
+
+
+def monthly_margin(wide: DataFrame) -> DataFrame:
+    """The line margin summed per month, customer, product and business unit.
+
+    The columns keep their names, so the views below take this frame in place of the
+    lines and give the same figures.
+    """
+    return wide.groupBy(*MONTHLY_KEYS).agg(*[F.sum(c).alias(c) for c in MONTHLY_SUMS])
+
+
 def customer_profitability(wide: DataFrame) -> DataFrame:
     """Per customer: net revenue, gross profit, rebates, freight, contribution and margins."""
     out = wide.groupBy(
@@ -293,7 +311,7 @@ def margin_waterfall(wide: DataFrame) -> DataFrame:
 
 __all__ = [
     "INVOICE_COLUMNS", "LINE_MARGIN_COLUMNS", "budget_vs_actual", "contract_rates",
-    "customer_profitability", "line_margin", "line_margin_wide", "margin_waterfall",
+    "customer_profitability", "line_margin", "line_margin_wide", "margin_waterfall", "monthly_margin",
     "order_freight", "overhead_allocated", "returns", "sales_clean", "sku_net_margin_by_basis",
     "sku_profitability", "write_line_margin",
 ]

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from marginlens.sources.schemas import RAW_SCHEMAS, schema_of
 
+# Lines that a stream has added since the invoice table was loaded; part of the table for every reader.
+STREAMED_LINES = "invoice_lines_streamed"
+
 _OPEN: dict[tuple[int, str, bool], "Lake"] = {}
 
 
@@ -69,7 +72,13 @@ class Lake:
         """Raw table ``name`` read with its declared column types."""
         if name not in RAW_SCHEMAS:
             raise KeyError(f"unknown raw table {name!r}")
-        return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+        reader = self.spark.read.schema(schema_of(name))
+        if name == "invoice_lines":
+            reader = reader.option("recursiveFileLookup", True)  # streamed lines lie in one folder per batch
+        return reader.parquet(self._files_of(name))
+
+    def _files_of(self, name: str) -> str:
+        return f"{self.root}/{{{name},{STREAMED_LINES}}}.parquet" if name == "invoice_lines" else self.path(name)
 
     def derived(self, name: str, build: Callable[[], DataFrame], persist: bool = True) -> DataFrame:
         """Memoise a derived frame; persisted (memory and disk) when the lake persists."""
@@ -97,7 +106,7 @@ class Lake:
     def _file_state(self) -> int | None:
         # a listing only: the files' contents are not read
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
-            [self.path(name) for name in RAW_SCHEMAS]
+            [self._files_of(name) for name in RAW_SCHEMAS]
         )
         return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from marginlens import queries as q
 from marginlens.sources.files import catalog_listing, read_csv_folder, register_views, write_csv_tables
 from marginlens.sources.lake import Lake
@@ -55,10 +57,15 @@ def test_streaming_refresh_matches_batch(spark, small_dir):
         )),
         lm_path,
     )
+    monthly_path = os.path.join(work, "monthly_margin")
+    stale = q.customer_profitability(spark, tables).count()
+    semantic.monthly_margin(q.wide_line_margin(q.lake_of(spark, tables))).write.partitionBy("period").parquet(monthly_path)
+    untouched = {f for f in spark.read.parquet(monthly_path).inputFiles() if "period=2023" in f or "period=2024" in f}
     landing = os.path.join(work, "landing")
     source.invoice_lines.filter("transaction_date >= DATE '2025-07-01'").write.parquet(landing)
     query = start_line_margin_refresh(
-        spark, landing, tables, lm_path, os.path.join(work, "stream-checkpoint"), available_now=True
+        spark, landing, tables, lm_path, os.path.join(work, "stream-checkpoint"), available_now=True,
+        monthly_path=monthly_path,
     )
     query.awaitTermination(300)
     refreshed = spark.read.parquet(lm_path)
@@ -66,13 +73,30 @@ def test_streaming_refresh_matches_batch(spark, small_dir):
         source.invoice_lines, source.products, source.accounts, source.cost_lines, source.shipments,
         source.rebate_programs,
     ))
-    cols = [c for c in expected.columns if c not in ("freight_cost", "contribution_margin")]
+    # sums of doubles may differ in their last digits with the order of the rows
+    rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in expected.dtypes]
     assert refreshed.count() == expected.count()
-    assert refreshed.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    assert refreshed.select(*rounded).exceptAll(expected.select(*rounded)).count() == 0
+
+    # the views over the months kept current equal those of a full rebuild, which sees the streamed lines too
+    monthly = spark.read.parquet(monthly_path)
+    assert untouched and untouched <= set(monthly.inputFiles())
+    q.line_margin(spark, tables)
+    assert q.customer_profitability(spark, tables).count() >= stale
+    for view, full in (
+        (semantic.customer_profitability(monthly), q.customer_profitability(spark, small_dir)),
+        (semantic.margin_waterfall(monthly), q.margin_waterfall(spark, small_dir)),
+        (semantic.sku_profitability(monthly, source.products), q.sku_profitability(spark, small_dir)),
+        (semantic.budget_vs_actual(monthly, source.profit_centers, source.budgets), q.budget_vs_actual(spark, small_dir)),
+        (q.margin_waterfall(spark, tables), q.margin_waterfall(spark, small_dir)),
+    ):
+        rounded = [F.round(c, 4).alias(c) if t == "double" else F.col(c) for c, t in full.dtypes]
+        assert view.count() == full.count()
+        assert view.select(*rounded).exceptAll(full.select(*rounded)).count() == 0
 
 
 def test_retried_batch_is_not_loaded_twice(spark, small_dir):
-    from marginlens.streaming.refresh import all_invoice_lines, refresh_line_margin
+    from marginlens.streaming.refresh import refresh_line_margin
 
     source = Lake(spark, small_dir, persist=False)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -86,7 +110,7 @@ def test_retried_batch_is_not_loaded_twice(spark, small_dir):
     lm_path = os.path.join(work, "line_margin")
     refresh_line_margin(spark, tables, lm_path, batch, batch_id=4)
     refresh_line_margin(spark, tables, lm_path, batch, batch_id=4)
-    assert all_invoice_lines(spark, tables).count() == source.invoice_lines.count()
+    assert Lake(spark, tables, persist=False).invoice_lines.count() == source.invoice_lines.count()
 
 
 def test_rerun_follows_changed_files(spark, small_dir):
