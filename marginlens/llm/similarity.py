@@ -142,9 +142,15 @@ def link_region(sets: Overlaps, rows: np.ndarray, percent: int, forest: Forest,
             forest.link(np.full(len(near), row), rows[near])
 
 
-def blocked(rows: DataFrame, key: str, block: int) -> DataFrame:
-    """Deal groups of more than ``block`` rows over pairs of blocks (i, j), so that any two rows still meet."""
-    counted = rows.withColumn("_blocks", F.ceil(F.count(F.lit(1)).over(Window.partitionBy(key)) / block).cast("int"))
+def large_groups(rows: DataFrame, key: str, block: int) -> DataFrame:
+    """Groups of more than ``block`` rows and the number of blocks to deal each over; counted before anything moves."""
+    blocks = F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks")
+    return small(rows.groupBy(key).agg(blocks).where("_blocks > 1"))
+
+
+def blocked(rows: DataFrame, key: str, large: DataFrame) -> DataFrame:
+    """Deal the ``large`` groups over pairs of blocks (i, j), so that any two rows of a group still meet."""
+    counted = rows.join(large, key, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
     mine = F.pmod(F.xxhash64("set_id", F.lit(key)), F.col("_blocks")).cast("int")
     counted = counted.withColumn("_mine", mine)
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")
@@ -209,10 +215,12 @@ def near_duplicates(
     # sizes are distances to the empty set: who has no neighbour of a like size in a region has no link there
     by_size = Window.partitionBy("pivot").orderBy("n")
     entries = entries.withColumn("_below", F.lag("n").over(by_size)).withColumn("_above", F.lead("n").over(by_size))
-    entries = entries.where(f"100 * _below >= {percent} * n OR 100 * n >= {percent} * _above").select("set_id", "pivot")
+    entries = checkpointed(
+        entries.where(f"100 * _below >= {percent} * n OR 100 * n >= {percent} * _above").select("set_id", "pivot")
+    )
     points = held.groupBy("set_id").agg(F.first("n").alias("n"), F.first("cells").alias("cells"))
     keys = ["pivot", "i", "j"]
-    meeting = blocked(entries, "pivot", block).join(points, "set_id").repartition(*keys).sortWithinPartitions(*keys)
+    meeting = blocked(entries, "pivot", large_groups(entries, "pivot", block)).join(points, "set_id").repartition(*keys).sortWithinPartitions(*keys)
 
     def classes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, keys):
@@ -229,7 +237,7 @@ def near_duplicates(
 
     sets = docs.join(wanted, "doc_id").mapInPandas(whole_sets, "component long, set_id long, members binary")
     keys_in = ["component", "i", "j"]
-    sets = blocked(sets, "component", block).repartition(*keys_in).sortWithinPartitions(*keys_in)
+    sets = blocked(sets, "component", large_groups(maybe, "component", block)).repartition(*keys_in).sortWithinPartitions(*keys_in)
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, keys_in):
