@@ -73,3 +73,39 @@ def forecast_accuracy(monthly: DataFrame, origins: Sequence[str], horizon: int,
     with ThreadPoolExecutor(len(origins)) as pool:
         frames = list(pool.map(lambda origin: forecast_from(monthly, origin, horizon, model_type), origins))
     return accuracy_by_horizon(reduce(DataFrame.unionByName, frames), monthly)
+
+
+RECORDED = "version string, published_at timestamp, period string, step int, " + ", ".join(
+    [f"{column} string" for column in features.SERIES]
+    + [f"{column} double" for column in ("predicted_units", "lower_units", "upper_units")]
+)
+
+
+def track_record(recorded: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each month's sales beside the forecast that was valid at the time.
+
+    ``recorded`` holds the forecasts of all runs (columns of ``RECORDED``).  For a month the
+    run counts that was published last before the month ended; what was forecast later,
+    with the month's sales known, never does.  A month without such a run keeps its
+    sales and has no forecast.  ``unforecast_units`` were sold in series that the run left out.
+    """
+    month_end = F.add_months(F.to_date(F.concat("period", F.lit("-01"))), 1)
+    in_time = recorded.where(F.col("published_at") < month_end)
+    valid = in_time.groupBy("period").agg(F.max(F.struct("published_at", "version")).alias("run"))
+    rows = in_time.join(valid.select("period", "run.version"), ["period", "version"], "left_semi").withColumn("forecast", F.lit(True))
+    sold = monthly.groupBy(*features.SERIES, "period").agg(F.sum("quantity_sold").cast("double").alias("actual"))
+    both = rows.join(sold, [*features.SERIES, "period"], "full_outer")
+    closed = both.join(sold.select("period").distinct(), "period", "left_semi")
+    actual, ahead = F.coalesce(F.col("actual"), F.lit(0.0)), F.col("forecast")
+    error = F.sum(F.when(ahead, F.abs(actual - F.col("predicted_units"))))
+    inside = actual.between(F.col("lower_units"), F.col("upper_units")).cast("double")
+    return closed.groupBy("period").agg(
+        F.max("published_at").alias("published_at"),
+        F.max("step").alias("months_ahead"),
+        F.count("forecast").alias("series_forecast"),
+        F.sum(actual).alias("actual_units"),
+        F.sum("predicted_units").alias("predicted_units"),
+        F.sum(F.when(ahead.isNull(), actual).otherwise(0.0)).alias("unforecast_units"),
+        (F.lit(100.0) * F.try_divide(error, F.sum(F.when(ahead, actual)))).alias("wape"),
+        (F.lit(100.0) * F.avg(F.when(ahead, inside))).alias("within_band_pct"),
+    )

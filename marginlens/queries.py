@@ -1056,6 +1056,21 @@ def forecast_accuracy_by_horizon(
     return backtest.forecast_accuracy(monthly, chosen, horizon_months, model_type)
 
 
+def forecast_track_record(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Each month's sales beside the demand forecast that was valid at the time.
+
+    Reads the runs that :func:`demand_forecast` has kept (at ``path``, if it was given one).
+    What-if runs, which change prices, costs or demand, are left out.
+    """
+    runs = VersionedTable(spark, path or published_path(spark, root, "demand_forecast")).history()
+    columns = [column.strip().split(" ")[0] for column in backtest.RECORDED.split(",")]
+    if "step" in runs.columns:
+        recorded = runs.where(F.col("state").contains(f":{scenario.Levers()}:")).select(*columns)
+    else:  # no run yet
+        recorded = spark.createDataFrame([], backtest.RECORDED)
+    return backtest.track_record(recorded, monthly_demand_frame(lake_of(spark, root)))
+
+
 # ---------------------------------------------------------------- loading
 
 def load_star_schema(
