@@ -126,6 +126,20 @@ def test_similarity_join_equals_brute_force(spark):
     assert dict(zip(found["doc_id"], found["component_id"], strict=True)) == jaccard_classes(rows, 5, 80)
 
 
+def test_large_class_in_blocks_equals_brute_force(spark):
+    # chains of small edits: the ends of a chain are far apart, and some neighbours lie just outside the limit
+    random = np.random.default_rng(2)
+    words, rows = [f"w{i}" for i in range(150)], []
+    for i in range(90):
+        for at in random.integers(0, 150, 5 if i % 45 == 0 else 2):
+            words[at] = f"new{i}at{at}"
+        rows.append((i, " ".join(words)))
+    want = jaccard_classes(rows, 5, 80)
+    assert max(list(want.values()).count(c) for c in set(want.values())) > 32
+    found = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=40).toPandas()
+    assert dict(zip(found["doc_id"], found["component_id"], strict=True)) == want
+
+
 def test_one_of_each_class_is_kept(docs):
     kept = similarity.keep_one(docs)
     assert kept.columns == docs.columns
