@@ -117,11 +117,8 @@ def _totals(sums: DataFrame, keys: list[str]) -> DataFrame:
 
 def overview_kpis(summary: Summary) -> DataFrame:
     """One row of headline KPIs; zeros when the slice is empty."""
-    # both sides are aggregates without keys: always exactly one row each
-    both = _totals(summary.sums, []).withColumn("one", F.lit(1)).join(
-        _distinct(summary.bitmaps, []).withColumn("one", F.lit(1)), "one"
-    )
-    return both.drop("one")
+    counts = _distinct(summary.bitmaps, []).select(F.struct("total_orders", "active_customers").alias("counts")).scalar()
+    return _totals(summary.sums, []).withColumn("counts", counts).select("*", "counts.*").drop("counts")
 
 
 def trailing_kpis(summary: Summary, months: int = 12) -> DataFrame:
