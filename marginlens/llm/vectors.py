@@ -6,21 +6,24 @@ radii are measured over all vectors.  Walking two copies of the tree together
 drops each pair of nodes whose centres lie further apart than both radii and the
 limit; what remains are the pairs of leaves that can hold links.  Those are
 compared block by block in Spark tasks, so the result is exact whatever the
-sample was.
+sample was.  The blocks are stored once and every task reads those that it compares,
+so the data sent and stored grow with the vectors and not with the pairs of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm.common import Forest, checkpointed, components, whole_groups
 
+BLOCKS_PER_TASK = 4  # of either side, so a task compares up to 16 pairs of blocks
 
 class CoverTree:
     """Nested centres over a few vectors; every one of them is a leaf."""
@@ -127,29 +130,43 @@ def of_one_length(rows: DataFrame, cosine: float, block: int, most_leaves: int)
     radii = placed.groupBy("leaf").agg(F.max("far").alias("far"), F.count(F.lit(1)).alias("n")).collect()
     pairs = tree.pairs({r["leaf"]: r["far"] for r in radii}, float(np.sqrt(2 - 2 * cosine)) + 1e-6)
     blocks = {r["leaf"]: -(-r["n"] // block) for r in radii}
-    # at most most_leaves ** 2 / 2 rows
-    meet = F.broadcast(
-        spark.createDataFrame([(a, b, blocks[a], blocks[b]) for a, b in pairs], "a int, b int, blocks_a int, blocks_b int")
+    near: dict[int, list[int]] = {leaf: [] for leaf in blocks}
+    for a, b in pairs:
+        near[a].append(b)
+    first = dict(zip(blocks, np.cumsum([0, *blocks.values()]).tolist()))  # number of each leaf's first block
+    # at most most_leaves rows
+    plan = F.broadcast(
+        spark.createDataFrame([(k, n, first[k], near[k]) for k, n in blocks.items()], "leaf int, blocks int, first int, near array<int>")
     )
-
-    def own(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(2)), F.col(blocks)).cast("int")
-
-    left = placed.join(meet, placed["leaf"] == meet["a"]).withColumn("i", own("blocks_a"))
-    left = left.withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks_b") - 1))).withColumn("side", F.lit(0))
-    right = placed.join(meet, placed["leaf"] == meet["b"]).withColumn("j", own("blocks_b"))
-    right = right.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blocks_a") - 1))).withColumn("side", F.lit(1))
-    keys = ["a", "b", "i", "j"]
-    both = left.select(*keys, "side", "node", "copies", "vector").union(right.select(*keys, "side", "node", "copies", "vector"))
-    # in one leaf a pair of blocks is met once, and a block by itself needs one side only
-    both = both.where((F.col("a") < F.col("b")) | (F.col("i") < F.col("j")) | ((F.col("i") == F.col("j")) & (F.col("side") == 0)))
+    own = F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks")).cast("int")
+    dealt = placed.join(plan, "leaf").select("leaf", "near", (F.col("first") + own).alias("block"), "node", "copies", "vector")
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, ["block"]):
+            for number, group in rows.groupby("block", sort=False):
+                data = [group[c].to_numpy(dtype=np.int64).tobytes() for c in ("node", "copies")]
+                yield pd.DataFrame([(group["leaf"].iloc[0], group["near"].iloc[0], number, *data, b"".join(group["vector"]))])
+
+    # One row per block.  Every vector is sent once; the pairs of blocks are read from the stored ones.
+    tasks = sum(blocks.values()) // BLOCKS_PER_TASK + 1
+    by_task = dealt.repartitionById(tasks, F.pmod("block", F.lit(tasks)).cast("int")).sortWithinPartitions("block")
+    packed = checkpointed(
+        by_task.mapInPandas(pack, "leaf int, near array<int>, block int, nodes binary, copies binary, vectors binary")
+    )
+    a, b = (packed.select(*[F.col(c).alias(f"{c}_{side}") for c in packed.columns]) for side in "ab")
+    # within a leaf a pair of blocks is met once
+    meet = F.array_contains("near_a", F.col("leaf_b")) & ((F.col("leaf_a") != F.col("leaf_b")) | (F.col("block_a") <= F.col("block_b")))
+    held = [f"{c}_{side}" for side in "ab" for c in ("block", "nodes", "copies", "vectors")]
+    both = a.join(b.hint("shuffle_replicate_nl"), meet).select(*held)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, keys):
-            for _, group in rows.groupby(keys, sort=False):
-                yield links(group, cosine)
+        for rows in batches:
+            for row in rows.itertuples(index=False):
+                one = Block.of(row.nodes_a, row.copies_a, row.vectors_a)
+                other = None if row.block_a == row.block_b else Block.of(row.nodes_b, row.copies_b, row.vectors_b)
+                yield links(one, other, cosine)
 
-    found = both.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(compare, "a long, b long, links long")
+    found = both.mapInPandas(compare, "a long, b long, links long")
     found = checkpointed(found)
     classes = components(found.where("b IS NOT NULL").select("a", "b"))
     counted = found.where("b IS NULL").groupBy("a").agg(F.sum("links").alias("links"))
@@ -166,28 +183,41 @@ def of_one_length(rows: DataFrame, cosine: float, block: int, most_leaves: int)
     )
 
 
-def links(group: pd.DataFrame, cosine: float, step: int = 512) -> pd.DataFrame:
-    """Links between the two sides of a group, or within its only side: counts by vector, and a forest that joins them."""
-    nodes, copies, side = group["node"].to_numpy(), group["copies"].to_numpy(), group["side"].to_numpy()
-    vectors = np.frombuffer(b"".join(group["vector"]), dtype=np.float64).reshape(len(group), -1)
-    first = np.flatnonzero(side == 0)
-    second = np.flatnonzero(side == 1) if (side == 1).any() else first
-    forest, count = Forest(len(group)), np.zeros(len(group), dtype=np.int64)
-    for start in range(0, len(first), step):
-        part = first[start : start + step]
-        near = vectors[part] @ vectors[second].T >= cosine
-        if second is first:
-            near[np.arange(len(part)), np.arange(start, start + len(part))] = False
-        count[part] += near @ copies[second]
-        if second is not first:
-            count[second] += copies[part] @ near
+class Block(NamedTuple):
+    """Different vectors of one leaf: their numbers, how often each occurs, and the unit vectors."""
+
+    nodes: np.ndarray
+    copies: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: bytes, copies: bytes, vectors: bytes) -> Block:
+        numbers = np.frombuffer(nodes, dtype=np.int64)
+        return cls(numbers, np.frombuffer(copies, dtype=np.int64), np.frombuffer(vectors).reshape(len(numbers), -1))
+
+
+def links(one: Block, other: Block | None, cosine: float, step: int = 512) -> pd.DataFrame:
+    """Links between two blocks, or within one: counts by vector, and a forest that joins them."""
+    second, offset = (other, len(one.nodes)) if other else (one, 0)
+    nodes = np.concatenate([one.nodes, other.nodes]) if other else one.nodes
+    forest, count = Forest(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
+    for start in range(0, len(one.nodes), step):
+        part = np.arange(start, min(start + step, len(one.nodes)))
+        near = one.vectors[part] @ second.vectors.T >= cosine
+        if other is None:
+            near[np.arange(len(part)), part] = False
         x, y = np.nonzero(near)
+        if not len(x):
+            continue
+        np.add.at(count, part[x], second.copies[y])
+        if other is not None:
+            np.add.at(count, offset + y, one.copies[part[x]])
         roots = forest.roots()
         # one link for each pair of trees is enough
-        u, v = roots[part[x]], roots[second[y]]
-        _, once = np.unique(np.minimum(u, v) * len(group) + np.maximum(u, v), return_index=True)
+        u, v = roots[part[x]], roots[offset + y]
+        _, once = np.unique(np.minimum(u, v) * len(nodes) + np.maximum(u, v), return_index=True)
         once = once[u[once] != v[once]]
-        forest.link(part[x[once]], second[y[once]])
+        forest.link(part[x[once]], offset + y[once])
     linked = np.flatnonzero(count)
     kept = np.array(forest.kept, dtype=np.int64).reshape(-1, 2)
     # node numbers take all 64 bits, so the missing ones must not turn the column into floats

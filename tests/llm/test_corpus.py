@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens.llm import chat, extraction, fingerprints, mixing, packing, personal, sharding, similarity, toxicity, vectors
-from marginlens.llm.common import components
+from marginlens.llm.common import checkpointed, components
 from marginlens.llm.queries import tokenizer_file
 
 DOCS = "doc_id long, text string, source string, size int, shard int"  # the last two clash with result columns
@@ -168,6 +168,20 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_vectors(frame.where("false")).count() == 0
 
 
+def test_vectors_are_sent_once_however_many_blocks_meet(spark, monkeypatch):
+    plans = {}
+
+    def noted(frame):
+        plans[tuple(frame.columns)] = frame._jdf.queryExecution().executedPlan().toString()
+        return checkpointed(frame)
+
+    monkeypatch.setattr(vectors, "checkpointed", noted)
+    data = np.random.default_rng(3).normal(size=(60, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    assert vectors.near_vectors(frame, block=7).count() == 60
+    assert "Exchange" not in plans["a", "b", "links"]
+
+
 def test_personal_data_spans_and_redaction(spark):
     texts = [
         "mail a.b@c.de_x@y.org now",
