@@ -167,17 +167,15 @@ def rewritten(kind: Column, found: Column) -> Column:
     return F.when(kind == "phone", F.array(*numbers)).otherwise(F.array(*addresses))
 
 
-def examples(spans: DataFrame, sample: int) -> DataFrame:
+def examples(spans: DataFrame) -> DataFrame:
     """Labelled proposals: ``kind``, ``found``, ``before``, ``after``, ``label`` and ``part`` (0 to 4).
 
-    At most ``sample`` of either label come from the corpus, picked by hash.  A
-    plain run of digits counts as a phone number only after a word for contacts.
+    All that the corpus holds are taken.  A plain run of digits counts as a phone
+    number only after a word for contacts.
     """
-    order = F.xxhash64("key", "kind", "start")
-    part = F.pmod(order, F.lit(5)).cast("int").alias("part")
+    part = F.pmod(F.xxhash64("key", "kind", "start"), F.lit(5)).cast("int").alias("part")
     contact, plain = F.rlike("before", F.lit(CONTACT)), F.rlike("found", F.lit("^[0-9]+$"))
-    forms = 7  # of one find at most
-    exact = spans.where(F.col("exact") & F.col("kind").isin("phone", "email")).orderBy(order, "end").limit(sample // forms)
+    exact = spans.where(F.col("exact") & F.col("kind").isin("phone", "email"))
     wide = F.when(F.col("kind") == "phone", "number").otherwise("address").alias("kind")
     forms_of = F.explode(F.array_distinct(rewritten(F.col("kind"), F.col("found")))).alias("found")
     right = exact.select(wide, forms_of, "before", "after", F.lit(1.0).alias("label"), part)
@@ -186,7 +184,7 @@ def examples(spans: DataFrame, sample: int) -> DataFrame:
     glued = F.rlike("before", F.lit("[A-Za-z_]$")) | F.rlike("after", F.lit("^[A-Za-z_]"))
     number = F.rlike("found", F.lit(OTHER["number"])) | glued | (plain & ~contact)
     other = F.when(F.col("kind") == "number", number).otherwise(F.rlike("found", F.lit(OTHER["address"])))
-    wrong = spans.where(F.col("kind").isin(*WIDE) & ~F.col("covers")).where(other).orderBy(order, "end").limit(sample)
+    wrong = spans.where(F.col("kind").isin(*WIDE) & ~F.col("covers")).where(other)
     wrong = wrong.select("kind", "found", "before", "after", F.lit(0.0).alias("label"), part)
     written = [
         (kind, found, before, " ", label)
@@ -199,7 +197,7 @@ def examples(spans: DataFrame, sample: int) -> DataFrame:
     return right.union(wrong).union(made.select("kind", "found", "before", "after", "label", F.expr("i % 5").alias("part")))
 
 
-def chosen(spans: DataFrame, sample: int = 20000, precision: float = 0.98) -> DataFrame:
+def chosen(spans: DataFrame, precision: float = 0.98) -> DataFrame:
     """Proposals that the boosted trees take for personal data and that no exact find covers.
 
     The trees are fitted on four fifths of ``examples``.  The others set for each
@@ -208,13 +206,15 @@ def chosen(spans: DataFrame, sample: int = 20000, precision: float = 0.98) -> Da
     """
     features = [f(F.col("found"), F.col("before"), F.col("after")).cast("double").alias(n) for n, f in FEATURES.items()]
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    learned = assembler.transform(checkpointed(examples(spans, sample).select("kind", "label", "part", *features)))
-    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=0).fit(learned.where("part > 0"))
+    # examples that look the same to the trees are one row with a weight
+    alike = examples(spans).select("kind", "label", "part", *features).groupBy("kind", "label", "part", *FEATURES)
+    learned = assembler.transform(checkpointed(alike.agg(F.count(F.lit(1)).cast("double").alias("weight"))))
+    trees = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=0, weightCol="weight").fit(learned.where("part > 0"))
     share = vector_to_array("probability")[1]
     levels = (
         trees.transform(learned.where("part = 0"))
         .groupBy("kind", F.floor(share * 50).alias("level"))
-        .agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
         .collect()
     )  # at most 51 rows per generator
     limit = F.lit(2.0)

@@ -217,6 +217,18 @@ def test_personal_data_in_other_forms_is_found_however_common(spark):
     assert safe[900] == "call <phone> or mail <email>"
 
 
+def test_personal_data_learns_from_every_find(spark):
+    # numbers are made up
+    found = spark.range(21000).selectExpr(
+        "id AS key", "id AS key2", "IF(id % 2 = 0, 'phone', 'number') AS kind", "0 AS start", "16 AS end",
+        "IF(id % 2 = 0, concat('+1 555 010 ', id + 10000), '2024-05-31') AS found", "'at ' AS before", "' ' AS after",
+        "id % 2 = 0 AS exact", "false AS covers",
+    )
+    written = personal.examples(found.where("false")).count()
+    by_label = {r["label"]: r["count"] for r in personal.examples(found).groupBy("label").count().collect()}
+    assert by_label[0.0] > 10500 and by_label[1.0] >= 10500 * 5 and written < 10500
+
+
 def test_fingerprints_keep_anchors_of_shared_passages(spark, docs):
     text = " ".join(f"t{i * 7919 % 1000}" for i in range(300))
     frame = spark.createDataFrame([(text, "new words here " + text), (text, text), ("", None)], "a string, b string")
