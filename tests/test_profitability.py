@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -102,3 +103,17 @@ def test_findings_agree_with_the_narrative(spark, small_dir):
             top = q.variance_sku_drivers(spark, small_dir, a, b).orderBy(F.abs("input_cost").desc(), "product_id").first()
             assert (found["cost_product"]["subject"], found["cost_product"]["amount"]) == (top["product_id"], pytest.approx(top["input_cost"], abs=0.006))
     assert all(r["sentence"] and r["subject"] in r["sentence"] for r in rows)
+
+
+def test_names_are_not_moved_by_the_joins_of_large_tables(spark, small_dir):
+    lake = q.lake_of(spark, small_dir)
+    wide = semantic.line_margin_wide(
+        lake.invoice_lines, lake.products, lake.accounts, lake.cost_lines, lake.shipments, lake.rebate_programs
+    )
+    plan = wide._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [re.search("[A-Z]", line).start() for line in plan]
+    for key in ("transaction_id", "order_id"):
+        at = next(i for i, line in enumerate(plan) if re.search(rf"Join Inner, \({key}#\d+ = {key}#\d+\)", line))
+        end = next((i for i in range(at + 1, len(plan)) if depth[i] <= depth[at]), len(plan))
+        below = [line for line in plan[at:end] if "Relation" not in line]
+        assert len(below) > 3 and not any("_name#" in line for line in below)
