@@ -113,3 +113,14 @@ def test_levers_by_name(spark, small_dir):
     assert sorted(plain.collect()) == sorted(together.collect())
     with pytest.raises(TypeError):
         q.scenario_naive(spark, small_dir, unknown_pct=1.0)
+
+
+def test_linear_model_takes_any_number_of_products(spark):
+    columns = {"month": "1 + id % 12", "lag_1_volume": "id % 7", "year": "2024"}
+    rows = spark.range(4200).selectExpr(
+        "concat('P', id) AS product_id", "'Retail' AS customer_segment", "'East' AS sales_region", "'2024-01' AS period",
+        "'Cups' AS product_category", *[f"CAST({columns.get(c, '1')} AS DOUBLE) AS {c}" for c in models.NUMERIC],
+        "CAST(10 + id % 7 AS DOUBLE) AS quantity_sold", "'train' AS split",
+    )
+    scored = models.fit("linear", rows).transform(rows)
+    assert scored.selectExpr("max(abs(prediction - quantity_sold))").first()[0] < 1
