@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marginlens.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_BITS = 27  # a filter of keys takes 2**27 bits, 16 MB, at every number of keys
 
 
 def words(text: str | None) -> list[bytes]:
@@ -79,6 +80,31 @@ def small(frame: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(kept) if kept.count() <= most_rows else kept
 
 
+def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a long may be among ``keys`` (one column of longs): never wrong when it says no.
+
+    Rows that fail it need not take part in a join with the keys, so wide rows stay
+    where they are.  With very many keys more rows pass; the join still decides.
+    """
+
+    def slot(key: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
+
+    places = keys.select(slot(F.col(keys.columns[0])).alias("slot"))
+    word, bit = F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+    words = places.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = np.zeros(1 << (KEY_BITS - 6), dtype=np.int64)
+    bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+    @F.pandas_udf("boolean")
+    def held(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy(dtype=np.uint64)
+        return pd.Series((shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1)
+
+    return lambda key: held(slot(key))
+
+
 def numbered(frame: DataFrame, within: Sequence[str], order_by: Sequence[Column], out: str) -> DataFrame:
     """Add ``out``, 0-based and gapless in each group of ``within`` under ``order_by``.
 

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.llm.common import Forest, checkpointed, components, small, whole_groups, word_hashes
+from marginlens.llm.common import Forest, checkpointed, components, key_filter, small, whole_groups, word_hashes
 
 # Counts by cell tell two sets of n shingles apart while n is below some 50 times the cells; long texts have more.
 CELLS, FINE_CELLS, LONG = 64, 512, 2000
@@ -211,7 +211,9 @@ def near_duplicates(
     )
     held = described.where("n > 0")
     one_doc = held.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    entries = held.select("set_id", "n", F.explode("pivots").alias("pivot")).distinct()
+    # equal sets have equal pivots; they are merged while these are still a list, which takes a third of the room
+    distinct = held.groupBy("set_id").agg(F.first("n").alias("n"), F.first("pivots").alias("pivots"))
+    entries = distinct.select("set_id", "n", F.explode("pivots").alias("pivot"))
     # sizes are distances to the empty set: who has no neighbour of a like size in a region has no link there
     by_size = Window.partitionBy("pivot").orderBy("n")
     entries = entries.withColumn("_below", F.lag("n").over(by_size)).withColumn("_above", F.lead("n").over(by_size))
@@ -235,7 +237,8 @@ def near_duplicates(
             same = [xxhash.xxh3_64_intdigest(s) - (1 << 63) for s in sets] == batch["set_id"]  # an id may have several texts
             yield batch[["component", "set_id"]].assign(members=sets)[same].drop_duplicates("set_id")
 
-    sets = docs.join(wanted, "doc_id").mapInPandas(whole_sets, "component long, set_id long, members binary")
+    in_class = key_filter(wanted.select("doc_id"))  # texts outside the classes are not moved
+    sets = docs.where(in_class(docs["doc_id"])).join(wanted, "doc_id").mapInPandas(whole_sets, "component long, set_id long, members binary")
     keys_in = ["component", "i", "j"]
     sets = blocked(sets, "component", large_groups(maybe, "component", block)).repartition(*keys_in).sortWithinPartitions(*keys_in)
 
@@ -263,14 +266,23 @@ def keep_one(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     Of repeated rows one stays; texts without words are all kept.
     """
-    found = near_duplicates(documents, width, percent).where("n_shingles > 0")
+    every = checkpointed(near_duplicates(documents, width, percent))
+    found = every.where("n_shingles > 0")
     best = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("best"))
     row = F.struct("doc_id", "text_key")
     marked = found.join(best, "component_id").groupBy("doc_id", "text_key").agg(
         F.first(row == F.col("best")).alias("stays"), F.count(F.lit(1)).alias("rows")
     )
+    marked = checkpointed(marked)
     other = small(marked.where("NOT stays OR rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "stays"))
-    same = (documents["doc_id"] == other["_id"]) & (text_key() == other["_key"])
-    alone = documents.join(other, same, "left_anti")
-    repeated = documents.join(other.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return alone.unionByName(repeated)
+    # most texts are told to stay or to go by a filter, without moving them; the joins decide on the rest
+    listed = key_filter(other.select(F.xxhash64("_id", "_key")))
+    staying = marked.where("stays").select("doc_id", "text_key").union(every.where("n_shingles = 0").select("doc_id", "text_key"))
+    kept = key_filter(staying.select(F.xxhash64("doc_id", "text_key")))
+    key = F.xxhash64("doc_id", text_key())
+    concerned = listed(key) & F.col("doc_id").isNotNull()  # rows without an id have no match in the joins
+    unsure = documents.where(concerned).where(kept(key))
+    same = (unsure["doc_id"] == other["_id"]) & (text_key() == other["_key"])
+    alone = unsure.join(other, same, "left_anti")
+    repeated = unsure.join(other.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return documents.where(~concerned).unionByName(alone).unionByName(repeated)

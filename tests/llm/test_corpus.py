@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens.llm import chat, extraction, fingerprints, mixing, packing, personal, sharding, similarity, toxicity, vectors
-from marginlens.llm.common import checkpointed, components
+from marginlens.llm.common import checkpointed, components, key_filter
 from marginlens.llm.queries import tokenizer_file
 
 DOCS = "doc_id long, text string, source string, size int, shard int"  # the last two clash with result columns
@@ -146,6 +146,30 @@ def test_one_of_each_class_is_kept(docs):
     assert sorted(r["doc_id"] for r in kept.collect() if r["doc_id"] is not None) == [0, 1, 2, 3, 4, 7, 8, 9]
 
 
+def test_texts_stay_in_place_while_copies_are_dropped(spark, tmp_path, monkeypatch):
+    """With too many copies for a broadcast, rows that stay are still read from their file and not shuffled."""
+    texts = [" ".join(f"t{i % 40}w{w}" for w in range(30)) for i in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    monkeypatch.setattr(similarity, "small", checkpointed)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = similarity.keep_one(spark.read.parquet(f"{tmp_path}/docs"))
+        found = kept.select("doc_id", (F.input_file_name() != "").alias("in_place")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r["doc_id"] for r in found) == list(range(40))
+    assert all(r["in_place"] for r in found)
+
+
+def test_key_filter_misses_no_key(spark):
+    keys = spark.range(0, 300_000, 3)
+    held = key_filter(keys)
+    passed = spark.range(300_000).where(held(F.col("id")))
+    assert passed.where("id % 3 = 0").count() == 100_000
+    assert passed.count() < 102_000
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     found = components(edges.union(spark.createDataFrame([(101, 100)], "a long, b long"))).toPandas()
