@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +44,28 @@ MONTHLY_SCHEMA = (
 )
 
 
+def test_sums_and_windows_share_one_shuffle(spark):
+    columns = "period string, product_category string, product_name string, unit_weight_g double, cube_index double"
+    names = features.SERIES + ["note"]
+    schema = ", ".join([columns, *(f"{c} string" for c in names), *(f"{src} double" for _, src in features.SUMMED)])
+    rows = [("2024-01", "cat", "n", 1.0, 1.0, "P1", "S", "R", "", *[2.0] * 9), ("2024-02", "cat", "n", 1.0, 1.0, "P1", "S", "R", "", *[3.0] * 9)]
+    monthly = features.monthly_demand(spark.createDataFrame(rows, schema))
+    lags = features.demand_features(monthly).select("period", "lag_1_volume").orderBy("period")
+    plan = features.demand_features(monthly)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" in plan and "hashpartitioning(period" not in plan
+    assert [r.lag_1_volume for r in lags.collect()] == [2.5, 2.0]
+
+
+def test_features_alone_write_no_line_table(spark, small_dir, tmp_path):
+    root = shutil.copytree(small_dir, tmp_path / "tables")
+    duck = duck_for(str(root))
+    assert_same_rows(q.demand_features(spark, str(root)), duck, sql.DEMAND_FEATURES_SQL)
+    assert not q.lake_of(spark, str(root)).holds("line_margin_wide")
+    # a table that is stored already is read instead of computing its lines again
+    q.line_margin(spark, str(root))
+    assert q.line_margin_once(q.lake_of(spark, str(root))).inputFiles()[0].find("line_margin_wide") > 0
+
+
 def test_lags_and_rolling_by_row(spark):
     # one series, a missing month between rows 2 and 3 creates no gap row
     qty = [41.0, 31.0, 17.0, 1.0]
