@@ -124,3 +124,17 @@ def test_linear_model_takes_any_number_of_products(spark):
     )
     scored = models.fit("linear", rows).transform(rows)
     assert scored.selectExpr("max(abs(prediction - quantity_sold))").first()[0] < 1
+
+
+class SeenRows:
+    """Stands in for a pipeline and tells what it was given."""
+
+    def fit(self, rows):
+        return rows.rdd.getNumPartitions(), rows.count()
+
+
+def test_fit_passes_over_few_partitions_of_stored_rows(spark):
+    numbers = [F.col("id").cast("double").alias(c) for c in [*models.ROW_COLUMNS, models.TARGET]]
+    parts, n = models.fit_pipeline(SeenRows(), spark.range(0, 400_000, 1, 40).select(*numbers))
+    assert n == 400_000
+    assert parts <= 2 * spark.sparkContext.defaultParallelism + 1
