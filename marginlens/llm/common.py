@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marginlens.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_BITS = 27  # a filter of keys takes 2**27 bits, 16 MB, at every number of keys
+KEY_BITS = 26  # a filter of keys takes at most 2**26 bits, 8 MB, in each Python worker
 
 
 def words(text: str | None) -> list[bytes]:
@@ -84,16 +84,20 @@ def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
     """A test whether a long may be among ``keys`` (one column of longs): never wrong when it says no.
 
     Rows that fail it need not take part in a join with the keys, so wide rows stay
-    where they are.  With very many keys more rows pass; the join still decides.
+    where they are.  Few keys make a small filter, which every Python worker
+    keeps; with very many keys more rows pass, and the join still decides.
     """
 
+    # some 128 bits a key let fewer than one in a hundred others pass
+    key_bits = min(max((128 * keys.count()).bit_length(), 16), KEY_BITS)
+
     def slot(key: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
+        return F.shiftrightunsigned(F.xxhash64(key), 64 - key_bits)
 
     places = keys.select(slot(F.col(keys.columns[0])).alias("slot"))
     word, bit = F.shiftright("slot", 6).alias("word"), F.expr("shiftleft(1L, cast(slot & 63 AS int))")
     words = places.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bits = np.zeros(1 << (KEY_BITS - 6), dtype=np.int64)
+    bits = np.zeros(1 << (key_bits - 6), dtype=np.int64)
     bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
     shared = keys.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
 

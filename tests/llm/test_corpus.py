@@ -170,6 +170,14 @@ def test_key_filter_misses_no_key(spark):
     assert passed.count() < 102_000
 
 
+def test_key_filter_takes_room_by_its_keys(spark, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value.nbytes) or broadcast(self, value))
+    held = key_filter(spark.range(100))
+    assert spark.range(100).where(held(F.col("id"))).count() == 100
+    assert sent and max(sent) <= 1 << 13
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     found = components(edges.union(spark.createDataFrame([(101, 100)], "a long, b long"))).toPandas()
