@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens import queries as q
-from marginlens.plans import quality_sql, reports_sql, semantic_sql, variance_sql
+from marginlens.plans import quality_sql, reports_sql, semantic, semantic_sql, variance_sql
 from marginlens.sources.lake import Lake
 from marginlens.sources.schemas import RAW_TABLES
 from tests.compare import assert_same_rows
@@ -110,3 +110,18 @@ def test_results_of_earlier_runs_stay_readable(spark, small_dir):
     second = q.line_margin(spark, small_dir)
     assert not set(first.inputFiles()) & set(second.inputFiles())
     assert first.exceptAll(second).count() == 0 and first.count() == second.count() > 0
+
+
+def test_lines_are_not_moved_for_lookups(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        source = Lake(spark, small_dir, persist=False)
+        wide = semantic.line_margin_wide(
+            source.invoice_lines, source.products, source.accounts, source.cost_lines, source.shipments, source.rebate_programs
+        )
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 3  # products for the order cube and for the lines, accounts
+    assert "hashpartitioning(product_id" not in plan
