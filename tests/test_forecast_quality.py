@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginlens import queries as q
-from marginlens.plans import backtest, quantiles
+from marginlens.plans import backtest, features, forecast, quantiles, scenario
 from marginlens.plans import model as models
 from tests.conftest import table_dir
 
@@ -90,3 +90,25 @@ def test_unknown_products_are_forecast_too(spark, folder):
     model = models.fit_pipeline(quantiles.pipeline(trees=2, depth=2), rows)
     new = rows.limit(3).withColumn("product_id", F.lit("never seen"))
     assert quantiles.predict(model, quantiles.leaf_quantiles(model, rows), new).where("upper IS NOT NULL").count() == 3
+
+
+def test_price_changes_share_forecasts_of_a_tree_model(spark, small_dir):
+    frame = features.with_split(q.feature_frame(q.lake_of(spark, small_dir)))
+    model = models.fit_pipeline(models.gbt_pipeline(models.GbtParams(max_iter=4)), models.training_rows(frame))
+    latest = features.latest_series_state(frame.drop("split")).persist()
+    copies = forecast.alike_price_changes(model, latest)
+    assert latest.count() <= copies.count() < latest.count() * len(forecast.PRICE_CHANGES)
+    assert copies.select(F.explode("price_changes")).count() == latest.count() * len(forecast.PRICE_CHANGES)
+
+    found = {r["product_id"]: r for r in forecast.best_price_change(model, latest, 2).collect()}
+    none = F.lit(0.0)
+    for change in (-20, 0, 7, 20):
+        rows = forecast.recursive_forecast(model, latest, none, none, none, 2, scenario.Levers(price_delta_pct=change))
+        sums = rows.groupBy("product_id").agg(F.sum("predicted_units").alias("units"), F.sum(F.col("net_sales") - F.col("cogs")).alias("profit"))
+        for r in sums.collect():
+            best = found[r["product_id"]]
+            assert r["profit"] <= best["best_gross_profit"] + 1e-6 * abs(r["profit"])
+            if change == best["best_delta_pct"]:
+                assert (r["units"], r["profit"]) == pytest.approx((best["best_units"], best["best_gross_profit"]))
+            if change == 0:
+                assert (r["units"], r["profit"]) == pytest.approx((best["current_units"], best["current_gross_profit"]))
